@@ -29,3 +29,19 @@ def new_output_path(spark: SparkSession, name: str, root: str | None = None) ->
     """A fresh folder for one run of job ``name`` under ``root`` or the shared root."""
     base = (root or shared_root(spark)).rstrip("/")
     return f"{base}/paneltide/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (staging output), through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly distributed) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

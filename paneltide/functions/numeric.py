@@ -47,14 +47,25 @@ def _no_negative_zero(c: Column) -> Column:
     return c + F.lit(0.0)
 
 
+# Results are first settled to this many decimals, so that a mean or ratio
+# that is a tie in exact arithmetic (a mean of 2-decimal prices, say) rounds as
+# a tie however the floating-point sum was ordered across tasks.
+SETTLE_DIGITS = 9
+
+
+def _settled(c: Column | str, digits: int) -> Column:
+    x = _col(c).cast("double")
+    return F.round(x, SETTLE_DIGITS) if digits < SETTLE_DIGITS else x
+
+
 def round_half_up(c: Column | str, digits: int) -> Column:
-    """Round half away from zero, as SQL reports do."""
-    return _no_negative_zero(F.round(_col(c).cast("double"), digits))
+    """Round half away from zero on the decimal value, as SQL reports do."""
+    return _no_negative_zero(F.round(_settled(c, digits), digits))
 
 
 def round_half_even(c: Column | str, digits: int) -> Column:
-    """Round half to even, as dataframe exports do."""
-    return _no_negative_zero(F.bround(_col(c).cast("double"), digits))
+    """Round half to even on the decimal value, as dataframe exports do."""
+    return _no_negative_zero(F.bround(_settled(c, digits), digits))
 
 
 def clamp_scale(c: Column | str, lo: float, hi: float) -> Column:

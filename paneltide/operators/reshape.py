@@ -78,19 +78,27 @@ def coverage_crosstab(
     column axis (its distinct values are few: periods) and unpivots back to a
     long table, so no pair table is built by a join.
     """
-    counts = rows.groupBy(row_key, col_key).count()
-    wide = counts.groupBy(row_key).pivot(col_key).agg(F.first("count"))
+    counts = rows.groupBy(row_key, col_key).agg(F.count(F.lit(1)).alias(out))
+    return zero_fill(counts, row_key, col_key, out)
+
+
+def zero_fill(
+    counts: DataFrame,
+    row_key: str,
+    col_key: str,
+    value: str,
+) -> DataFrame:
+    """Long counts completed with 0 for every pair of an occurring row and column value."""
+    wide = counts.groupBy(row_key).pivot(col_key).agg(F.first(value))
     value_cols = [c for c in wide.columns if c != row_key]
     if not value_cols:
-        return counts.select(
-            F.col(row_key), F.col(col_key), F.col("count").cast("long").alias(out)
-        ).limit(0)
+        return counts.select(F.col(row_key), F.col(col_key), F.col(value).cast("long")).limit(0)
     long = wide.unpivot([row_key], value_cols, "_col", "_count")
-    col_type = dict(rows.dtypes)[col_key]
+    col_type = dict(counts.dtypes)[col_key]
     return long.select(
         F.col(row_key),
         F.col("_col").try_cast(col_type).alias(col_key),
-        F.coalesce(F.col("_count"), F.lit(0)).cast("long").alias(out),
+        F.coalesce(F.col("_count"), F.lit(0)).cast("long").alias(value),
     )
 
 

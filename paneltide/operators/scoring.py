@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paneltide.functions.numeric import clamp_scale
 from paneltide.operators.clean import add_placeholders
-from paneltide.operators.windows import minmax_scale, sqrt_max_scale
+from paneltide.operators.windows import scale_between, sqrt_max_scale
 
 
 def entity_labels(rows: DataFrame, entity: str = "area_code", name: str = "area_name") -> DataFrame:
@@ -56,12 +56,26 @@ def exposure_score(
     """``w0 * minmax(cv) + w1 * minmax(-slope)``; higher means more volatile or falling faster.
 
     A missing slope counts as 0 before scaling; a missing cv gives a missing
-    score. Both scalers use the whole table's minimum and maximum.
+    score. Both scalers use the whole table's minimum and maximum, taken in
+    one scalar subquery.
     """
     tmp = summary.withColumns(
         {"_cv": F.col(cv), "_neg_slope": -F.coalesce(F.col(slope), F.lit(0.0))}
     )
-    scaled = minmax_scale(minmax_scale(tmp, "_cv"), "_neg_slope")
+    stats = tmp.select(
+        F.struct(
+            F.min("_cv").alias("cv_lo"),
+            F.max("_cv").alias("cv_hi"),
+            F.min("_neg_slope").alias("s_lo"),
+            F.max("_neg_slope").alias("s_hi"),
+        )
+    ).scalar()
+    scaled = tmp.withColumns(
+        {
+            "_cv": scale_between(F.col("_cv"), stats["cv_lo"], stats["cv_hi"]),
+            "_neg_slope": scale_between(F.col("_neg_slope"), stats["s_lo"], stats["s_hi"]),
+        }
+    )
     score = F.lit(float(weights[0])) * F.col("_cv") + F.lit(float(weights[1])) * F.col("_neg_slope")
     return scaled.withColumn(out, score).drop("_cv", "_neg_slope")
 

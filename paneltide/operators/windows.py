@@ -9,7 +9,7 @@ uncorrelated scalar subqueries, computed once and inlined as constants.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paneltide.functions.numeric import safe_ratio
@@ -84,12 +84,16 @@ def minmax_scale(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
 
     A constant column scales to 0; a missing value stays missing.
     """
-    lo = df.select(F.min(col)).scalar()
-    hi = df.select(F.max(col)).scalar()
-    x = F.col(col).cast("double")
+    stats = df.select(F.struct(F.min(col).alias("lo"), F.max(col).alias("hi"))).scalar()
+    return df.withColumn(out or col, scale_between(F.col(col), stats["lo"], stats["hi"]))
+
+
+def scale_between(x: Column, lo: Column, hi: Column) -> Column:
+    """``(x - lo) / (hi - lo)``, 0 when ``hi == lo``, NULL for NULL ``x``."""
+    x = x.cast("double")
     span = hi - lo
     scaled = F.when(span != 0, (x - lo) / span).otherwise(x * 0.0)
-    return df.withColumn(out or col, F.when(x.isNotNull(), scaled))
+    return F.when(x.isNotNull(), scaled)
 
 
 def sqrt_max_scale(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
