@@ -35,7 +35,12 @@ from paneltide.schemas import FEED_SCHEMA
 from paneltide.sources.feed import observations, target_rows
 
 
-def feed_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
+def feed_stream(
+    spark: SparkSession, landing_path: str, max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+) -> DataFrame:
     """Landed extract files as a stream, oldest first, with the fixed feed schema."""
     return (
         spark.readStream.schema(FEED_SCHEMA)
@@ -85,10 +90,14 @@ def cell_first_values_stream(stream: DataFrame) -> DataFrame:
 
 
 def start_cell_first_values(
-    spark: SparkSession, landing_path: str, root: str, available_now: bool = True
+    spark: SparkSession,
+    landing_path: str,
+    root: str,
+    available_now: bool = True,
+    max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ):
     """Run the cell first-value stream into ``root`` (checkpoint in ``root/_checkpoint``)."""
-    agg = cell_first_values_stream(feed_stream(spark, landing_path))
+    agg = cell_first_values_stream(feed_stream(spark, landing_path, max_files_per_trigger))
     writer = agg.writeStream.outputMode("update").foreachBatch(_changes_writer(root))
     return _run(writer, f"{root}/_checkpoint", available_now)
 
@@ -115,8 +124,15 @@ def coverage_counts_stream(stream: DataFrame) -> DataFrame:
     return target_rows(stream).groupBy("source_desc", "year").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
-def start_coverage_counts(spark: SparkSession, landing_path: str, root: str, available_now: bool = True):
-    agg = coverage_counts_stream(feed_stream(spark, landing_path))
+def start_coverage_counts(
+    spark: SparkSession,
+    landing_path: str,
+    root: str,
+    available_now: bool = True,
+    max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+):
+    """Run the coverage count stream into ``root`` (checkpoint in ``root/_checkpoint``)."""
+    agg = coverage_counts_stream(feed_stream(spark, landing_path, max_files_per_trigger))
     writer = agg.writeStream.outputMode("update").foreachBatch(_changes_writer(root))
     return _run(writer, f"{root}/_checkpoint", available_now)
 
@@ -183,9 +199,10 @@ def start_panel_report(
     root: str,
     report: Callable[[DataFrame], DataFrame],
     available_now: bool = True,
+    max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ):
     """Keep a per-year panel report current in ``root/report`` as extracts stream in."""
-    writer = feed_stream(spark, landing_path).writeStream.foreachBatch(_report_writer(root, report))
+    writer = feed_stream(spark, landing_path, max_files_per_trigger).writeStream.foreachBatch(_report_writer(root, report))
     return _run(writer, f"{root}/_checkpoint", available_now)
 
 
