@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,3 +45,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, when the session has a shared checkpoint folder.
+
+    Meant for a small derived table (the area-year panel) that one plan reads
+    several times: without it, every self-join and scalar subquery re-reads
+    the feed. Executors write the rows to the session's reliable checkpoint
+    folder (``spark.checkpoint.dir``), so a lost executor does not lose them.
+    Without such a folder the table stays lazy and each use recomputes it.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df

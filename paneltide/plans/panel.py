@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paneltide.config import materialize
 from paneltide.operators.clean import add_log, complete_cases, fill_missing, finalize_panel, select_series
 from paneltide.operators.reshape import pivot_first
 from paneltide.operators.scoring import entity_labels
@@ -74,7 +75,13 @@ def area_year_panel(filled: DataFrame, end_period: int = LAST_YEAR) -> DataFrame
 
 
 def panel_from_feed(spark: SparkSession, data_dir: str, end_period: int = LAST_YEAR) -> DataFrame:
-    return area_year_panel(price_filled_wide(feed_observations(spark, data_dir)), end_period)
+    """The area-year panel of a data folder, computed once per call.
+
+    Reports read the panel several times (yearly totals, shares, whole-table
+    statistics), so it is materialized: the feed is scanned once, and the
+    panel holds at most one row per area-year however large the feed grows.
+    """
+    return materialize(area_year_panel(price_filled_wide(feed_observations(spark, data_dir)), end_period))
 
 
 def area_summary_table(panel: DataFrame, min_periods: int = 7, min_points: int = 5) -> DataFrame:

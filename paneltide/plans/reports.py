@@ -302,11 +302,8 @@ def formatted_area_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure score per summarised area with display names and placeholders."""
-    obs = feed_observations(spark, data_dir)
-    from paneltide.plans.panel import area_summary_table, area_year_panel
-
-    summ = area_summary_table(area_year_panel(fill_wide(obs)))
-    return scoring.exposure_table(summ, labels_from_observations(obs), (0.67, 0.33))
+    labels = labels_from_observations(feed_observations(spark, data_dir))
+    return scoring.exposure_table(summary_from_feed(spark, data_dir), labels, (0.67, 0.33))
 
 
 # --------------------------------------------------------------------- models
