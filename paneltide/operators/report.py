@@ -24,14 +24,34 @@ def format_report(summary: DataFrame, entity: str = "area_code") -> DataFrame:
     )
 
 
-def round_doubles(df: DataFrame, digits: int, half_even: bool = True) -> DataFrame:
-    """Round every DOUBLE column (half to even by default), keeping column order."""
+def round_columns(
+    df: DataFrame,
+    digits: int | Mapping[str, int],
+    mode: str = "half_even",
+) -> DataFrame:
+    """Round numeric columns, keeping column order.
+
+    ``digits`` is one count for every DOUBLE column, or a mapping from column
+    name to its count (other columns are left as they are). ``mode`` is
+    ``"half_even"``, as dataframe exports round, or ``"half_up"`` (half away
+    from zero), as SQL reports round.
+    """
     from paneltide.functions.numeric import round_half_up
 
-    fn = round_half_even if half_even else round_half_up
-    return df.select(
-        *[fn(c, digits).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes]
-    )
+    fns = {"half_even": round_half_even, "half_up": round_half_up}
+    if mode not in fns:
+        raise ValueError(f"unknown rounding mode {mode!r}")
+    fn = fns[mode]
+    if isinstance(digits, Mapping):
+        plan = dict(digits)
+    else:
+        plan = {c: digits for c, t in df.dtypes if t == "double"}
+    return df.select(*[fn(c, plan[c]).alias(c) if c in plan else F.col(c) for c in df.columns])
+
+
+def round_doubles(df: DataFrame, digits: int, half_even: bool = True) -> DataFrame:
+    """Round every DOUBLE column (half to even by default), keeping column order."""
+    return round_columns(df, digits, "half_even" if half_even else "half_up")
 
 
 def report_document(

@@ -79,3 +79,15 @@ def test_student_t_helpers_match_tables():
     assert t_two_sided_p(0.0, 7) == pytest.approx(1.0)
     assert t_two_sided_p(1.0, 1) == pytest.approx(0.5)
     assert t_two_sided_p(1.959964, 1e6) == pytest.approx(0.05, abs=1e-5)
+
+
+def test_round_columns_by_mode_and_per_column_digits(spark):
+    from paneltide.operators.report import round_columns
+
+    df = spark.createDataFrame([("a", 2.5, 0.125, 3)], "k string, x double, y double, n int")
+    assert round_columns(df, 0).collect()[0] == ("a", 2.0, 0.0, 3)
+    assert round_columns(df, 0, "half_up").collect()[0] == ("a", 3.0, 0.0, 3)
+    assert round_columns(df, {"y": 2}, "half_up").collect()[0] == ("a", 2.5, 0.13, 3)
+    assert round_columns(df, {"y": 2}).columns == ["k", "x", "y", "n"]
+    with pytest.raises(ValueError):
+        round_columns(df, 1, "ceiling")
