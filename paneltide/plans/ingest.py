@@ -94,8 +94,17 @@ def record_applied(batch: DataFrame, label: str, ledger_path: str) -> None:
 
 
 def _batch_rows(feed: DataFrame, batch: DataFrame, max_extracts: int | None) -> DataFrame:
-    ids = F.broadcast(batch) if max_extracts else batch
-    return feed.join(ids, "extract_id", "left_semi")
+    """Feed rows of the batch's extracts.
+
+    A bounded batch (at most ``max_extracts`` ids) becomes an ``IN`` filter
+    that the Parquet scan pushes down, so files and row groups of other
+    extracts are skipped and a run reads its batch, not the whole feed. An
+    unbounded batch is a semi-join instead.
+    """
+    if max_extracts:
+        ids = [row["extract_id"] for row in batch.limit(max_extracts).collect()]
+        return feed.where(F.col("extract_id").isin(ids))
+    return feed.join(batch, "extract_id", "left_semi")
 
 
 # ----------------------------------------------------- observation table
