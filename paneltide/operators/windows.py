@@ -2,9 +2,11 @@
 
 Period totals come from a grouped aggregation joined back by broadcast: the
 number of periods is bounded by the calendar, so that side has a proven size
-bound, and the panel itself is never shuffled by period (a window by period
-would put each period's rows into a single task). Whole-table statistics are
-uncorrelated scalar subqueries, computed once and inlined as constants.
+bound, and shares never move a period's rows into one task. Ranks do need
+the rows of a period together, so they are taken on the reduced panel, where
+a period holds at most one row per entity; top-k ranks are limited per task
+before that shuffle. Whole-table statistics are uncorrelated scalar
+subqueries, computed once and inlined as constants.
 """
 
 from __future__ import annotations
