@@ -20,9 +20,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters regular expressions call white space (\s): space, tab, line
+# feed, vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trim_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c).cast("string"), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (see ``WHITE_SPACE``), without a regex."""
+    return F.trim(_col(c).cast("string"), F.lit(WHITE_SPACE))
 
 
 def parse_numeric(c: Column | str) -> Column:
@@ -32,7 +37,7 @@ def parse_numeric(c: Column | str) -> Column:
     while suppression codes such as ``'(D)'``, empty text, NULL, ``'nan'``,
     ``'inf'``, ``'1d'`` and ``'1_000'`` give NULL.
     """
-    text = trim_space(F.regexp_replace(_col(c).cast("string"), ",", ""))
+    text = trim_space(F.replace(_col(c).cast("string"), F.lit(","), F.lit("")))
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
