@@ -75,13 +75,14 @@ def area_year_panel(filled: DataFrame, end_period: int = LAST_YEAR) -> DataFrame
 
 
 def panel_from_feed(spark: SparkSession, data_dir: str, end_period: int = LAST_YEAR) -> DataFrame:
-    """The area-year panel of a data folder, computed once per call.
+    """The area-year panel of a data folder, with the feed scanned once.
 
-    Reports read the panel several times (yearly totals, shares, whole-table
-    statistics), so it is materialized: the feed is scanned once, and the
-    panel holds at most one row per area-year however large the feed grows.
+    The panel is read several times (yearly totals for shares, then the
+    reports' own totals and whole-table statistics), so the price-filled wide
+    table under it is materialized first. It holds at most one row per
+    area-year however large the feed grows.
     """
-    return materialize(area_year_panel(price_filled_wide(feed_observations(spark, data_dir)), end_period))
+    return area_year_panel(materialize(price_filled_wide(feed_observations(spark, data_dir))), end_period)
 
 
 def area_summary_table(panel: DataFrame, min_periods: int = 7, min_points: int = 5) -> DataFrame:
