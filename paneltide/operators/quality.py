@@ -44,7 +44,7 @@ def null_counts(df: DataFrame, cols: Sequence[str], name_col: str = "measure") -
 
 
 def overlap_check(df: DataFrame, a: str, b: str, tolerance: float = 0.0, strict: bool = False) -> DataFrame:
-    """Rows carrying both measures, their largest absolute difference and a verdict.
+    """Rows carrying both measures, their largest absolute difference and the outcome of the check.
 
     ``overlap_status`` is ``no_overlap`` when no row has both, ``agree`` when the
     largest difference is within ``tolerance``, else ``disagree``. With
