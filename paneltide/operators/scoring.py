@@ -86,9 +86,14 @@ def exposure_table(
     weights: tuple[float, float] = (0.67, 0.33),
     placeholders: Sequence[str] = ("recent_pct_lost", "loss_change_pp"),
 ) -> DataFrame:
-    """Summary with display names, exposure score and NULL placeholder measures."""
-    named = attach_labels(summary, labels)
-    return add_placeholders(exposure_score(named, weights), placeholders)
+    """Summary with display names, exposure score and NULL placeholder measures.
+
+    The score is computed before the names are attached, so the whole-table
+    statistics it needs never repeat the name lookup.
+    """
+    named = attach_labels(exposure_score(summary, weights), labels)
+    columns = [*summary.columns, "area_name", "exposure"]
+    return add_placeholders(named.select(*columns), placeholders)
 
 
 def chart_data(
