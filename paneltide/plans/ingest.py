@@ -18,8 +18,11 @@ can simply be run again:
 
 from __future__ import annotations
 
+import struct
 import uuid
 
+import xxhash
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -83,6 +86,18 @@ def batch_label(batch: DataFrame) -> tuple[str, int]:
     return f"{row['lo']}-{row['hi']}-{row['n']}-{row['h'] & 0xFFFFFFFF:08x}", int(row["n"])
 
 
+def label_of_ids(ids: list[int]) -> str:
+    """The label :func:`batch_label` gives the same extract ids, computed from a short list.
+
+    Spark's ``xxhash64`` of a long is XXH64 of its eight little-endian bytes
+    with seed 42, so both ways give one label for one batch.
+    """
+    h = 0
+    for i in ids:
+        h ^= xxhash.xxh64_intdigest(struct.pack("<q", i), seed=42)
+    return f"{min(ids)}-{max(ids)}-{len(ids)}-{h & 0xFFFFFFFF:08x}"
+
+
 def record_applied(batch: DataFrame, label: str, ledger_path: str) -> None:
     """Append the batch's extracts to the ledger."""
     rows = batch.select(
@@ -93,18 +108,36 @@ def record_applied(batch: DataFrame, label: str, ledger_path: str) -> None:
     rows.write.mode("append").parquet(ledger_path)
 
 
-def _batch_rows(feed: DataFrame, batch: DataFrame, max_extracts: int | None) -> DataFrame:
-    """Feed rows of the batch's extracts.
+class _Batch:
+    """The next batch of extracts: its ids as a DataFrame, label and size.
 
-    A bounded batch (at most ``max_extracts`` ids) becomes an ``IN`` filter
-    that the Parquet scan pushes down, so files and row groups of other
-    extracts are skipped and a run reads its batch, not the whole feed. An
-    unbounded batch is a semi-join instead.
+    A bounded batch (at most ``max_extracts`` ids) is collected once: the ids
+    label it, become an ``IN`` filter that the Parquet scan pushes down (so a
+    run reads its batch, not the whole feed), and are recorded from the same
+    list. An unbounded batch stays distributed and is joined instead.
     """
-    if max_extracts:
-        ids = [row["extract_id"] for row in batch.limit(max_extracts).collect()]
-        return feed.where(F.col("extract_id").isin(ids))
-    return feed.join(batch, "extract_id", "left_semi")
+
+    def __init__(self, spark: SparkSession, manifest: DataFrame, ledger: str, max_extracts: int | None):
+        pending = next_batch(manifest, applied_extracts(spark, ledger), max_extracts)
+        self.ids: list[int] | None = None
+        if max_extracts:
+            self.ids = [row["extract_id"] for row in pending.collect()]
+            self.size = len(self.ids)
+            self.label = label_of_ids(self.ids) if self.ids else ""
+            self.frame = spark.createDataFrame([(i,) for i in self.ids], "extract_id long")
+        else:
+            self.frame = pending.persist()
+            self.label, self.size = batch_label(self.frame)
+
+    def rows(self, feed: DataFrame) -> DataFrame:
+        """Feed rows of the batch's extracts."""
+        if self.ids is not None:
+            return feed.where(F.col("extract_id").isin(self.ids))
+        return feed.join(self.frame, "extract_id", "left_semi")
+
+    def release(self) -> None:
+        if self.ids is None:
+            self.frame.unpersist()
 
 
 # ----------------------------------------------------- observation table
@@ -122,23 +155,22 @@ def observation_ingest_run(
     Returns the number of extracts applied (0 when nothing is pending).
     """
     ledger = f"{root}/_applied"
-    batch = next_batch(manifest, applied_extracts(spark, ledger), max_extracts).persist()
+    batch = _Batch(spark, manifest, ledger, max_extracts)
     try:
-        label, size = batch_label(batch)
-        if not size:
+        if not batch.size:
             return 0
-        rows = observations(target_rows(_batch_rows(feed, batch, max_extracts)))
+        rows = observations(target_rows(batch.rows(feed)))
         (
-            rows.withColumn("ingest_batch", F.lit(label))
+            rows.withColumn("ingest_batch", F.lit(batch.label))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ingest_batch")
             .parquet(f"{root}/data")
         )
-        record_applied(batch, label, ledger)
-        return size
+        record_applied(batch.frame, batch.label, ledger)
+        return batch.size
     finally:
-        batch.unpersist()
+        batch.release()
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
@@ -217,13 +249,12 @@ def wide_upsert_run(
 ) -> int:
     """Merge the next batch of extracts into the wide state at ``root``; returns extracts applied."""
     ledger, state_path = f"{root}/_applied", f"{root}/state"
-    batch = next_batch(manifest, applied_extracts(spark, ledger), max_extracts).persist()
+    batch = _Batch(spark, manifest, ledger, max_extracts)
     staging = f"{root}/_staging/{uuid.uuid4().hex}"
     try:
-        label, size = batch_label(batch)
-        if not size:
+        if not batch.size:
             return 0
-        delta = wide_delta(observations(target_rows(_batch_rows(feed, batch, max_extracts))))
+        delta = wide_delta(observations(target_rows(batch.rows(feed))))
         delta = delta.select(*_state_columns())
         schema = delta.schema
         delta.write.parquet(f"{staging}/delta")
@@ -243,10 +274,10 @@ def wide_upsert_run(
             .partitionBy("year")
             .parquet(state_path)
         )
-        record_applied(batch, label, ledger)
-        return size
+        record_applied(batch.frame, batch.label, ledger)
+        return batch.size
     finally:
-        batch.unpersist()
+        batch.release()
         if path_exists(spark, staging):
             remove_own_path(spark, staging)
 

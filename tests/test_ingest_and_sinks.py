@@ -117,3 +117,11 @@ def test_panel_build_saves_table_and_csv(spark, sf001, out_root):
     shares = panel.groupBy("year").agg(F.sum("share").alias("s")).collect()
     assert all(r.s == pytest.approx(1.0) for r in shares)
     assert panel.where("volume IS NULL").count() == 0
+
+
+def test_label_of_collected_ids_equals_distributed_label(spark):
+    ids = [7, 3, 123456789012, -5, 0]
+    batch = spark.createDataFrame([(i,) for i in ids], "extract_id long")
+    label, size = ingest.batch_label(batch)
+    assert size == len(ids)
+    assert ingest.label_of_ids(ids) == label
