@@ -50,9 +50,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, when the session has a shared checkpoint folder.
 
-    Meant for a small derived table (the area-year panel) that one plan reads
-    several times: without it, every self-join and scalar subquery re-reads
-    the feed. Executors write the rows to the session's reliable checkpoint
+    Meant for a small derived table (such as the area-year wide table under
+    the panel) that one plan reads several times: without it, every self-join
+    and scalar subquery re-reads the feed. Executors write the rows to the session's reliable checkpoint
     folder (``spark.checkpoint.dir``), so a lost executor does not lose them.
     Without such a folder the table stays lazy and each use recomputes it.
     """
