@@ -46,6 +46,7 @@ LEDGER_SCHEMA = StructType(
         StructField("extract_id", LongType()),
         StructField("ingest_batch", StringType()),
         StructField("applied_at", TimestampType()),
+        StructField("state_version", StringType()),
     ]
 )
 
@@ -98,12 +99,13 @@ def label_of_ids(ids: list[int]) -> str:
     return f"{min(ids)}-{max(ids)}-{len(ids)}-{h & 0xFFFFFFFF:08x}"
 
 
-def record_applied(batch: DataFrame, label: str, ledger_path: str) -> None:
-    """Append the batch's extracts to the ledger."""
+def record_applied(batch: DataFrame, label: str, ledger_path: str, state_version: str | None = None) -> None:
+    """Append the batch's extracts to the ledger, with the state version the run wrote (if any)."""
     rows = batch.select(
         F.col("extract_id").cast("long"),
         F.lit(label).alias("ingest_batch"),
         F.current_timestamp().alias("applied_at"),
+        F.lit(state_version).cast("string").alias("state_version"),
     )
     rows.write.mode("append").parquet(ledger_path)
 
@@ -247,8 +249,15 @@ def wide_upsert_run(
     root: str,
     max_extracts: int | None = None,
 ) -> int:
-    """Merge the next batch of extracts into the wide state at ``root``; returns extracts applied."""
-    ledger, state_path = f"{root}/_applied", f"{root}/state"
+    """Merge the next batch of extracts into the wide state at ``root``; returns extracts applied.
+
+    Each run writes a complete new state version (years the batch touches
+    merged, the others copied) into a fresh folder, then records it in the
+    ledger. A run stopped at any point leaves the last recorded version
+    whole, and the rerun starts again from it. The state holds at most one
+    row per area-year, so copying it is small next to reading the batch.
+    """
+    ledger = f"{root}/_applied"
     batch = _Batch(spark, manifest, ledger, max_extracts)
     staging = f"{root}/_staging/{uuid.uuid4().hex}"
     try:
@@ -259,22 +268,13 @@ def wide_upsert_run(
         schema = delta.schema
         delta.write.parquet(f"{staging}/delta")
         delta = spark.read.schema(schema).parquet(f"{staging}/delta")
-        if path_exists(spark, state_path):
-            years = delta.select("year").distinct()
-            old = spark.read.schema(schema).parquet(state_path).join(F.broadcast(years), "year", "left_semi")
-            merged = merge_wide(old.select(*_state_columns()).unionByName(delta))
-        else:
-            merged = delta
-        merged.write.parquet(f"{staging}/merged")
-        (
-            spark.read.schema(schema)
-            .parquet(f"{staging}/merged")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(state_path)
-        )
-        record_applied(batch.frame, batch.label, ledger)
+        previous = stored_state(spark, root).select(*_state_columns())
+        years = F.broadcast(delta.select("year").distinct())
+        untouched = previous.join(years, "year", "left_anti").select(*_state_columns())
+        merged = merge_wide(previous.join(years, "year", "left_semi").select(*_state_columns()).unionByName(delta))
+        version = f"v={uuid.uuid4().hex}"
+        untouched.unionByName(merged).write.partitionBy("year").parquet(f"{root}/state/{version}")
+        record_applied(batch.frame, batch.label, ledger, version)
         return batch.size
     finally:
         batch.release()
@@ -282,13 +282,20 @@ def wide_upsert_run(
             remove_own_path(spark, staging)
 
 
-def read_wide_state(spark: SparkSession, root: str) -> DataFrame:
-    """The stored wide table in panel form: rows with any panel measure, price filled from cents."""
-    state_path = f"{root}/state"
-    if path_exists(spark, state_path):
-        state = spark.read.schema(wide_delta_schema(spark)).parquet(state_path)
-    else:
-        state = spark.createDataFrame([], wide_delta_schema(spark))
+def stored_state(spark: SparkSession, root: str) -> DataFrame:
+    """The stored wide state as written: the version recorded by the latest run (empty before any)."""
+    schema = wide_delta_schema(spark)
+    ledger = applied_extracts(spark, f"{root}/_applied").where(F.col("state_version").isNotNull())
+    latest = ledger.agg(
+        F.max_by("state_version", F.struct("applied_at", "state_version")).alias("version")
+    ).first()
+    if latest is None or latest["version"] is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/state/{latest['version']}")
+
+
+def wide_state_panel_form(state: DataFrame) -> DataFrame:
+    """Wide state rows with any panel measure, price filled from cents, in wide-table columns."""
     any_value = F.lit(False)
     for m in PANEL_SERIES:
         any_value = any_value | F.col(m).isNotNull()
@@ -300,6 +307,11 @@ def read_wide_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_wide_state(spark: SparkSession, root: str) -> DataFrame:
+    """The stored wide table in panel form: rows with any panel measure, price filled from cents."""
+    return wide_state_panel_form(stored_state(spark, root))
+
+
 def wide_table_upsert(
     spark: SparkSession,
     data_dir: str,

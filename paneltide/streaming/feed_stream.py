@@ -29,7 +29,7 @@ from paneltide.operators.concentration import concentration_ratios
 from paneltide.operators.quality import CELL_KEYS
 from paneltide.operators.reshape import first_value, zero_fill
 from paneltide.operators.summary import period_totals
-from paneltide.plans.ingest import merge_wide, read_wide_state, wide_delta, wide_delta_schema
+from paneltide.plans.ingest import merge_wide, wide_delta, wide_delta_schema, wide_state_panel_form
 from paneltide.plans.panel import area_year_panel
 from paneltide.schemas import FEED_SCHEMA
 from paneltide.sources.feed import observations, target_rows
@@ -180,7 +180,8 @@ def _report_writer(root: str, report: Callable[[DataFrame], DataFrame]) -> Calla
             .partitionBy("year")
             .parquet(state_path)
         )
-        current = read_wide_state(spark, root).join(F.broadcast(years), "year", "left_semi")
+        state = spark.read.schema(schema).parquet(state_path)
+        current = wide_state_panel_form(state).join(F.broadcast(years), "year", "left_semi")
         (
             report(area_year_panel(current))
             .write.mode("overwrite")

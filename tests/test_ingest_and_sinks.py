@@ -59,7 +59,7 @@ def test_wide_upsert_is_idempotent_and_equals_rebuild(spark, sf001, out_root):
     replay = ingest.wide_delta(
         ingest.observations(ingest.target_rows(feed.join(applied, "extract_id", "left_semi")))
     ).select(*schema.names)
-    state = spark.read.schema(schema).parquet(f"{root}/state").select(*schema.names)
+    state = ingest.stored_state(spark, root).select(*schema.names)
     merged = ingest.merge_wide(state.unionByName(replay))
     _same_multiset(merged, state)
     while ingest.wide_upsert_run(spark, feed, manifest, root, max_extracts=15):
@@ -125,3 +125,25 @@ def test_label_of_collected_ids_equals_distributed_label(spark):
     label, size = ingest.batch_label(batch)
     assert size == len(ids)
     assert ingest.label_of_ids(ids) == label
+
+
+def test_wide_upsert_survives_a_stop_after_writing_its_state(spark, sf001, out_root, monkeypatch):
+    feed, manifest = load_feed(spark, sf001), load_extracts(spark, sf001)
+    root = f"{out_root}/wide_stop"
+    assert ingest.wide_upsert_run(spark, feed, manifest, root, max_extracts=40) == 40
+    before = ingest.stored_state(spark, root)
+    before_rows = before.collect()
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the ledger write")
+
+    # The next run writes its new state version, then stops before recording it.
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "record_applied", stop)
+        with pytest.raises(RuntimeError):
+            ingest.wide_upsert_run(spark, feed, manifest, root, max_extracts=40)
+    after = ingest.stored_state(spark, root)
+    assert sorted(map(tuple, after.collect()), key=str) == sorted(map(tuple, before_rows), key=str)
+    while ingest.wide_upsert_run(spark, feed, manifest, root, max_extracts=64):
+        pass
+    _same_multiset(ingest.read_wide_state(spark, root), reports.price_filled_wide(spark, sf001))
