@@ -91,3 +91,27 @@ def test_round_columns_by_mode_and_per_column_digits(spark):
     assert round_columns(df, {"y": 2}).columns == ["k", "x", "y", "n"]
     with pytest.raises(ValueError):
         round_columns(df, 1, "ceiling")
+
+
+def test_parse_numeric_matches_a_plain_python_rule_on_random_text(spark):
+    import random
+    import re
+
+    from paneltide.functions.numeric import NUMBER_PATTERN, WHITE_SPACE
+
+    def rule(text):
+        if text is None:
+            return None
+        t = text.replace(",", "").strip(WHITE_SPACE)
+        return float(t) if re.fullmatch(NUMBER_PATTERN.strip("^$"), t) else None
+
+    rng = random.Random(7)
+    alphabet = "0123456789,,..  +-eE\t\nDdn(x_"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
+    texts += [None, "", " ", "1,2,3", "1e+5", "-.5e-2", "\u000b7\f"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, x string")
+    got = {r.i: r.v for r in df.select("i", parse_numeric("x").alias("v")).collect()}
+    assert sum(v is not None for v in got.values()) > 200
+    for i, t in enumerate(texts):
+        want = rule(t)
+        assert (got[i] is None and want is None) or got[i] == pytest.approx(want, rel=1e-15), (t, got[i], want)
