@@ -182,7 +182,7 @@ class ByteBpe:
 
     def _learn(self, memory: dict[str, bytes], words: set[str], before: str) -> None:
         """Add the ids of new words to ``memory``; words with white space at an end stay out."""
-        new = [w for w in words - memory.keys() if w and not w[0].isspace() and not w[-1].isspace()]
+        new = [w for w in words if w not in memory and w and not w[0].isspace() and not w[-1].isspace()]
         if len(memory) + len(new) > REMEMBERED_WORDS:
             memory.clear()
             new = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
