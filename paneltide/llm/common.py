@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,3 +43,13 @@ def rewritten(df: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with its columns outside ``used`` kept in one column, ``others``, where no new name can clash with theirs."""
+    return docs.select(*used, F.struct(*(c for c in docs.columns if c not in used), F.lit(0).alias("")).alias("others"))
+
+
+def restored(df: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    """The columns that ``set_aside`` took, in their first order."""
+    return df.select(*(F.col(c) if c in used else F.col("others")[c].alias(c) for c in columns))
