@@ -27,7 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 NO_PAIR = np.int32(2**31 - 1)
 LONG_PIECE = 512
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 # A space between two visible characters always starts a piece, so the words
 # around it can be encoded apart.

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from paneltide.llm.common import read_table, rewritten
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 SEPARATOR = "<|endoftext|>"
 
 
