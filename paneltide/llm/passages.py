@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneltide.llm.common import read_table
-from paneltide.llm.repeats import mixed, repeated_windows
+from paneltide.llm.common import checkpointed, read_table
+from paneltide.llm.repeats import mixed, repeated_windows, row_map
 
 BYTE_SYMBOLS = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -57,7 +57,8 @@ def scan_levels(keys: list[np.ndarray], owners: list[np.ndarray]) -> list[np.nda
     ends = np.cumsum([0, *map(len, keys)])
     index = SuffixLevels(int(ends[-1]))
     for batch, start in zip(keys, ends, strict=False):
-        index.add(batch, np.arange(start, start + len(batch)))
+        order = np.argsort(batch)
+        index.add(batch[order], start + order)
     return np.split(index.found, ends[1:-1])
 
 
@@ -96,7 +97,16 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _with_runs(docs: DataFrame, runs: DataFrame, cut: Callable, schema: str) -> DataFrame:
-    return docs.join(runs, "row", "left").withColumn("cut", F.arrow_udf(cut, schema)("text", "runs"))
+    """``docs`` with ``cut``. Only texts that seem to have a run travel to meet it; the map that tells them is of bounded size."""
+    runs = checkpointed(runs)
+    known = docs.sparkSession.sparkContext.broadcast(row_map(runs.select("row"), runs.count()))
+
+    def has_runs(rows: pa.Array) -> pa.Array:
+        return pa.array(known.value.holds(rows.to_numpy().view(np.uint64)))
+
+    docs = docs.withColumn("runs", F.lit(None).cast("binary")).withColumn("listed", F.arrow_udf(has_runs, "boolean")("row"))
+    met = docs.where("listed").drop("runs").join(runs, "row", "left")
+    return docs.where("not listed").unionByName(met).withColumn("cut", F.arrow_udf(cut, schema)("text", "runs")).drop("listed")
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 64) -> DataFrame:

@@ -2,14 +2,15 @@
 
 A text is a row of symbols, and a window is a fixed number of them. Of all short
 grams inside a window, the one with the lowest hash is its anchor. Equal windows
-have equal anchors, and neighbouring windows mostly share one, so a run of
-windows is sent as a single key. Only runs whose anchor occurs elsewhere go
-through the second pass, which sends a key for each window and is exact (64-bit
-hashes).
-
-In both passes a task sorts its keys and sends each distinct one once, to the
-task for its range of keys; that task answers with one bit for each key. A key
-that a third of all texts share is therefore sent once by each task.
+have equal anchors, and neighbouring windows mostly share one. So the first pass
+sends a short key for each anchor and learns which occur twice, as a bit map of
+bounded size. The second pass sends a full key for each window whose anchor the
+map holds, and is exact (64-bit hashes). When the map fills up, more windows are
+sent than need be, but none is missed.
+
+In both passes a task sends each distinct key once, to the task for its range of
+keys; that task answers with one bit for each key. A key that a third of all
+texts share is therefore sent once by each task.
 """
 
 from __future__ import annotations
@@ -18,19 +19,22 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Judge = Callable[[list[np.ndarray], list[np.ndarray]], list[np.ndarray]]
-"""From the sorted distinct keys of each batch, and the smallest owner of each, to which of them occur elsewhere."""
+"""From the distinct keys of each batch, and the smallest owner of each, to which of them occur elsewhere."""
+
+Keyed = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 Symbols = Callable[[str], np.ndarray]
 """From a text to its symbols as unsigned 64-bit integers."""
 
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
-BLOCK_SYMBOLS = 1_500_000
+BLOCK_CHARS = 3_000_000
 KEYS_PER_RANGE = 1_000_000
 
 
@@ -97,75 +101,159 @@ def runs_of(places: np.ndarray) -> np.ndarray:
     return np.column_stack([places[starts], np.diff(np.r_[starts, len(places)])]).astype(np.int32)
 
 
-def occurring_elsewhere(keyed: DataFrame, judge: Judge, groups: int, by_owner: bool, whole_runs: bool) -> DataFrame:
-    """Which keys of each row occur elsewhere: (row, runs) for the rows that have any.
+def packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(values).tobytes())
+
+
+def unpacked(raw: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(raw), kind)
+
+
+class BitMap:
+    """A set of 64-bit hashes by their first bits; it may hold more than was put in, never less."""
+
+    def __init__(self, slices: list[tuple[int, bytes]], bits: int):
+        self.shift, each = np.uint64(64 - bits), 2 ** (bits - SLICE_BITS) // 8
+        self.map = np.zeros(2**bits // 8, np.uint8)
+        for number, part in slices:
+            self.map[number * each : (number + 1) * each] = np.frombuffer(part, np.uint8)
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        at = (hashes >> self.shift).astype(np.int64)
+        return (self.map[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+SLICE_BITS = 6
+MOST_BITS = 28
+
+
+def bits_for(count: int) -> int:
+    """Bits of a map's index: about 32 places for each of ``count`` hashes, up to a map of 32 MB."""
+    return int(min(MOST_BITS, max(16, int(32 * count).bit_length())))
+
+
+def slice_of(hashes: np.ndarray, bits: int) -> bytes:
+    """The part of a map for hashes that share their first ``SLICE_BITS`` bits."""
+    part = np.zeros(2 ** (bits - SLICE_BITS), bool)
+    part[((hashes << np.uint64(SLICE_BITS)) >> np.uint64(64 - bits + SLICE_BITS)).astype(np.int64)] = True
+    return np.packbits(part).tobytes()
+
+
+def row_map(rows: DataFrame, count: int) -> BitMap:
+    """The map of a table's ``row`` hashes."""
+    bits = bits_for(count)
+
+    def fill(group: pa.Table) -> pa.Table:
+        rows = group["row"].to_numpy()
+        return pa.table({"number": [int(rows[0]) >> (64 - SLICE_BITS) & (2**SLICE_BITS - 1)], "part": [slice_of(rows.view(np.uint64), bits)]})
 
-    ``keyed`` has row and owner (long), runs (pairs of int32) and keys (uint64),
-    one key for each run with ``whole_runs`` and else one for each place in them.
-    With ``by_owner`` a key counts if a smaller owner has it, and else if it
-    occurs twice.
+    slices = rows.groupBy(F.shiftrightunsigned("row", 64 - SLICE_BITS)).applyInArrow(fill, "number long, part binary")
+    return BitMap([tuple(r) for r in slices.collect()], bits)
+
+
+def repeated_anchors(docs: DataFrame, keys_of: Callable[[str], np.ndarray], judge: Judge, units: int) -> BitMap:
+    """The map of all keys that occur twice or more in the texts.
+
+    Tasks send 32 bits of each key beyond those that name its range.
+    """
+    bits, ranges = bits_for(units // 8), max(0, int(units // (8 * KEYS_PER_RANGE)).bit_length())
+    split = np.uint64(SLICE_BITS + ranges)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in blocks(batches, keys_of):
+            keys, counts = np.unique(np.concatenate(texts), return_counts=True)
+            target = (keys >> (np.uint64(64) - split)).astype(np.int64)
+            rest = ((keys << split) >> np.uint64(32)).astype(np.uint32)
+            cuts = np.r_[0, np.flatnonzero(np.diff(target)) + 1, len(keys)] if len(keys) else np.zeros(1, np.int64)
+            parts = list(zip(cuts, cuts[1:], strict=False))
+            columns = [pa.array([int(target[a]) for a, _ in parts], pa.int64()), pa.array([rest[a:b].tobytes() for a, b in parts], pa.binary())]
+            twice = pa.array([rest[a:b][counts[a:b] > 1].tobytes() for a, b in parts], pa.binary())
+            yield pa.RecordBatch.from_arrays([*columns, twice], ["target", "keys", "twice"])
+
+    def answer(group: pa.Table) -> pa.Table:
+        read = lambda name: [np.frombuffer(k, np.uint32) for k in group[name].to_pylist()]
+        keys, target = read("keys"), group["target"][0].as_py()
+        found = np.concatenate([k[f] for k, f in zip(keys, judge(keys, []), strict=True)] + read("twice")).astype(np.uint64)
+        full = (np.uint64(target) << (np.uint64(64) - split)) | ((found << np.uint64(32)) >> split)
+        return pa.table({"number": [target >> ranges], "part": [zstandard.compress(slice_of(full, bits))]})
+
+    answered = docs.select("text").mapInArrow(send, "target long, keys binary, twice binary").groupBy("target").applyInArrow(answer, "number long, part binary")
+    slices: dict[int, np.ndarray] = {}
+    for row in answered.toLocalIterator():
+        part = unpacked(row["part"], np.uint8)
+        slices[row["number"]] = slices[row["number"]] | part if row["number"] in slices else part
+    return BitMap([(n, p.tobytes()) for n, p in slices.items()], bits)
+
+
+def occurring_elsewhere(docs: DataFrame, keyed: Keyed, judge: Judge, groups: int, by_owner: bool) -> DataFrame:
+    """Which places of each row have a key that occurs elsewhere: (row, runs) for the rows that have any.
+
+    ``keyed`` makes of the documents' batches others with row and owner (long),
+    runs (pairs of int32, start and count) and keys (uint64), one for each place
+    in the runs. With ``by_owner`` a key
+    counts if a smaller owner has it, and else if it occurs twice. A task numbers
+    its keys as they first appear, so that the numbers of a repeated passage
+    follow each other and pack well.
     """
     shift = np.uint64(64 - max(1, (groups - 1).bit_length()))
-    fields = ["target", "batch", "part", "keys", "owners", "rows", "sizes", "runs", "own"]
+    fields = ["target", "batch", "part", "keys", "owners", "rows", "sizes", "runs", "own", "route"]
     schema = "target long, batch long, part int, " + ", ".join(f"{f} binary" for f in fields[3:])
+    arrow_schema = pa.schema([(f, pa.int64() if i < 2 else pa.int32() if i == 2 else pa.binary()) for i, f in enumerate(fields)])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in keyed(batches):
             keys_of = [np.frombuffer(k, np.uint64) for k in batch["keys"].to_pylist()]
-            keys, place = np.unique(np.concatenate([*keys_of, np.zeros(0, np.uint64)]), return_inverse=True)
+            keys, first_at, place = np.unique(np.concatenate([*keys_of, np.zeros(0, np.uint64)]), return_index=True, return_inverse=True)
             if not len(keys):
                 continue
-            sizes = np.array([len(k) for k in keys_of], np.int32)
+            order = np.argsort(first_at)
+            numbers = np.empty(len(keys), np.int32)
+            numbers[order] = np.arange(len(keys))
+            keys, place, sizes = keys[order], numbers[place], np.array([len(k) for k in keys_of], np.int32)
+            first = np.zeros(len(keys), np.int64)
             if by_owner:
                 owners = np.repeat(batch["owner"].to_numpy(), sizes)
-                first = np.full(len(keys), np.iinfo(np.int64).max)
+                first[:] = np.iinfo(np.int64).max
                 np.minimum.at(first, place, owners)
                 own = owners > first[place]
             else:
-                first, own = np.zeros(0, np.int64), (np.bincount(place) > 1)[place]
+                own = (np.bincount(place) > 1)[place]
             name, number = task << 32 | number, number + 1
-            target = (keys >> shift).astype(np.int64)
-            cuts = np.r_[0, np.flatnonzero(np.diff(target)) + 1, len(keys)]
-            rows = [(int(target[a]), name, i, keys[a:b].tobytes(), first[a:b].tobytes(), None, None, None, None) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
-            own_rows = batch["row"].to_numpy().tobytes(), sizes.tobytes(), b"".join(batch["runs"].to_pylist()), np.packbits(own).tobytes()
-            rows.append((-1 - name % groups, name, -1, place.astype(np.uint32).tobytes(), None, *own_rows))
-            yield pa.RecordBatch.from_pylist([dict(zip(fields, r, strict=True)) for r in rows], pa_schema)
-
-    pa_schema = pa.schema([(f, pa.int64() if i < 2 else pa.int32() if i == 2 else pa.binary()) for i, f in enumerate(fields)])
+            target = (keys >> shift).astype(np.uint32)
+            by_target = np.argsort(target, kind="stable")
+            cuts = np.r_[0, np.flatnonzero(np.diff(target[by_target])) + 1, len(keys)]
+            rows = []
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                some = by_target[a:b]
+                rows.append((int(target[some[0]]), name, int(target[some[0]]), keys[some].tobytes(), packed(first[some])))
+            steps = np.diff(place, prepend=0).astype(np.int32)
+            local = [packed(batch["row"].to_numpy()), packed(sizes), packed(np.frombuffer(b"".join(batch["runs"].to_pylist()), np.int32)), packed(np.packbits(own)), packed(target)]
+            rows.append((-1 - name % groups, name, -1, packed(steps), None, *local))
+            columns = [pa.array([r[i] if i < len(r) else None for r in rows], kind) for i, kind in enumerate(arrow_schema.types)]
+            yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     def answer(group: pa.Table) -> pa.Table:
         if group["target"][0].as_py() < 0:  # what a task keeps about its own rows passes through
             return group
         keys = [np.frombuffer(k, np.uint64) for k in group["keys"].to_pylist()]
-        owners = [np.frombuffer(o, np.int64) for o in group["owners"].to_pylist()]
-        found = [np.packbits(f).tobytes() for f in judge(keys, owners)]
-        sizes = [np.int32(len(k)).tobytes() for k in keys]
-        group = group.set_column(3, "keys", pa.array(found, pa.binary())).set_column(4, "owners", pa.nulls(len(keys), pa.binary()))
-        return group.set_column(6, "sizes", pa.array(sizes, pa.binary()))
+        owners = [unpacked(o, np.int64) for o in group["owners"].to_pylist()]
+        found = [packed(f) for f in judge(keys, owners)]
+        return group.set_column(3, "keys", pa.array(found, pa.binary())).set_column(4, "owners", pa.nulls(len(keys), pa.binary()))
 
     def collect(group: pa.Table) -> pa.Table:
-        parts = sorted(group.to_pylist(), key=lambda r: r["part"])
-        bits = lambda raw, n: np.unpackbits(np.frombuffer(raw, np.uint8), count=n).astype(bool)
-        elsewhere = np.concatenate([bits(p["keys"], int(np.frombuffer(p["sizes"], np.int32)[0])) for p in parts[1:]])
-        mine = parts[0]
-        place = np.frombuffer(mine["keys"], np.uint32)
-        found = elsewhere[place] | bits(mine["own"], len(place))
-        rows, sizes = np.frombuffer(mine["rows"], np.int64), np.frombuffer(mine["sizes"], np.int32)
-        runs, at, out_rows, out_runs = np.frombuffer(mine["runs"], np.int32).reshape(-1, 2), 0, [], []
-        for row, found_here in zip(rows, np.split(found, np.cumsum(sizes)[:-1]), strict=True):
-            if whole_runs:
-                own, at = runs[at : at + len(found_here)], at + len(found_here)
-                chosen = own[found_here]
-            else:
-                end = at + int(np.searchsorted(np.cumsum(runs[at:, 1]), len(found_here))) + 1 if len(found_here) else at
-                chosen, at = runs_of(ranges_of(runs[at:end])[found_here]), end
-            if len(chosen):
-                out_rows.append(row)
-                out_runs.append(np.ascontiguousarray(chosen).tobytes())
-        return pa.table({"row": pa.array(out_rows, pa.int64()), "runs": pa.array(out_runs, pa.binary())})
-
-    answered = keyed.mapInArrow(send, schema).groupBy("target").applyInArrow(answer, schema)
+        mine, *parts = sorted(group.to_pylist(), key=lambda r: r["part"])
+        place, route = np.cumsum(unpacked(mine["keys"], np.int32)), unpacked(mine["route"], np.uint32)
+        elsewhere = np.empty(len(route), bool)
+        elsewhere[np.argsort(route, kind="stable")] = np.concatenate([unpacked(p["keys"], bool) for p in parts])
+        found = elsewhere[place] | np.unpackbits(unpacked(mine["own"], np.uint8), count=len(place)).astype(bool)
+        rows, ends = unpacked(mine["rows"], np.int64), np.cumsum(unpacked(mine["sizes"], np.int32))
+        runs = unpacked(mine["runs"], np.int32).reshape(-1, 2)
+        places = ranges_of(runs)
+        out = [(row, runs_of(some[f])) for row, some, f in zip(rows, np.split(places, ends[:-1]), np.split(found, ends[:-1]), strict=True) if f.any()]
+        return pa.table({"row": pa.array([r for r, _ in out], pa.int64()), "runs": pa.array([r.tobytes() for _, r in out], pa.binary())})
+
+    answered = docs.mapInArrow(send, schema).groupBy("target").applyInArrow(answer, schema)
     return answered.groupBy("batch").applyInArrow(collect, "row long, runs binary").dropDuplicates(["row"])
 
 
@@ -175,8 +263,8 @@ def blocks(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[tupl
         start, size, some = 0, 0, []
         for i, text in enumerate(batch["text"].to_pylist()):
             some.append(symbols(text or ""))
-            size += len(some[-1])
-            if size >= BLOCK_SYMBOLS:
+            size += len(text or "")
+            if size >= BLOCK_CHARS:
                 yield batch.slice(start, i + 1 - start), some
                 start, size, some = i + 1, 0, []
         if some:
@@ -186,25 +274,23 @@ def blocks(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[tupl
 def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, gram: int, judges: tuple[Judge, Judge], by_owner: bool) -> DataFrame:
     """(row, runs): for each text the starts of its windows that occur elsewhere, as runs of (start, count) in int32 pairs.
 
-    ``docs`` has row (a key of the text), owner and text. The judges are for
+    ``docs`` has row (a hash of the text), owner and text. The judges are for
     anchors and for windows; with ``by_owner`` only windows that a smaller owner
     has too are returned.
     """
-    schema = "row long, owner long, runs binary, keys binary"
+    units = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    anchors = repeated_anchors(docs, lambda text: anchor_runs(symbols(text), window, gram)[1], judges[0], units)
+    anchors = docs.sparkSession.sparkContext.broadcast(anchors)
     names = ["row", "owner", "runs", "keys"]
 
-    def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in blocks(batches, symbols):
-            found = [anchor_runs(t, window, gram) for t in texts]
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["owner"], pa.array([r.tobytes() for r, _ in found], pa.binary()), pa.array([k.tobytes() for _, k in found], pa.binary())], names)
-
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, symbols):
-            runs = batch["runs"].to_pylist()
-            keys = [Roller(t).hashes(window)[ranges_of(np.frombuffer(r, np.int32).reshape(-1, 2))].tobytes() for t, r in zip(texts, runs, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["owner"], batch["runs"], pa.array(keys, pa.binary())], names)
-
-    units = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(16, -(-units // (8 * KEYS_PER_RANGE)))
-    suspects = occurring_elsewhere(docs.mapInArrow(send_anchors, schema), judges[0], groups, by_owner=False, whole_runs=True)
-    return occurring_elsewhere(docs.join(suspects, "row").mapInArrow(send_windows, schema), judges[1], groups, by_owner, whole_runs=False)
+            runs, keys = [], []
+            for text in texts:
+                own, anchor = anchor_runs(text, window, gram)
+                own = np.ascontiguousarray(own[anchors.value.holds(anchor)])
+                runs.append(own.tobytes())
+                keys.append(Roller(text).hashes(window)[ranges_of(own)].tobytes() if len(own) else b"")
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["owner"], pa.array(runs, pa.binary()), pa.array(keys, pa.binary())], names)
+
+    return occurring_elsewhere(docs, send_windows, judges[1], int(max(16, units // (8 * KEYS_PER_RANGE))), by_owner)
