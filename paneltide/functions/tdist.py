@@ -1,75 +1,42 @@
 """Student's t distribution, for regression inference.
 
-Pure-Python helpers that run inside the one task that solves the normal
-equations from a row of aggregated moments. The two-sided p-value uses the
-regularized incomplete beta function, evaluated with its continued fraction
-(modified Lentz method); quantiles invert the distribution by bisection.
+Helpers that run inside the one task that solves the normal equations from a row
+of aggregated moments. With t = sqrt(df) tan(angle), the density is proportional
+to a power of the angle's cosine, so a tail is a smooth integral over a finite
+range. Quantiles invert the distribution by bisection.
 """
 
 from __future__ import annotations
 
 import math
 
-_EPS = 1e-16
-_TINY = 1e-300
+import numpy as np
 
 
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    if abs(d) < _TINY:
-        d = _TINY
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        if abs(d) < _TINY:
-            d = _TINY
-        c = 1.0 + aa / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        if abs(d) < _TINY:
-            d = _TINY
-        c = 1.0 + aa / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
+def _cosine_tail(angle: float, power: float) -> float:
+    """Integral of (cos x / cos angle)^power for x from ``angle`` to a right angle, by Gauss-Legendre panels.
 
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b) for a, b > 0 and 0 <= x <= 1."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    )
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - front * _beta_continued_fraction(b, a, 1.0 - x) / b
+    The range ends where the integrand has fallen to e^-60.
+    """
+    end = math.acos(math.cos(angle) * math.exp(-60.0 / power)) if power > 0 else math.pi / 2
+    nodes, weights = np.polynomial.legendre.leggauss(20)
+    edges = np.linspace(angle, end, 33)
+    half = np.diff(edges)[:, None] / 2
+    x = edges[:-1, None] + half * (1 + nodes)
+    values = np.exp(power * np.log(np.maximum(np.cos(x), 1e-300) / math.cos(angle)))
+    return float((half * weights * values).sum())
 
 
 def t_two_sided_p(t: float, df: float) -> float:
-    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
+    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom (1 or more)."""
     if math.isnan(t) or df <= 0:
         return float("nan")
     if math.isinf(t):
         return 0.0
-    return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
+    angle = math.atan(abs(t) / math.sqrt(df))
+    whole = math.lgamma(0.5) + math.lgamma(df / 2) - math.lgamma((df + 1) / 2)
+    scale = math.exp((df - 1) * math.log(math.cos(angle)) - whole)
+    return min(1.0, 2 * scale * _cosine_tail(angle, df - 1))
 
 
 def t_cdf(t: float, df: float) -> float:

@@ -33,13 +33,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header row; NULL becomes an empty field. Replaces earlier output.
 
     Doubles are written with Java's shortest round-trip text, so they read
-    back exactly. An empty string reads back as NULL, like any empty field.
+    back exactly, and text keeps its outer blanks. An empty string reads back as NULL, like any empty field.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

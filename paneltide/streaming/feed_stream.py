@@ -41,11 +41,15 @@ DEFAULT_FILES_PER_TRIGGER = 1000
 def feed_stream(
     spark: SparkSession, landing_path: str, max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Landed extract files as a stream, oldest first, with the fixed feed schema."""
+    """Landed extract files as a stream, oldest first, with the fixed feed schema.
+
+    No file is too old to be read, however late it arrives after a restart.
+    """
     return (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
+        .option("maxFileAge", "36500d")
         .parquet(landing_path)
     )
 

@@ -128,3 +128,24 @@ def test_bounded_ingest_batch_is_pushed_into_the_scan(spark, sf0001, tmp_path):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     pushed = scan.split("PushedFilters:")[1].split("], ")[0]
     assert "In(extract_id" in pushed
+
+
+def test_saved_panel_sql_equals_the_dataframe_reports(spark, sf001, out_root):
+    """The SQL reports over the saved table give the rows of the DataFrame reports."""
+    from paneltide.plans import pipeline, reports
+
+    table = "panel_for_sql_reports"
+    pipeline.saved_panel_sql_reports(spark, sf001, out_root, table).count()
+    for name, df in pipeline.panel_sql_reports(spark, table).items():
+        expected = getattr(reports, name)(spark, sf001)
+        got = df.select(*expected.columns)
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect())), name
+    spark.sql(f"DROP TABLE {table}")
+
+
+def test_csv_keeps_outer_blanks(spark, out_root):
+    from paneltide.sources.sinks import read_csv, write_csv
+
+    df = spark.createDataFrame([(" A ", 1)], "name string, n int")
+    write_csv(df, f"{out_root}/blanks")
+    assert read_csv(spark, f"{out_root}/blanks", df.schema).collect() == df.collect()
