@@ -100,14 +100,17 @@ def label_of_ids(ids: list[int]) -> str:
 
 
 def record_applied(batch: DataFrame, label: str, ledger_path: str, state_version: str | None = None) -> None:
-    """Append the batch's extracts to the ledger, with the state version the run wrote (if any)."""
+    """Append the batch's extracts to the ledger, with the state version the run wrote (if any).
+
+    A batch is one file, which appears in the ledger whole or not at all.
+    """
     rows = batch.select(
         F.col("extract_id").cast("long"),
         F.lit(label).alias("ingest_batch"),
         F.current_timestamp().alias("applied_at"),
         F.lit(state_version).cast("string").alias("state_version"),
     )
-    rows.write.mode("append").parquet(ledger_path)
+    rows.coalesce(1).write.mode("append").parquet(ledger_path)
 
 
 class _Batch:
@@ -272,7 +275,7 @@ def wide_upsert_run(
         years = F.broadcast(delta.select("year").distinct())
         untouched = previous.join(years, "year", "left_anti").select(*_state_columns())
         merged = merge_wide(previous.join(years, "year", "left_semi").select(*_state_columns()).unionByName(delta))
-        version = f"v={uuid.uuid4().hex}"
+        version = next_version(latest_version(spark, root))
         untouched.unionByName(merged).write.partitionBy("year").parquet(f"{root}/state/{version}")
         record_applied(batch.frame, batch.label, ledger, version)
         return batch.size
@@ -282,16 +285,23 @@ def wide_upsert_run(
             remove_own_path(spark, staging)
 
 
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The state version of highest number that a finished run recorded."""
+    return applied_extracts(spark, f"{root}/_applied").agg(F.max("state_version")).first()[0]
+
+
+def next_version(latest: str | None) -> str:
+    """A name that sorts after ``latest``, whatever the clock says; its random end keeps stopped runs apart."""
+    number = int(latest.removeprefix("v=").split("-")[0]) + 1 if latest else 1
+    return f"v={number:010d}-{uuid.uuid4().hex}"
+
+
 def stored_state(spark: SparkSession, root: str) -> DataFrame:
-    """The stored wide state as written: the version recorded by the latest run (empty before any)."""
-    schema = wide_delta_schema(spark)
-    ledger = applied_extracts(spark, f"{root}/_applied").where(F.col("state_version").isNotNull())
-    latest = ledger.agg(
-        F.max_by("state_version", F.struct("applied_at", "state_version")).alias("version")
-    ).first()
-    if latest is None or latest["version"] is None:
+    """The stored wide state as written: the version of the latest recorded run (empty before any)."""
+    schema, version = wide_delta_schema(spark), latest_version(spark, root)
+    if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/state/{latest['version']}")
+    return spark.read.schema(schema).parquet(f"{root}/state/{version}")
 
 
 def wide_state_panel_form(state: DataFrame) -> DataFrame:

@@ -147,3 +147,22 @@ def test_wide_upsert_survives_a_stop_after_writing_its_state(spark, sf001, out_r
     while ingest.wide_upsert_run(spark, feed, manifest, root, max_extracts=64):
         pass
     _same_multiset(ingest.read_wide_state(spark, root), reports.price_filled_wide(spark, sf001))
+
+
+def test_a_batch_enters_the_ledger_as_one_file(spark, out_root):
+    """A stop can then never leave half a batch recorded."""
+    import glob
+
+    from paneltide.plans.ingest import record_applied
+
+    record_applied(spark.range(100).toDF("extract_id").repartition(4), "batch", f"{out_root}/ledger")
+    assert len(glob.glob(f"{out_root}/ledger/part-*")) == 1
+
+
+def test_state_versions_sort_by_run_and_not_by_clock(spark):
+    from paneltide.plans.ingest import next_version
+
+    versions = [next_version(None)]
+    for _ in range(12):
+        versions.append(next_version(versions[-1]))
+    assert versions == sorted(versions)
