@@ -65,7 +65,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def encoder_of(definition: str) -> WordEncoder:
-    """One encoder for each tokenizer in a worker, so that its words stay known."""
+    """One encoder for each tokenizer in a worker, since reading the definition takes a while."""
     return WordEncoder(definition)
 
 
@@ -94,6 +94,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
                 starts, total = np.r_[total, ends[:-1]], int(ends[-1])
                 columns = [pa.array(np.full(len(ids), part, np.int32)), pa.array(starts, pa.int64()), batch["doc_id"][at : at + 1000], pa.array(ids, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["part", "start_in_part", "doc_id", "token_bytes"])
+        words.known.clear()  # the worker lives on for other jobs
 
     encoded = rewritten(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, schema), "encoded")
     ends = F.max(F.col("start_in_part") + F.octet_length("token_bytes") / 4).cast("long")

@@ -177,12 +177,16 @@ def repeated_anchors(docs: DataFrame, keys_of: Callable[[str], np.ndarray], judg
         full = (np.uint64(target) << (np.uint64(64) - split)) | ((found << np.uint64(32)) >> split)
         return pa.table({"number": [target >> ranges], "part": [zstandard.compress(slice_of(full, bits))]})
 
+    def unite(number: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        united = np.zeros(2 ** (bits - SLICE_BITS) // 8, np.uint8)
+        for batch in parts:
+            for part in batch["part"]:
+                united |= unpacked(part.as_py(), np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([number[0].as_py()], pa.int64()), pa.array([packed(united)], pa.binary())], ["number", "part"])
+
     answered = docs.select("text").mapInArrow(send, "target long, keys binary, twice binary").groupBy("target").applyInArrow(answer, "number long, part binary")
-    slices: dict[int, np.ndarray] = {}
-    for row in answered.toLocalIterator():
-        part = unpacked(row["part"], np.uint8)
-        slices[row["number"]] = slices[row["number"]] | part if row["number"] in slices else part
-    return BitMap([(n, p.tobytes()) for n, p in slices.items()], bits)
+    slices = answered.groupBy("number").applyInArrow(unite, "number long, part binary").collect()  # at most 32 MB in all
+    return BitMap([(r["number"], unpacked(r["part"], np.uint8).tobytes()) for r in slices], bits)
 
 
 def occurring_elsewhere(docs: DataFrame, keyed: Keyed, judge: Judge, groups: int, by_owner: bool) -> DataFrame:
