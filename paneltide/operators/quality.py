@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from paneltide.functions.numeric import trim_space
@@ -62,14 +62,40 @@ def overlap_check(df: DataFrame, a: str, b: str, tolerance: float = 0.0, strict:
         .otherwise(F.lit("disagree"))
     )
     g = g.withColumn("overlap_status", status)
-    if strict:
-        g = g.withColumn(
-            "overlap_status",
-            F.when(F.col("overlap_status") == "agree", F.col("overlap_status")).otherwise(
-                F.raise_error(F.concat(F.lit(f"{a} and {b} do not agree: "), F.col("overlap_status")))
-            ),
-        )
-    return g
+    return g.where(agreed("overlap_status", f"{a} and {b} do not agree: ")) if strict else g
+
+
+def agreed(status: str, message: str) -> Column:
+    """A filter that fails the query unless ``status`` is ``agree``, whichever columns are read."""
+    return F.when(F.col(status) == "agree", F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit(message), F.col(status))).cast("boolean")
+    )
+
+
+OVERLAP_VERDICT = "tolerance double, overlap_rows long, disagreeing_rows long, max_abs_diff double, failed boolean"
+
+
+class UnitsDisagree(RuntimeError):
+    """Two units of one measure disagree, or no row carries both; ``verdict`` tells the figures."""
+
+    def __init__(self, verdict: Row):
+        super().__init__(f"the two units of a measure are not confirmed to agree: {verdict}")
+        self.verdict = verdict
+
+
+def require_unit_overlap(df: DataFrame, a: str, b: str, tolerance: float = 0.0) -> Row:
+    """Compare two units of a measure where both are present, and stop with ``UnitsDisagree`` unless they agree."""
+    gap = F.abs(F.col(a) - F.col(b))
+    g = df.agg(
+        F.lit(float(tolerance)).alias("tolerance"),
+        F.count(gap).alias("overlap_rows"),
+        F.count_if(gap > tolerance + 1e-9).alias("disagreeing_rows"),
+        F.max(gap).alias("max_abs_diff"),
+    )
+    verdict = g.withColumn("failed", (F.col("disagreeing_rows") > 0) | (F.col("overlap_rows") == 0)).first()
+    if verdict["failed"]:
+        raise UnitsDisagree(verdict)
+    return verdict
 
 
 def value_range(obs: DataFrame, value: str = "value") -> DataFrame:

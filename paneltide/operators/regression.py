@@ -18,9 +18,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from paneltide.functions import tdist
 from paneltide.functions.tdist import t_quantile, t_two_sided_p
@@ -188,3 +188,83 @@ def log_effect(coefs: DataFrame, term: str, factor: float = 10.0) -> DataFrame:
         F.lit(float(factor)).alias("factor"),
         (F.col("coef") * F.log(F.lit(float(factor)))).alias("effect"),
     )
+
+
+def leave_one_out(df: DataFrame, y: str, xs: Sequence[str], entity: str = "area_code", alpha: float = 0.05) -> DataFrame:
+    """The first predictor's coefficient and p-value with each row left out in turn, and with all rows.
+
+    Dropping a row changes the moments by a known amount, so every refit starts
+    from the same one row of moments and the data is never read again.
+    """
+    rows, k, terms = complete_cases(df, [y, *xs]), len(xs), ["intercept", *xs]
+    moments = regression_moments(rows, y, xs).first().asDict()
+    full = solve_moments(moments, k, terms, alpha)[1]["coef"]
+    n = moments["n"]
+    means = np.array([moments[f"m{i}"] for i in range(k + 1)], dtype=float)
+
+    def without(row: np.ndarray) -> dict:
+        away = row - means
+        left = {"n": n - 1} | {f"m{i}": means[i] - away[i] / (n - 1) for i in range(k + 1)}
+        for i in range(k + 1):
+            for j in range(i, k + 1):
+                c = (moments[f"c{i}_{j}"] * n - away[i] * away[j] * n / (n - 1)) / (n - 1)
+                # What is left of a variance after all of it went is rounding noise.
+                left[f"c{i}_{j}"] = 0.0 if i == j and c <= 1e-12 * moments[f"c{i}_{j}"] else c
+        return solve_moments(left, k, terms, alpha)[1]
+
+    def refit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            fits = [without(row) if n > 1 else {"coef": None, "p": None} for row in batch[[*xs, y]].to_numpy(float)]
+            columns = {name: pd.array([f[name] for f in fits], "Float64") for name in ("coef", "p")}
+            yield pd.DataFrame({entity: batch[entity], **columns, "full_coef": pd.array([full] * len(batch), "Float64")})
+
+    return rows.select(entity, *xs, y).mapInPandas(refit, f"{entity} string, coef double, p double, full_coef double")
+
+
+def two_way_effects(
+    df: DataFrame, y: str, xs: Sequence[str], entity: str, period: str, periods: Sequence[int], alpha: float = 0.05
+) -> DataFrame:
+    """OLS of ``y`` on ``xs`` with a free effect for each entity and each period, one row per predictor.
+
+    Taking each entity's mean off every variable removes the entity effects. The
+    periods are few and enter as indicators. What the solve needs is then one
+    row of sums of products, however many entities there are.
+    """
+    periods, xs = list(periods), list(xs)
+    k, names = len(xs), [f"v{i}" for i in range(len(xs) + len(periods) + 1)]
+    raw = [*(F.col(x) for x in xs), *((F.col(period) == p).cast("double") for p in periods), F.col(y)]
+    own = Window.partitionBy(entity)  # one row per period at most
+    rows = df.select(entity, *[c.alias(n) for c, n in zip(raw, names, strict=True)])
+    centred = rows.select(entity, *[(F.col(n) - F.avg(n).over(own)).alias(n) for n in names], *[F.col(f"v{i}").alias(f"raw{i}") for i in range(k)])
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    sums = centred.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct(entity).alias("entities"),
+        *[F.sum(F.col(f"raw{i}") * F.col(f"raw{i}")).alias(f"size{i}") for i in range(k)],
+        *[F.sum(F.col(names[i]) * F.col(names[j])).alias(f"s{i}_{j}") for i, j in pairs],
+    ).first()
+    n, products = sums["n"], np.zeros((len(names), len(names)))
+    for i, j in pairs:
+        products[i, j] = products[j, i] = sums[f"s{i}_{j}"] or 0.0
+    variables, indicators = [*range(k), len(names) - 1], slice(k, k + len(periods))
+    values, vectors = np.linalg.eigh(products[indicators, indicators])
+    free = values > 1e-9 * max(1.0, values.max())
+    across = products[variables, indicators] @ vectors[:, free]
+    left = products[np.ix_(variables, variables)] - (across / values[free]) @ across.T
+    sxx, sxy, size = left[:k, :k], left[:k, k], np.diag(products)[:k]
+    empty = {"coef": None, "std_err": None, "t": None, "p": None, "ci_low": None, "ci_high": None}
+    out = [{"term": x} | empty | {"observations": n} for x in xs]
+    spread = np.array([size[i] > 1e-20 * (sums[f"size{i}"] or 0.0) and sxx[i, i] > _COLLINEAR_TOL * size[i] for i in range(k)])
+    if n and spread.all():
+        scale = 1.0 / np.sqrt(np.diag(sxx))
+        if np.linalg.eigvalsh(sxx * np.outer(scale, scale)).min() >= _COLLINEAR_TOL:
+            inverse = np.linalg.inv(sxx)
+            beta, rest = inverse @ sxy, n - sums["entities"] - int(free.sum()) - k
+            for i, row in enumerate(out):
+                row["coef"] = float(beta[i])
+                if rest > 0:
+                    error = float(np.sqrt(max(left[k, k] - beta @ sxy, 0.0) / rest * inverse[i, i]))
+                    reach = t_quantile(1.0 - alpha / 2.0, rest) * error
+                    t = row["coef"] / error if error > 0 else None
+                    row |= {"std_err": error, "t": t, "p": None if t is None else t_two_sided_p(t, rest), "ci_low": row["coef"] - reach, "ci_high": row["coef"] + reach}
+    return df.sparkSession.createDataFrame(out, StructType([*COEFFICIENT_SCHEMA.fields, StructField("observations", LongType())]))

@@ -26,24 +26,17 @@ def entity_name_conflicts(labels: DataFrame, entity: str = "area_code", name: st
     return g.where(F.col("names") >= 2)
 
 
-def unique_labels(labels: DataFrame, entity: str = "area_code", name: str = "area_name") -> DataFrame:
-    """One name per code; evaluating it fails if any code has two names.
+def attach_labels(df: DataFrame, labels: DataFrame, entity: str = "area_code", name: str = "area_name") -> DataFrame:
+    """Look up each code's display name; the query fails when a code has two, whichever columns are read.
 
-    A lookup must never multiply rows, so an ambiguous code is an error
-    rather than a silent fan-out.
+    A lookup must never multiply rows, so an ambiguous code is an error rather
+    than a silent fan-out. The check is a filter after the join, since Spark
+    would skip one inside a column that nobody reads.
     """
-    g = labels.where(F.col(entity).isNotNull()).groupBy(entity).agg(
-        F.count_distinct(name).alias("_names"), F.min(name).alias("_name")
-    )
-    checked = F.when(F.col("_names") <= 1, F.col("_name")).otherwise(
-        F.raise_error(F.concat(F.lit("area code has several names: "), F.col(entity)))
-    )
-    return g.select(entity, checked.cast("string").alias(name))
-
-
-def attach_labels(df: DataFrame, labels: DataFrame, entity: str = "area_code", name: str = "area_name") -> DataFrame:
-    """Look up each code's display name; fails when a code has two names."""
-    return df.join(unique_labels(labels, entity, name), on=entity, how="left")
+    names = labels.where(F.col(entity).isNotNull()).groupBy(entity).agg(F.min(name).alias(name), F.max(name).alias("_last"))
+    message = F.concat(F.lit("area code has several names: "), F.col(entity))
+    single = F.when(F.col(name) != F.col("_last"), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return df.join(names, on=entity, how="left").where(single).drop("_last")
 
 
 def exposure_score(

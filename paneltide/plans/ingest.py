@@ -217,15 +217,15 @@ def _state_columns() -> list[str]:
     return cols
 
 
-def wide_delta(obs: DataFrame) -> DataFrame:
-    """Per area-year and measure: first non-missing value and the row_seq it came from."""
+def wide_delta(obs: DataFrame, keys: tuple[str, ...] = ("area_code", "year")) -> DataFrame:
+    """Per area-year (or other ``keys``) and measure: first non-missing value and the row_seq it came from."""
     rows = select_series(obs, list(STATE_SERIES.values()), source="SURVEY").where(F.col("year").isNotNull())
     v, seq, label = F.col("value"), F.col("row_seq"), F.col("short_desc")
     aggs = []
     for name, lab in STATE_SERIES.items():
         masked = F.when((label == lab) & v.isNotNull(), seq)
         aggs += [F.min_by(v, masked).alias(name), F.min(masked).alias(f"{name}_seq")]
-    return rows.groupBy("area_code", "year").agg(*aggs)
+    return rows.groupBy(*keys).agg(*aggs)
 
 
 def wide_delta_schema(spark: SparkSession) -> StructType:
@@ -236,13 +236,13 @@ def wide_delta_schema(spark: SparkSession) -> StructType:
     return StructType(fields)
 
 
-def merge_wide(states: DataFrame) -> DataFrame:
+def merge_wide(states: DataFrame, keys: tuple[str, ...] = ("area_code", "year")) -> DataFrame:
     """Combine state rows of the same key: per measure, the value with the smallest row_seq."""
     aggs = []
     for name in STATE_SERIES:
         s = F.col(f"{name}_seq")
         aggs += [F.min_by(F.col(name), s).alias(name), F.min(s).alias(f"{name}_seq")]
-    return states.groupBy("area_code", "year").agg(*aggs).select(*_state_columns())
+    return states.groupBy(*keys).agg(*aggs)
 
 
 def wide_upsert_run(
@@ -304,8 +304,8 @@ def stored_state(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root}/state/{version}")
 
 
-def wide_state_panel_form(state: DataFrame) -> DataFrame:
-    """Wide state rows with any panel measure, price filled from cents, in wide-table columns."""
+def wide_state_panel_form(state: DataFrame, *more: str) -> DataFrame:
+    """Wide state rows with any panel measure, price filled from cents, in wide-table columns after any ``more``."""
     any_value = F.lit(False)
     for m in PANEL_SERIES:
         any_value = any_value | F.col(m).isNotNull()
@@ -313,7 +313,7 @@ def wide_state_panel_form(state: DataFrame) -> DataFrame:
         state.where(any_value)
         .withColumn("price_alt", F.col("price_cents") / F.lit(100.0))
         .withColumn("price", F.coalesce(F.col("price"), F.col("price_alt")))
-        .select(*WIDE_COLUMNS)
+        .select(*more, *WIDE_COLUMNS)
     )
 
 

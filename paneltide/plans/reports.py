@@ -159,17 +159,16 @@ def price_repair_audit(spark: SparkSession, data_dir: str, strict: bool = False)
         .when(F.col("overlap_max_abs_diff") == 0, F.lit("agree"))
         .otherwise(F.lit("disagree"))
     )
+    g = g.withColumn("overlap_status", status)
     if strict:
-        status = F.when(status == "agree", status).otherwise(
-            F.raise_error(F.concat(F.lit("price units do not agree: "), status))
-        )
+        g = g.where(quality.agreed("overlap_status", "price units do not agree: "))
     return g.select(
         "rows",
         "price_missing_before",
         "price_missing_after",
         "overlap_rows",
         "overlap_max_abs_diff",
-        status.alias("overlap_status"),
+        "overlap_status",
         "implied_rows",
         "implied_median_abs_err",
         "implied_p90_abs_err",

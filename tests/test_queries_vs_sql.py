@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import duckdb_rows, mismatches, reference_sql
-from paneltide.plans import exports, ingest, reports
+from paneltide.plans import exports, ingest, reports, studies
 
 # Query name -> job; the streaming jobs are tested with their landing step elsewhere.
 JOBS = {
@@ -45,6 +45,12 @@ JOBS = {
     "exposure_scores": reports.exposure_scores,
     "model_frame": reports.model_frame,
     "log_volume_effect": reports.log_volume_effect,
+    "county_panel": studies.county_panel,
+    "county_area_reconciliation": studies.county_area_reconciliation,
+    "colony_loss_profile": studies.colony_loss_profile,
+    "price_change_between_years": studies.price_change_between_years,
+    "period_totals_as_of": studies.period_totals_as_of,
+    "strict_unit_overlap_check": studies.strict_unit_overlap_check,
 }
 
 WRITING_JOBS = {
