@@ -69,7 +69,7 @@ def encoder_of(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, keep_words: bool = True) -> DataFrame:
     """The pieces of the packed sequences, one row each.
 
     ``tokenizer`` is the content of a tokenizer file. A piece is ``length`` ids
@@ -77,7 +77,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     ``token_bytes`` holds them as little-endian unsigned 32-bit integers and
     ``doc_tokens`` counts the whole document's, the end id included. Null and
     empty texts give one piece, the end id. Repeated rows are packed each.
-    Columns other than doc_id and text are not kept.
+    Columns other than doc_id and text are not kept. Workers remember the words
+    they have encoded, which saves later tasks most of the work; without
+    ``keep_words`` each task forgets them, which leaves other jobs more memory.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(tokenizer)
@@ -94,7 +96,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
                 starts, total = np.r_[total, ends[:-1]], int(ends[-1])
                 columns = [pa.array(np.full(len(ids), part, np.int32)), pa.array(starts, pa.int64()), batch["doc_id"][at : at + 1000], pa.array(ids, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["part", "start_in_part", "doc_id", "token_bytes"])
-        words.known.clear()  # the worker lives on for other jobs
+        if not keep_words:
+            words.known.clear()
 
     encoded = rewritten(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, schema), "encoded")
     ends = F.max(F.col("start_in_part") + F.octet_length("token_bytes") / 4).cast("long")
