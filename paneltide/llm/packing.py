@@ -78,7 +78,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     ``doc_tokens`` counts the whole document's, the end id included. Null and
     empty texts give one piece, the end id. Repeated rows are packed each.
     Columns other than doc_id and text are not kept. Workers remember the words
-    they have encoded, which saves later tasks most of the work; without
+    they have encoded, which can save later tasks some work; without
     ``keep_words`` each task forgets them, which leaves other jobs more memory.
     """
     spark = docs.sparkSession
