@@ -9,9 +9,12 @@ without moving any data. Only the last sequence is not full.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
+from operator import add, not_
 
 import numpy as np
 import pyarrow as pa
@@ -23,38 +26,57 @@ from tokenizers import Tokenizer
 from paneltide.llm.common import read_table, rewritten
 
 REMEMBERED_WORDS = 600_000
-SEPARATOR = "<|endoftext|>"
+MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
+WORD_END = "</w>"
 
 
 class WordEncoder:
-    """Encodes texts word by word, for tokenizers that drop white space and never merge across it.
+    """Encodes texts word by word, for tokenizers that ignore case and never merge across white space or marks.
 
-    New words go to the tokenizer many at a time, parted by a special token.
+    Most words are letters with some marks behind them. The letters, in lower
+    case, and the marks are encoded apart, so that forms of one word share the
+    work. New parts go to the tokenizer many at a time; an id that ends a word
+    tells where the next part begins.
     """
 
     def __init__(self, definition: str):
-        self.joint, self.plain = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
-        self.plain.encode_special_tokens = True  # a special token spelt out in a text is ordinary text
-        self.cut = self.joint.token_to_id(SEPARATOR)
-        self.known: dict[str, bytes] = {}
+        self.whole = Tokenizer.from_str(definition)
+        self.whole.encode_special_tokens = True  # a special token spelt out in a text is ordinary text
+        steps = json.loads(definition)
+        split = {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
+        to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        steps |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [split, to_bytes]}}
+        self.parts = Tokenizer.from_str(json.dumps(steps))  # for parts that are in lower case and split already
+        self.ends_word = np.zeros(self.whole.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.whole.get_vocab().items() if token.endswith(WORD_END)]] = True
+        self.known: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.known]
+        new = words - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list(words)
-        simple = [w for w in new if "<|" not in w]
-        for at in range(0, len(simple), 20_000):
-            some = simple[at : at + 20_000]
-            ids = np.array(self.joint.encode(SEPARATOR.join(some), add_special_tokens=False).ids, np.uint32)
-            ends = [*np.flatnonzero(ids == self.cut).tolist(), len(ids)]
+            self.forget()
+            new = words
+        stems = [word.rstrip(MARKS) for word in new]
+        # Beyond these letters, normal forms and lower case are the tokenizer's to settle.
+        plain = [stem.isalpha() and max(stem) <= "ÿ" for stem in stems]
+        for word in compress(new, map(not_, plain)):
+            self.known[word] = np.array(self.whole.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+        words, stems = list(compress(new, plain)), list(compress(stems, plain))
+        marks = [word[len(stem) :] for word, stem in zip(words, stems, strict=True)]
+        stems = [stem.lower() for stem in stems]
+        parts = list(set(stems).union(marks) - self.known.keys())
+        for at in range(0, len(parts), 200):
+            some = parts[at : at + 200]
+            ids = np.array(self.parts.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
             flat, start = ids.tobytes(), 0
-            for word, end in zip(some, ends, strict=True):
-                self.known[word] = flat[4 * start : 4 * end]
-                start = end + 1
-        for word in new:
-            if "<|" in word:
-                self.known[word] = np.array(self.plain.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+            for part, end in zip(some, (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), strict=True):
+                self.known[part] = flat[start:end]
+                start = end
+        known = self.known.__getitem__
+        self.known.update(zip(words, map(add, map(known, stems), map(known, marks)), strict=True))
+
+    def forget(self) -> None:
+        self.known = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -97,7 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
                 columns = [pa.array(np.full(len(ids), part, np.int32)), pa.array(starts, pa.int64()), batch["doc_id"][at : at + 1000], pa.array(ids, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["part", "start_in_part", "doc_id", "token_bytes"])
         if not keep_words:
-            words.known.clear()
+            words.forget()
 
     encoded = rewritten(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, schema), "encoded")
     ends = F.max(F.col("start_in_part") + F.octet_length("token_bytes") / 4).cast("long")
