@@ -26,9 +26,11 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_output_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """A fresh folder for one run of job ``name`` under ``root`` or the shared root."""
-    base = (root or shared_root(spark)).rstrip("/")
-    return f"{base}/paneltide/{name}-{uuid.uuid4().hex[:12]}"
+    """Where job ``name`` writes: always the same folder under the caller's ``root``, so that a rerun
+    replaces or resumes its own output, and a fresh one under the shared root if there is none."""
+    if root:
+        return f"{root.rstrip('/')}/{name}"
+    return f"{shared_root(spark)}/paneltide/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def remove_own_path(spark: SparkSession, path: str) -> None:

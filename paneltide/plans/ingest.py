@@ -1,27 +1,22 @@
 """Incremental ingest: apply newly landed extracts run after run, exactly once.
 
 A ledger of applied extracts (Parquet, one row per extract with the batch
-that applied it) sits beside each target table. A run takes the next batch
-of extracts missing from the ledger, writes their rows, and only then
-records them. Writes are idempotent per batch, so a run stopped anywhere
-can simply be run again:
-
-- the observation table is partitioned by batch label and written with
-  dynamic partition overwrite; readers keep only batches present in the
-  ledger, so a batch written but never recorded is invisible and a rerun of
-  it replaces its files instead of doubling them;
-- the wide table keeps, per measure, the first value and the row_seq it came
-  from; merging is a minimum by row_seq, which gives the same result however
-  often a batch is merged, and only the year partitions a batch touches are
-  rewritten.
+that applied it) sits beside each target table. A run takes the extracts
+missing from the ledger, all of them unless told otherwise, writes their rows
+in one pass over the feed, and only then records them. Both tables are
+partitioned by a batch label that follows from the extracts' ids, and readers
+keep only batches that the ledger holds. So a batch written but never recorded
+is invisible, and a rerun replaces its files instead of doubling them.
+
+The observation table holds the batches' rows. The wide table holds, for each
+batch, the first value per area-year and measure with the row_seq it came from;
+reading it takes the minimum by row_seq over all batches. A run thus writes only
+what its own extracts change, however large the table has grown.
 """
 
 from __future__ import annotations
 
-import struct
-import uuid
-
-import xxhash
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +30,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from paneltide.config import new_output_path, path_exists, remove_own_path
+from paneltide.config import new_output_path, path_exists
 from paneltide.operators.clean import select_series
 from paneltide.plans.panel import WIDE_COLUMNS, load_extracts, load_feed
-from paneltide.schemas import OBSERVATION_COLUMNS, PANEL_SERIES, PRICE_CENTS_LABEL
+from paneltide.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, PANEL_SERIES, PRICE_CENTS_LABEL
 from paneltide.sources.feed import observations, target_rows
 
 LEDGER_SCHEMA = StructType(
@@ -46,7 +41,6 @@ LEDGER_SCHEMA = StructType(
         StructField("extract_id", LongType()),
         StructField("ingest_batch", StringType()),
         StructField("applied_at", TimestampType()),
-        StructField("state_version", StringType()),
     ]
 )
 
@@ -87,20 +81,8 @@ def batch_label(batch: DataFrame) -> tuple[str, int]:
     return f"{row['lo']}-{row['hi']}-{row['n']}-{row['h'] & 0xFFFFFFFF:08x}", int(row["n"])
 
 
-def label_of_ids(ids: list[int]) -> str:
-    """The label :func:`batch_label` gives the same extract ids, computed from a short list.
-
-    Spark's ``xxhash64`` of a long is XXH64 of its eight little-endian bytes
-    with seed 42, so both ways give one label for one batch.
-    """
-    h = 0
-    for i in ids:
-        h ^= xxhash.xxh64_intdigest(struct.pack("<q", i), seed=42)
-    return f"{min(ids)}-{max(ids)}-{len(ids)}-{h & 0xFFFFFFFF:08x}"
-
-
-def record_applied(batch: DataFrame, label: str, ledger_path: str, state_version: str | None = None) -> None:
-    """Append the batch's extracts to the ledger, with the state version the run wrote (if any).
+def record_applied(batch: DataFrame, label: str, ledger_path: str) -> None:
+    """Append the batch's extracts to the ledger.
 
     A batch is one file, which appears in the ledger whole or not at all.
     """
@@ -108,101 +90,77 @@ def record_applied(batch: DataFrame, label: str, ledger_path: str, state_version
         F.col("extract_id").cast("long"),
         F.lit(label).alias("ingest_batch"),
         F.current_timestamp().alias("applied_at"),
-        F.lit(state_version).cast("string").alias("state_version"),
     )
     rows.coalesce(1).write.mode("append").parquet(ledger_path)
 
 
-class _Batch:
-    """The next batch of extracts: its ids as a DataFrame, label and size.
-
-    A bounded batch (at most ``max_extracts`` ids) is collected once: the ids
-    label it, become an ``IN`` filter that the Parquet scan pushes down (so a
-    run reads its batch, not the whole feed), and are recorded from the same
-    list. An unbounded batch stays distributed and is joined instead.
-    """
-
-    def __init__(self, spark: SparkSession, manifest: DataFrame, ledger: str, max_extracts: int | None):
-        pending = next_batch(manifest, applied_extracts(spark, ledger), max_extracts)
-        self.ids: list[int] | None = None
-        if max_extracts:
-            self.ids = [row["extract_id"] for row in pending.collect()]
-            self.size = len(self.ids)
-            self.label = label_of_ids(self.ids) if self.ids else ""
-            self.frame = spark.createDataFrame([(i,) for i in self.ids], "extract_id long")
-        else:
-            self.frame = pending.persist()
-            self.label, self.size = batch_label(self.frame)
-
-    def rows(self, feed: DataFrame) -> DataFrame:
-        """Feed rows of the batch's extracts."""
-        if self.ids is not None:
-            return feed.where(F.col("extract_id").isin(self.ids))
-        return feed.join(self.frame, "extract_id", "left_semi")
-
-    def release(self) -> None:
-        if self.ids is None:
-            self.frame.unpersist()
-
-
-# ----------------------------------------------------- observation table
-
-
-def observation_ingest_run(
-    spark: SparkSession,
+def apply_pending(
     feed: DataFrame,
     manifest: DataFrame,
     root: str,
+    rows_of: Callable[[DataFrame], DataFrame],
     max_extracts: int | None = None,
 ) -> int:
-    """Append the next batch of extracts to the observation table at ``root``.
+    """Write ``rows_of`` the pending extracts' feed rows as one batch at ``root``, then record it.
 
     Returns the number of extracts applied (0 when nothing is pending).
     """
-    ledger = f"{root}/_applied"
-    batch = _Batch(spark, manifest, ledger, max_extracts)
+    spark, ledger = feed.sparkSession, f"{root}/_applied"
+    batch = next_batch(manifest, applied_extracts(spark, ledger), max_extracts).persist()
     try:
-        if not batch.size:
-            return 0
-        rows = observations(target_rows(batch.rows(feed)))
-        (
-            rows.withColumn("ingest_batch", F.lit(batch.label))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingest_batch")
-            .parquet(f"{root}/data")
-        )
-        record_applied(batch.frame, batch.label, ledger)
-        return batch.size
+        label, size = batch_label(batch)
+        if size:
+            low, high = batch.agg(F.min("extract_id"), F.max("extract_id")).first()
+            landed = feed.where(F.col("extract_id").between(low, high)).join(batch, "extract_id", "left_semi")
+            (
+                rows_of(landed)
+                .withColumn("ingest_batch", F.lit(label))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("ingest_batch")
+                .parquet(f"{root}/data")
+            )
+            record_applied(batch, label, ledger)
+        return size
     finally:
-        batch.release()
+        batch.unpersist()
+
+
+def read_applied(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The rows at ``root`` of every batch that the ledger holds."""
+    if not path_exists(spark, f"{root}/data"):
+        return spark.createDataFrame([], schema)
+    with_batch = StructType([*schema.fields, StructField("ingest_batch", StringType())])
+    data = spark.read.schema(with_batch).parquet(f"{root}/data")
+    batches = applied_extracts(spark, f"{root}/_applied").select("ingest_batch").distinct()
+    return data.join(batches, "ingest_batch", "left_semi").select(*schema.names)
+
+
+# ----------------------------------------------------- observation table
+
+
+def observation_ingest_run(
+    feed: DataFrame, manifest: DataFrame, root: str, max_extracts: int | None = None
+) -> int:
+    """Append the pending extracts to the observation table at ``root``; returns extracts applied."""
+    return apply_pending(feed, manifest, root, lambda rows: observations(target_rows(rows)), max_extracts)
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """The observation table: rows of every batch recorded in the ledger."""
-    from paneltide.schemas import FEED_SCHEMA
-
-    ledger = applied_extracts(spark, f"{root}/_applied")
-    types = {f.name: f.dataType for f in FEED_SCHEMA.fields}
-    types["value"] = DoubleType()
-    empty = spark.createDataFrame([], StructType([StructField(c, types[c]) for c in OBSERVATION_COLUMNS]))
-    if not path_exists(spark, f"{root}/data"):
-        return empty
-    data = spark.read.schema(empty.schema.add("ingest_batch", StringType())).parquet(f"{root}/data")
-    batches = ledger.select("ingest_batch").distinct()
-    return data.join(F.broadcast(batches), "ingest_batch", "left_semi").select(*OBSERVATION_COLUMNS)
+    return read_applied(spark, root, OBSERVATION_SCHEMA)
 
 
 def incremental_feed_ingest(
     spark: SparkSession,
     data_dir: str,
     output_root: str | None = None,
-    max_extracts: int = 64,
+    max_extracts: int | None = None,
 ) -> DataFrame:
-    """Apply every landed extract to a new observation table, ``max_extracts`` per run."""
+    """Bring the observation table under ``output_root`` up to date with all landed extracts."""
     root = new_output_path(spark, "incremental_observations", output_root)
     feed, manifest = load_feed(spark, data_dir), load_extracts(spark, data_dir)
-    while observation_ingest_run(spark, feed, manifest, root, max_extracts):
+    while observation_ingest_run(feed, manifest, root, max_extracts):
         pass
     return read_ingested(spark, root)
 
@@ -245,63 +203,18 @@ def merge_wide(states: DataFrame, keys: tuple[str, ...] = ("area_code", "year"))
     return states.groupBy(*keys).agg(*aggs)
 
 
-def wide_upsert_run(
-    spark: SparkSession,
-    feed: DataFrame,
-    manifest: DataFrame,
-    root: str,
-    max_extracts: int | None = None,
-) -> int:
-    """Merge the next batch of extracts into the wide state at ``root``; returns extracts applied.
-
-    Each run writes a complete new state version (years the batch touches
-    merged, the others copied) into a fresh folder, then records it in the
-    ledger. A run stopped at any point leaves the last recorded version
-    whole, and the rerun starts again from it. The state holds at most one
-    row per area-year, so copying it is small next to reading the batch.
-    """
-    ledger = f"{root}/_applied"
-    batch = _Batch(spark, manifest, ledger, max_extracts)
-    staging = f"{root}/_staging/{uuid.uuid4().hex}"
-    try:
-        if not batch.size:
-            return 0
-        delta = wide_delta(observations(target_rows(batch.rows(feed))))
-        delta = delta.select(*_state_columns())
-        schema = delta.schema
-        delta.write.parquet(f"{staging}/delta")
-        delta = spark.read.schema(schema).parquet(f"{staging}/delta")
-        previous = stored_state(spark, root).select(*_state_columns())
-        years = F.broadcast(delta.select("year").distinct())
-        untouched = previous.join(years, "year", "left_anti").select(*_state_columns())
-        merged = merge_wide(previous.join(years, "year", "left_semi").select(*_state_columns()).unionByName(delta))
-        version = next_version(latest_version(spark, root))
-        untouched.unionByName(merged).write.partitionBy("year").parquet(f"{root}/state/{version}")
-        record_applied(batch.frame, batch.label, ledger, version)
-        return batch.size
-    finally:
-        batch.release()
-        if path_exists(spark, staging):
-            remove_own_path(spark, staging)
-
-
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The state version of highest number that a finished run recorded."""
-    return applied_extracts(spark, f"{root}/_applied").agg(F.max("state_version")).first()[0]
+def wide_upsert_run(feed: DataFrame, manifest: DataFrame, root: str, max_extracts: int | None = None) -> int:
+    """Add what the pending extracts bring to the wide table at ``root``; returns extracts applied."""
 
+    def delta(rows: DataFrame) -> DataFrame:
+        return wide_delta(observations(target_rows(rows))).select(*_state_columns())
 
-def next_version(latest: str | None) -> str:
-    """A name that sorts after ``latest``, whatever the clock says; its random end keeps stopped runs apart."""
-    number = int(latest.removeprefix("v=").split("-")[0]) + 1 if latest else 1
-    return f"v={number:010d}-{uuid.uuid4().hex}"
+    return apply_pending(feed, manifest, root, delta, max_extracts)
 
 
 def stored_state(spark: SparkSession, root: str) -> DataFrame:
-    """The stored wide state as written: the version of the latest recorded run (empty before any)."""
-    schema, version = wide_delta_schema(spark), latest_version(spark, root)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/state/{version}")
+    """The wide state over all recorded batches: per measure, the value with the smallest row_seq."""
+    return merge_wide(read_applied(spark, root, wide_delta_schema(spark)))
 
 
 def wide_state_panel_form(state: DataFrame, *more: str) -> DataFrame:
@@ -326,11 +239,11 @@ def wide_table_upsert(
     spark: SparkSession,
     data_dir: str,
     output_root: str | None = None,
-    max_extracts: int = 64,
+    max_extracts: int | None = None,
 ) -> DataFrame:
-    """Merge every landed extract into a new stored wide table, ``max_extracts`` per run."""
+    """Bring the stored wide table under ``output_root`` up to date with all landed extracts."""
     root = new_output_path(spark, "wide_upsert", output_root)
     feed, manifest = load_feed(spark, data_dir), load_extracts(spark, data_dir)
-    while wide_upsert_run(spark, feed, manifest, root, max_extracts):
+    while wide_upsert_run(feed, manifest, root, max_extracts):
         pass
     return read_wide_state(spark, root)

@@ -110,3 +110,7 @@ PANEL_SCHEMA_COLUMNS = [
     "capacity",
     "share",
 ]
+
+OBSERVATION_SCHEMA = StructType(
+    [StructField("value", DoubleType()) if c == "value" else FEED_SCHEMA[c] for c in OBSERVATION_COLUMNS]
+)

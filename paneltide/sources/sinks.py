@@ -7,6 +7,8 @@ with the same types.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,16 +19,21 @@ def save_table(
     path: str,
     partition_by: list[str] | None = None,
 ) -> None:
-    """Store ``df`` as table ``name`` at ``path`` (Parquet), replacing any earlier one.
+    """Store ``df`` as table ``name`` under ``path`` (Parquet), replacing any earlier one.
 
+    The rows go to a new folder first, and only then does the name point to it,
+    so a failed write leaves the earlier table as it was. Earlier folders stay.
     Partitioning by period lets later queries prune whole years.
     """
-    spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    spark, keys = df.sparkSession, partition_by or []
+    data = f"{path}/data-{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(*keys).parquet(data)
+    columns = [c for c in df.columns if c not in keys] + keys
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
+    parts = f"PARTITIONED BY ({', '.join(keys)})" if keys else ""
+    spark.sql(f"CREATE TABLE {name} ({df.select(*columns).schema.toDDL()}) USING parquet {parts} LOCATION '{data}'")
+    if keys:
+        spark.catalog.recoverPartitions(name)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -20,7 +20,7 @@ def _same_multiset(a, b):
 def test_incremental_ingest_survives_a_stop_between_write_and_record(spark, sf001, out_root):
     feed, manifest = load_feed(spark, sf001), load_extracts(spark, sf001)
     root = f"{out_root}/obs"
-    assert ingest.observation_ingest_run(spark, feed, manifest, root, max_extracts=10) == 10
+    assert ingest.observation_ingest_run(feed, manifest, root, max_extracts=10) == 10
     # A stopped run: the next batch's rows are written but never recorded.
     applied = ingest.applied_extracts(spark, f"{root}/_applied")
     batch = ingest.next_batch(manifest, applied, 10)
@@ -30,9 +30,9 @@ def test_incremental_ingest_survives_a_stop_between_write_and_record(spark, sf00
         f"{root}/data"
     )
     # Restart with a different batch size, then finish.
-    while ingest.observation_ingest_run(spark, feed, manifest, root, max_extracts=7):
+    while ingest.observation_ingest_run(feed, manifest, root, max_extracts=7):
         pass
-    assert ingest.observation_ingest_run(spark, feed, manifest, root, max_extracts=7) == 0
+    assert ingest.observation_ingest_run(feed, manifest, root, max_extracts=7) == 0
     final = ingest.read_ingested(spark, root)
     _same_multiset(final, exports.landed_feed_ingest(spark, sf001, output_root=out_root))
     ledger = ingest.applied_extracts(spark, f"{root}/_applied")
@@ -53,7 +53,7 @@ def test_wide_upsert_is_idempotent_and_equals_rebuild(spark, sf001, out_root):
     root = f"{out_root}/wide"
     schema = ingest.wide_delta_schema(spark)
     while ingest.read_wide_state(spark, root).count() == 0:
-        assert ingest.wide_upsert_run(spark, feed, manifest, root, max_extracts=5) > 0
+        assert ingest.wide_upsert_run(feed, manifest, root, max_extracts=5) > 0
     # Re-merging the applied extracts (a restart before the ledger write) changes nothing.
     applied = ingest.applied_extracts(spark, f"{root}/_applied")
     replay = ingest.wide_delta(
@@ -62,19 +62,18 @@ def test_wide_upsert_is_idempotent_and_equals_rebuild(spark, sf001, out_root):
     state = ingest.stored_state(spark, root).select(*schema.names)
     merged = ingest.merge_wide(state.unionByName(replay))
     _same_multiset(merged, state)
-    while ingest.wide_upsert_run(spark, feed, manifest, root, max_extracts=15):
+    while ingest.wide_upsert_run(feed, manifest, root, max_extracts=15):
         pass
     _same_multiset(ingest.read_wide_state(spark, root), reports.price_filled_wide(spark, sf001))
 
 
 def test_landed_ingest_rerun_and_quarantine(spark, sf001, out_root):
     a = exports.landed_feed_ingest(spark, sf001, output_root=out_root)
-    runs = [p for p in os.listdir(f"{out_root}/paneltide") if p.startswith("observations-")]
-    quarantine = spark.read.parquet(f"{out_root}/paneltide/{runs[0]}/quarantine")
+    quarantine = spark.read.parquet(f"{out_root}/observations/quarantine")
     assert quarantine.count() == a.where("value IS NULL").count() > 0
     assert quarantine.where("value IS NOT NULL").count() == 0
-    b = exports.landed_feed_ingest(spark, sf001, output_root=out_root)
-    _same_multiset(a, b)
+    before = spark.createDataFrame(a.collect(), a.schema)
+    _same_multiset(before, exports.landed_feed_ingest(spark, sf001, output_root=out_root))
 
 
 def test_csv_round_trip_keeps_nulls_and_precision(spark, out_root):
@@ -119,18 +118,10 @@ def test_panel_build_saves_table_and_csv(spark, sf001, out_root):
     assert panel.where("volume IS NULL").count() == 0
 
 
-def test_label_of_collected_ids_equals_distributed_label(spark):
-    ids = [7, 3, 123456789012, -5, 0]
-    batch = spark.createDataFrame([(i,) for i in ids], "extract_id long")
-    label, size = ingest.batch_label(batch)
-    assert size == len(ids)
-    assert ingest.label_of_ids(ids) == label
-
-
 def test_wide_upsert_survives_a_stop_after_writing_its_state(spark, sf001, out_root, monkeypatch):
     feed, manifest = load_feed(spark, sf001), load_extracts(spark, sf001)
     root = f"{out_root}/wide_stop"
-    assert ingest.wide_upsert_run(spark, feed, manifest, root, max_extracts=40) == 40
+    assert ingest.wide_upsert_run(feed, manifest, root, max_extracts=40) == 40
     before = ingest.stored_state(spark, root)
     before_rows = before.collect()
 
@@ -141,10 +132,10 @@ def test_wide_upsert_survives_a_stop_after_writing_its_state(spark, sf001, out_r
     with monkeypatch.context() as m:
         m.setattr(ingest, "record_applied", stop)
         with pytest.raises(RuntimeError):
-            ingest.wide_upsert_run(spark, feed, manifest, root, max_extracts=40)
+            ingest.wide_upsert_run(feed, manifest, root, max_extracts=40)
     after = ingest.stored_state(spark, root)
     assert sorted(map(tuple, after.collect()), key=str) == sorted(map(tuple, before_rows), key=str)
-    while ingest.wide_upsert_run(spark, feed, manifest, root, max_extracts=64):
+    while ingest.wide_upsert_run(feed, manifest, root, max_extracts=64):
         pass
     _same_multiset(ingest.read_wide_state(spark, root), reports.price_filled_wide(spark, sf001))
 
@@ -159,10 +150,31 @@ def test_a_batch_enters_the_ledger_as_one_file(spark, out_root):
     assert len(glob.glob(f"{out_root}/ledger/part-*")) == 1
 
 
-def test_state_versions_sort_by_run_and_not_by_clock(spark):
-    from paneltide.plans.ingest import next_version
+def test_a_second_call_resumes_and_applies_each_extract_once(spark, sf001, out_root):
+    first = ingest.incremental_feed_ingest(spark, sf001, output_root=out_root).count()
+    ledger = ingest.applied_extracts(spark, f"{out_root}/incremental_observations/_applied")
+    batches = ledger.select("ingest_batch").distinct().count()
+    assert ingest.incremental_feed_ingest(spark, sf001, output_root=out_root).count() == first
+    ledger = ingest.applied_extracts(spark, f"{out_root}/incremental_observations/_applied")
+    assert ledger.select("ingest_batch").distinct().count() == batches == 1
+
+
+def test_a_rerun_leaves_one_export(spark, sf001, out_root):
+    rows = exports.panel_csv_export(spark, sf001, output_root=out_root).count()
+    assert exports.panel_csv_export(spark, sf001, output_root=out_root).count() == rows
+    assert os.listdir(out_root) == ["panel_csv"]
+
+
+def test_a_failed_write_keeps_the_earlier_table(spark, out_root):
+    save_table(spark.createDataFrame([(1,)], "a int"), "kept_table", f"{out_root}/t")
+    with pytest.raises(Exception, match="made to fail"):
+        failing = spark.range(1).select(F.raise_error(F.lit("made to fail")).cast("int").alias("a"))
+        save_table(failing, "kept_table", f"{out_root}/t")
+    assert [r.a for r in spark.table("kept_table").collect()] == [1]
+
+
+def test_an_empty_slice_gives_an_empty_table(spark, out_root):
+    from paneltide.schemas import FEED_SCHEMA
 
-    versions = [next_version(None)]
-    for _ in range(12):
-        versions.append(next_version(versions[-1]))
-    assert versions == sorted(versions)
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(f"{out_root}/in/stat_feed.parquet")
+    assert exports.landed_feed_ingest(spark, f"{out_root}/in", output_root=out_root).count() == 0

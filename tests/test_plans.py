@@ -113,23 +113,6 @@ def test_feed_reader_keeps_fixed_schema(spark, sf0001):
     assert [f.name for f in load_feed(spark, sf0001).schema.fields][:3] == ["row_seq", "extract_id", "source_desc"]
 
 
-def test_bounded_ingest_batch_is_pushed_into_the_scan(spark, sf0001, tmp_path):
-    from paneltide.plans import ingest
-    from paneltide.plans.panel import load_extracts
-
-    batch = ingest._Batch(spark, load_extracts(spark, sf0001), str(tmp_path / "_applied"), 5)
-    assert batch.size == 5 and batch.label == ingest.label_of_ids(batch.ids)
-    rows = batch.rows(load_feed(spark, sf0001))
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    try:
-        plan = rows._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.maxMetadataStringLength")
-    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
-    pushed = scan.split("PushedFilters:")[1].split("], ")[0]
-    assert "In(extract_id" in pushed
-
-
 def test_saved_panel_sql_equals_the_dataframe_reports(spark, sf001, out_root):
     """The SQL reports over the saved table give the rows of the DataFrame reports."""
     from paneltide.plans import pipeline, reports
