@@ -22,6 +22,7 @@ from paneltide.schemas import (
     TARGET_COMMODITY,
     TARGET_LEVEL,
 )
+from paneltide.sources.published_csv import read_published_csv
 
 _OPERATORS = {
     "GE": lambda c, v: c >= v,
@@ -35,8 +36,6 @@ _OPERATORS = {
 
 def _reader(spark: SparkSession, schema: StructType, fmt: str, options: dict | None):
     reader = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader
@@ -49,8 +48,13 @@ def read_feed(
     schema: StructType = FEED_SCHEMA,
     options: dict | None = None,
 ) -> DataFrame:
-    """Read landed feed extracts (one path, a glob or a list) with a fixed schema."""
+    """Read landed feed extracts (one path, a glob or a list) with a fixed schema.
+
+    CSV files are matched by column name (see ``read_published_csv``).
+    """
     paths = [path] if isinstance(path, str) else list(path)
+    if fmt == "csv":
+        return read_published_csv(spark, paths)
     return _reader(spark, schema, fmt, options).load(paths)
 
 
