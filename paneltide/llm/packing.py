@@ -25,7 +25,8 @@ from tokenizers import Tokenizer
 
 from paneltide.llm.common import read_table, rewritten
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PARTS = 600_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 WORD_END = "</w>"
 
@@ -49,13 +50,12 @@ class WordEncoder:
         self.parts = Tokenizer.from_str(json.dumps(steps))  # for parts that are in lower case and split already
         self.ends_word = np.zeros(self.whole.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.whole.get_vocab().items() if token.endswith(WORD_END)]] = True
-        self.known: dict[str, bytes] = {"": b""}
+        self.forget()
 
     def _learn(self, words: set[str]) -> None:
         new = words - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.forget()
-            new = words
+            self.known, new = {}, words
         stems = [word.rstrip(MARKS) for word in new]
         # Beyond these letters, normal forms and lower case are the tokenizer's to settle.
         plain = [stem.isalpha() and max(stem) <= "ÿ" for stem in stems]
@@ -64,19 +64,23 @@ class WordEncoder:
         words, stems = list(compress(new, plain)), list(compress(stems, plain))
         marks = [word[len(stem) :] for word, stem in zip(words, stems, strict=True)]
         stems = [stem.lower() for stem in stems]
-        parts = list(set(stems).union(marks) - self.known.keys())
+        needed = set(stems).union(marks)
+        parts = list(needed - self.known_parts.keys())
+        if len(self.known_parts) + len(parts) > REMEMBERED_PARTS:
+            self.known_parts, parts = {"": b""}, list(needed - {""})
         for at in range(0, len(parts), 200):
             some = parts[at : at + 200]
             ids = np.array(self.parts.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
             flat, start = ids.tobytes(), 0
             for part, end in zip(some, (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), strict=True):
-                self.known[part] = flat[start:end]
+                self.known_parts[part] = flat[start:end]
                 start = end
-        known = self.known.__getitem__
+        known = self.known_parts.__getitem__
         self.known.update(zip(words, map(add, map(known, stems), map(known, marks)), strict=True))
 
     def forget(self) -> None:
-        self.known = {"": b""}
+        self.known: dict[str, bytes] = {}
+        self.known_parts: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
