@@ -10,7 +10,7 @@ built from Spark's own functions.
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ RULES = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+# Groups of digits that belong to one number, as in "555 123 4567" or "030 / 12 34": how one ends, what is between (less than all that is kept of a gap), the next.
+GROUP_END, GROUP_GAP, NEXT_GROUP = r"[0-9)-]$", r"^[\x20()./-]{1,79}$", r"^\(?[0-9][^\p{L}@]*$"
 KINDS = [*RULES, "other"]
 
 
@@ -60,7 +62,7 @@ def matches(text: Column, pattern: str, context: bool = False) -> Column:
 
 
 def mark_rules(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row``, the spans of each rule, and ``identifiers``: words with a digit or an @, and whether a rule covers them."""
+    """``docs`` with ``row``, the spans of each rule, and ``identifiers``: words with a digit or an @, and the text before them."""
     text = F.coalesce("text", F.lit(""))
     marked = docs.withColumn("row", F.monotonically_increasing_id())
     for kind, pattern in RULES.items():
@@ -69,6 +71,38 @@ def mark_rules(docs: DataFrame) -> DataFrame:
     return marked.withColumn("identifiers", matches(text, IDENTIFIER, context=True))
 
 
+def whole_identifiers(marked: DataFrame) -> DataFrame:
+    """(row, start, end, pattern, value, seed) for each identifier of ``mark_rules`` that has two words before it.
+
+    Words under the same span of a rule are one seed, whose value is the text of
+    that span. Of the other words, neighbouring groups of digits are one identifier.
+    """
+
+    def rule(word: Column) -> Column:
+        over = lambda s: (s["start"] < word["end"]) & (s["end"] > word["start"])
+        return F.array_min(F.concat(*(F.filter(kind, over) for kind in RULES)))
+
+    def continues(last: Column, word: Column) -> Column:
+        number = last["found"].rlike(GROUP_END) & word["before"].rlike(GROUP_GAP) & word["found"].rlike(NEXT_GROUP)
+        return last.isNotNull() & last["rule"].eqNullSafe(word["rule"]) & (word["rule"].isNotNull() | number)
+
+    words = marked.select("row", F.transform("identifiers", lambda w: w.withField("rule", rule(w))).alias("words"))
+    first = F.transform("words", lambda w, i: F.when(~continues(F.get("words", i - 1), w), i))
+    words = words.withColumn("firsts", F.array_compact(first))
+    joined = F.transform("firsts", lambda i, k: F.slice("words", i + 1, F.coalesce(F.get("firsts", k + 1), F.size("words")) - i))
+    found = words.select("row", F.explode(joined).alias("i")).withColumn("first", F.col("i")[0])
+    text = F.array_join(F.transform("i", lambda w, k: F.when(k == 0, w["found"]).otherwise(F.concat(w["before"], w["found"]))), "")
+    span = F.substring(text, F.greatest(F.col("first.rule.start") - F.col("first.start"), F.lit(0)) + 1, F.col("first.rule.end") - F.col("first.rule.start"))
+    return found.select(
+        "row",
+        "first.start",
+        F.element_at("i", -1)["end"].alias("end"),
+        F.regexp_extract("first.before", r"(\S+\s+\S+)\s+$", 1).alias("pattern"),
+        F.lower(F.coalesce(span, text)).alias("value"),
+        F.col("first.rule").isNotNull().alias("seed"),
+    ).where("pattern <> ''")
+
+
 def trusted_patterns(seen: DataFrame, rounds: int, least_seeds: int, least_trust: float) -> DataFrame:
     """Patterns whose identifiers are mostly seeds, or trusted because of other patterns.
 
@@ -98,14 +132,8 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 3, l
     columns named like a kind are replaced.
     """
     marked = mark_rules(docs if keep_text else docs.select("doc_id", "text"))
-    covers = reduce(
-        lambda a, b: a | b, (F.exists(kind, lambda s: (s["start"] < F.col("i.end")) & (s["end"] > F.col("i.start"))) for kind in RULES)
-    )
     marked = rewritten(marked, "marked") if keep_text else checkpointed(marked.drop("text"))
-    seen = marked.select("row", *RULES, F.explode("identifiers").alias("i")).where("i.before <> ''")
-    pattern = F.regexp_extract("i.before", r"(\S+\s+\S+)\s+$", 1)
-    seen = seen.select("row", "i.start", "i.end", pattern.alias("pattern"), F.lower("i.found").alias("value"), covers.alias("seed"))
-    seen = checkpointed(seen.where("pattern <> ''"))
+    seen = checkpointed(whole_identifiers(marked))
     trusted = trusted_patterns(seen, rounds, least_seeds, least_trust)
     more = seen.where("not seed").join(trusted, "pattern", "left_semi")
     more = more.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("other"))

@@ -171,6 +171,16 @@ def test_personal_data_by_rule_and_by_context(spark):
     assert masked[0] == "é write to <email> or call <phone>" and masked[7] is None and masked[5].endswith("<other>")
 
 
+def test_numbers_written_with_blanks_are_whole_identifiers(spark):
+    # Made-up numbers.
+    texts = [f"so call me at +1 (555) 555-01{i:02}, thanks" for i in range(12)]
+    texts += ["call me at 555-0199", "call me at 555 123 4567, or at 9", "call me at 030 / 12 34 for 5 days", "call me at 12 10.0.0.1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()}
+    assert masked[0] == "so call me at <phone>, thanks"
+    assert [masked[i] for i in range(12, 16)] == ["call me at <other>", "call me at <other> or at 9", "call me at <other> for 5 days", "call me at <other> <ip>"]
+
+
 def test_repeated_words_equal_brute_force(docs):
     first, texts = {}, plain(docs)
     for doc_id, text in sorted(texts.items()):
