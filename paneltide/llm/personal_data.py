@@ -2,8 +2,9 @@
 
 The rules find e-mail addresses, IP addresses, card and phone numbers. Their
 findings are seeds: the two words before a seed make a pattern, a pattern is
-trusted if most identifiers that follow it are seeds or are trusted themselves,
-and a trusted pattern marks the other identifiers that follow it. Patterns and
+trusted if seeds follow it far more often than they follow ordinary words and if
+most identifiers that follow it are seeds or are trusted themselves, and a
+trusted pattern marks the other identifiers that follow it. Patterns and
 identifiers score each other in turns, as two sides of one graph. All of it is
 built from Spark's own functions.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 # Groups of digits that belong to one number, as in "555 123 4567" or "030 / 12 34": how one ends, what is between (less than all that is kept of a gap), the next.
 GROUP_END, GROUP_GAP, NEXT_GROUP = r"[0-9)-]$", r"^[\x20()./-]{1,79}$", r"^\(?[0-9][^\p{L}@]*$"
 KINDS = [*RULES, "other"]
+SLOTS = 2**16
 
 
 def is_valid(kind: str, found: Column) -> Column:
@@ -97,14 +100,48 @@ def whole_identifiers(marked: DataFrame) -> DataFrame:
         "row",
         "first.start",
         F.element_at("i", -1)["end"].alias("end"),
-        F.regexp_extract("first.before", r"(\S+\s+\S+)\s+$", 1).alias("pattern"),
+        F.regexp_replace(F.regexp_extract("first.before", r"(\S+\s+\S+)\s+$", 1), r"\s+", " ").alias("pattern"),
         F.lower(F.coalesce(span, text)).alias("value"),
         F.col("first.rule").isNotNull().alias("seed"),
     ).where("pattern <> ''")
 
 
-def trusted_patterns(seen: DataFrame, rounds: int, least_seeds: int, least_trust: float) -> DataFrame:
-    """Patterns whose identifiers are mostly seeds, or trusted because of other patterns.
+def occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, times): how often each of ``patterns`` stands before another word in ``texts``, if it does.
+
+    A bitmap of fixed size drops most other pairs of words before any are
+    shuffled; the few that pass it are returned too.
+    """
+    code = F.xxhash64("pattern")
+    slot, bit = F.pmod(code, F.lit(SLOTS)).cast("int"), F.shiftrightunsigned(code, 58).cast("int")
+    masks = patterns.select(slot.alias("slot"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mask"))
+    filled = dict(masks.groupBy("slot").agg(F.bit_or("mask")).collect())
+    bitmap = pa.table({"bits": pa.array([[filled.get(i, 0) for i in range(SLOTS)]], pa.list_(pa.int64()))})
+    bitmap = texts.sparkSession.createDataFrame(bitmap).scalar()
+    words = texts.select(F.split(F.lower("text"), r"\s+").alias("words"))
+    pairs = F.transform("words", lambda w, i: F.when(F.get("words", i + 2) != "", F.concat(w, F.lit(" "), F.get("words", i + 1))))
+    pairs = words.select(F.explode(pairs).alias("pattern")).where(F.getbit(F.get(bitmap, slot), bit) == 1)
+    return pairs.groupBy("pattern").agg(F.count("*").alias("times"))
+
+
+def telling_patterns(seen: DataFrame, texts: DataFrame, least_seeds: int, contrast: float) -> DataFrame:
+    """Patterns that ``least_seeds`` different seeds follow, with odds of ``contrast`` times those after any two words."""
+    seeds = seen.where("seed").groupBy("pattern").agg(F.countDistinct("value").alias("values"), F.count("*").alias("seeds"))
+    seeds = checkpointed(seeds)
+    often = checkpointed(seeds.where(F.col("values") >= least_seeds).select("pattern", "seeds"))
+    if often.isEmpty():
+        return often.select("pattern")
+    every = texts.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0]
+    after_any = seeds.agg(F.sum("seeds")).first()[0]
+    odds = after_any / max(1, every - after_any)
+    # A pattern with a word too long to be kept whole is not found in the texts; its seeds are all that is known of it.
+    plain = F.greatest(F.coalesce("times", F.lit(0)) - F.col("seeds"), F.lit(0))
+    counted = often.join(occurrences(texts, often.select("pattern")), "pattern", "left")
+    return checkpointed(counted.where(F.col("seeds") >= contrast * odds * plain).select("pattern"))
+
+
+def trusted_patterns(seen: DataFrame, telling: DataFrame, rounds: int, least_trust: float) -> DataFrame:
+    """Those of the ``telling`` patterns whose identifiers are mostly seeds, or trusted because of other patterns.
 
     ``seen`` has pattern, value and seed. A pattern's trust is the mean score of
     the distinct values that follow it; a value's score is 1 for a seed and else
@@ -114,27 +151,31 @@ def trusted_patterns(seen: DataFrame, rounds: int, least_seeds: int, least_trust
     pairs = checkpointed(seen.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("int")).alias("seed")))
     scores = pairs.groupBy("value").agg(F.max("seed").cast("double").alias("score"))
     for turn in range(rounds):
-        trust = pairs.join(scores, "value").groupBy("pattern").agg(F.avg("score").alias("trust"), F.sum("seed").alias("seeds"))
-        trust = checkpointed(trust.where((F.col("seeds") >= least_seeds) & (F.col("trust") > 0)))
+        trust = pairs.join(telling, "pattern", "left_semi").join(scores, "value").groupBy("pattern").agg(F.avg("score").alias("trust"))
+        trust = checkpointed(trust.where("trust > 0"))
         if turn < rounds - 1:
             raised = F.max(F.greatest(F.col("seed").cast("double"), F.coalesce("trust", F.lit(0.0))))
             scores = pairs.join(trust, "pattern", "left").groupBy("value").agg(raised.alias("score"))
     return trust.where(F.col("trust") >= least_trust).select("pattern")
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 3, least_trust: float = 0.7, keep_text: bool = False) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, rounds: int = 3, least_seeds: int = 3, least_trust: float = 0.7, contrast: float = 10.0, keep_text: bool = False
+) -> DataFrame:
     """``docs`` with an array of spans (start, end in characters, end exclusive) for each of ``KINDS``.
 
     ``other`` holds identifiers found by their context alone: they follow a
-    pattern of two words that at least ``least_seeds`` different seeds follow too
-    and whose trust reaches ``least_trust``. Null and empty texts have no spans.
+    pattern of two words that at least ``least_seeds`` different seeds follow too,
+    with odds of at least ``contrast`` times those after any two words, and whose
+    trust reaches ``least_trust``. Null and empty texts have no spans.
     Only doc_id is kept of the other columns, or all of them with ``keep_text``;
     columns named like a kind are replaced.
     """
     marked = mark_rules(docs if keep_text else docs.select("doc_id", "text"))
     marked = rewritten(marked, "marked") if keep_text else checkpointed(marked.drop("text"))
     seen = checkpointed(whole_identifiers(marked))
-    trusted = trusted_patterns(seen, rounds, least_seeds, least_trust)
+    telling = telling_patterns(seen, marked if keep_text else docs, least_seeds, contrast)
+    trusted = trusted_patterns(seen, telling, rounds, least_trust)
     more = seen.where("not seed").join(trusted, "pattern", "left_semi")
     more = more.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("other"))
     nothing = F.array().cast("array<struct<start:int,end:int>>")

@@ -181,6 +181,15 @@ def test_numbers_written_with_blanks_are_whole_identifiers(spark):
     assert [masked[i] for i in range(12, 16)] == ["call me at <other>", "call me at <other> or at 9", "call me at <other> for 5 days", "call me at <other> <ip>"]
 
 
+def test_ordinary_words_before_some_addresses_are_no_context(spark):
+    # Made-up addresses.
+    texts = [f"one of the user{i}@mail.example.com" for i in range(4)] + ["most of the people " * 200, "the last of the 1990s"]
+    texts += [f"please  write to user{i}@mail.example.com" for i in range(4)] + ["write to k9-unit"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: len(r["other"]) for r in personal_data.find_personal_data(docs).collect()}
+    assert found[5] == 0 and found[10] == 1
+
+
 def test_repeated_words_equal_brute_force(docs):
     first, texts = {}, plain(docs)
     for doc_id, text in sorted(texts.items()):
