@@ -30,9 +30,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of smallest id in each group of near duplicates."""
-    later = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the one of smallest id, or one of those that share it.
+
+    Rows are told apart by a number of their own, written first so that it stays
+    the same. Rows without an id come last.
+    """
+    rows = rewritten(set_aside(docs, "doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "rows")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    later = near_duplicates(rows.select(key.alias("doc_id"), "text")).where("doc_id <> component_id").select("doc_id.row")
+    return restored(rows.join(later, "row", "left_anti"), docs.columns, "doc_id", "text")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -126,6 +126,14 @@ def test_near_duplicates_equal_brute_force(docs):
     assert {r["doc_id"]: r["component_id"] for r in found} == group
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    a, b, c = ("one two three four five", "six seven eight nine ten", "red green blue black white")
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (None, c)])
+
+
 def test_vantage_tree_finds_all_pairs():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**63, 600, dtype=np.uint64)
