@@ -141,12 +141,12 @@ class ToxicityField:
             return model
         table = WordTable(texts)
         suspect = table.toxic_words(toxic)
-        # A line is a sequence of its own in training. Lines without a toxic word say the same thing over and over, so one in ten will do.
+        # A line is a sequence of its own in training.
         lines = []
         for text, words, label in zip(texts, table.texts, toxic, strict=True):
             ends = np.cumsum([len(line.split()) for line in text.split("\n")])
-            for at, line in enumerate(np.split(words, ends[:-1])):
-                if len(line) and (at % 10 == 0 or label and suspect[line].any()):
+            for line in np.split(words, ends[:-1]):
+                if len(line):
                     lines.append((line, suspect[line] & bool(label)))
         tags = [tag for _, tag in lines]
         offsets = np.r_[0, np.cumsum([len(tag) for tag in tags])]

@@ -80,6 +80,13 @@ def test_toxicity_on_held_out_documents(spark, sf001):
     assert np.mean([r["predicted"] == r["toxic"] for r in rows]) > 0.9
 
 
+def test_toxicity_learns_from_every_line():
+    clean, toxic = "calm words here\ntalk here", "calm words here\nvile talk here"
+    model = toxicity.ToxicityField.fit([clean, toxic] * 20, np.array([0, 1] * 20))
+    pairs = np.array([[6 * 20, 0], [20, 0]]) + 1  # of neighbouring words: both clean, clean then toxic, toxic then clean, both toxic
+    assert np.allclose(np.exp(model.moves), pairs / pairs.sum(1, keepdims=True))
+
+
 def test_marginals_equal_enumeration():
     model = toxicity.ToxicityField()
     evidence = np.array([0.3, -1.0, 2.0, 0.5])
