@@ -1,12 +1,13 @@
 """Where jobs write their outputs.
 
-Jobs never pick a machine-local folder. Outputs go under the shared folder
-the cluster names in ``spark.checkpoint.dir`` unless the caller passes an
+On a cluster, jobs never pick a machine-local folder. Outputs go under the shared
+folder the cluster names in ``spark.checkpoint.dir`` unless the caller passes an
 explicit location.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,14 +51,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, when the session has a shared checkpoint folder.
+    """Compute ``df`` once into the checkpoint folder and cut its lineage.
 
-    Meant for a small derived table (such as the area-year wide table under
-    the panel) that one plan reads several times: without it, every self-join
-    and scalar subquery re-reads the feed. Executors write the rows to the session's reliable checkpoint
-    folder (``spark.checkpoint.dir``), so a lost executor does not lose them.
-    Without such a folder the table stays lazy and each use recomputes it.
+    Meant for a derived table that one plan reads several times, such as the
+    area-year table under the panel, or one whose row order must not change.
+    Executors write the rows to the reliable folder of ``spark.checkpoint.dir``,
+    so a lost executor does not lose them. A cluster without that setting fails
+    with a message. A local session gets a temporary folder, as its one machine
+    runs all tasks.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        one_machine = context.master.startswith("local") and not context.master.startswith("local-cluster")
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if one_machine and not configured:
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="paneltide-"))
+        else:
+            context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)

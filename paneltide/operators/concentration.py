@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paneltide.functions.numeric import round_half_up, safe_ratio
-from paneltide.operators.windows import rank_within
 
 
 def top_k_per_group(
@@ -26,7 +25,8 @@ def top_k_per_group(
     out: str = "rank",
 ) -> DataFrame:
     """At most ``k`` largest rows per group, with their rank (ties by ``tiebreak``)."""
-    return rank_within(df, measure, by, tiebreak, out).where(F.col(out) <= k)
+    place = F.row_number().over(Window.partitionBy(by).orderBy(F.col(measure).desc(), F.col(tiebreak).asc()))
+    return df.where(F.col(measure).isNotNull()).withColumn(out, place).where(F.col(out) <= k)
 
 
 def _period_stats(panel: DataFrame, measure: str, by: str) -> DataFrame:

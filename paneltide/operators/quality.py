@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from paneltide.functions.numeric import trim_space
+from paneltide.operators.ordering import exact_quantiles
 from paneltide.operators.reshape import first_value
 
 
@@ -118,16 +119,11 @@ def implied_ratio_check(
     """Compare ``col`` with ``num / den`` on complete cases with a non-zero denominator.
 
     Returns the row count and exact, linearly interpolated quantiles of the
-    absolute error.
+    absolute error. The errors are sorted in ranges by many tasks.
     """
-    rows = df.where(
-        F.col(col).isNotNull() & F.col(num).isNotNull() & F.col(den).isNotNull() & (F.col(den) != 0)
-    )
-    err = F.abs(F.col(col) - F.col(num) / F.col(den))
-    return rows.select(err.alias("_err")).agg(
-        F.count(F.lit(1)).cast("long").alias("implied_rows"),
-        *[F.percentile("_err", float(p)).alias(n) for p, n in zip(probs, names, strict=True)],
-    )
+    usable = F.col(col).isNotNull() & F.col(num).isNotNull() & F.col(den).isNotNull() & (F.col(den) != 0)
+    error = F.when(usable, F.abs(F.col(col) - F.col(num) / F.col(den)))
+    return exact_quantiles(df, error, probs, names).withColumnRenamed("rows", "implied_rows")
 
 
 def implied_error_quantiles(

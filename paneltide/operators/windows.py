@@ -2,11 +2,10 @@
 
 Period totals come from a grouped aggregation joined back by broadcast: the
 number of periods is bounded by the calendar, so that side has a proven size
-bound, and shares never move a period's rows into one task. Ranks do need
-the rows of a period together, so they are taken on the reduced panel, where
-a period holds at most one row per entity; top-k ranks are limited per task
-before that shuffle. Whole-table statistics are uncorrelated scalar
-subqueries, computed once and inlined as constants.
+bound, and shares never move a period's rows into one task. Neither do ranks:
+they come from ranges of the sort order and the counts of earlier ranges.
+Whole-table statistics are uncorrelated scalar subqueries, computed once and
+inlined as constants.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paneltide.functions.numeric import safe_ratio
+from paneltide.operators.ordering import numbered
 
 
 def group_totals(df: DataFrame, measure: str, by: str = "year", out: str = "_total") -> DataFrame:
@@ -48,10 +48,12 @@ def rank_within(
     """Descending position of ``measure`` within each group; ties get distinct numbers.
 
     Ties are broken by ``tiebreak`` ascending and rows with a NULL measure are
-    dropped first, so ranks 1..n are distinct and reproducible.
+    dropped first, so ranks 1..n are distinct and reproducible. A group may be
+    larger than one task can sort.
     """
-    w = Window.partitionBy(by).orderBy(F.col(measure).desc(), F.col(tiebreak).asc())
-    return df.where(F.col(measure).isNotNull()).withColumn(out, F.row_number().over(w))
+    rows = df.where(F.col(measure).isNotNull())
+    placed = numbered(rows, [by], [F.col(measure).desc(), F.col(tiebreak).asc()], out, "_size")
+    return placed.withColumn(out, F.col(out).cast("int")).drop("_size")
 
 
 def rolling_mean(

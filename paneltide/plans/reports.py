@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paneltide.config import materialize
 from paneltide.functions.numeric import round_half_up
 from paneltide.operators import concentration, quality, regression, report, scoring, summary, windows
 from paneltide.operators.clean import convert_unit, major_entities
@@ -130,48 +131,19 @@ def wide_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_repair_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """One-row audit of the dollar-from-cents repair, in a single pass over the wide table.
+    """One-row audit of the dollar-from-cents repair.
 
     Overlap uses the dollar price before the fill (an overlap of the filled
     column with itself would always agree); the implied check uses the
     filled price. ``strict=True`` fails unless the units agree.
     """
-    wide = wide_before_fill(feed_observations(spark, data_dir))
-    price, alt = F.col("price"), F.col("price_alt")
-    filled = F.coalesce(price, alt)
-    both = price.isNotNull() & alt.isNotNull()
-    implied = (
-        filled.isNotNull() & F.col("revenue").isNotNull() & F.col("volume").isNotNull() & (F.col("volume") != 0)
-    )
-    err = F.when(implied, F.abs(filled - F.col("revenue") / F.col("volume")))
-    g = wide.agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        F.count_if(price.isNull()).cast("long").alias("price_missing_before"),
-        F.count_if(filled.isNull()).cast("long").alias("price_missing_after"),
-        F.count_if(both).cast("long").alias("overlap_rows"),
-        F.max(F.when(both, F.abs(price - alt))).alias("overlap_max_abs_diff"),
-        F.count_if(implied).cast("long").alias("implied_rows"),
-        F.percentile(err, 0.5).alias("implied_median_abs_err"),
-        F.percentile(err, 0.9).alias("implied_p90_abs_err"),
-    )
-    status = (
-        F.when(F.col("overlap_rows") == 0, F.lit("no_overlap"))
-        .when(F.col("overlap_max_abs_diff") == 0, F.lit("agree"))
-        .otherwise(F.lit("disagree"))
-    )
-    g = g.withColumn("overlap_status", status)
-    if strict:
-        g = g.where(quality.agreed("overlap_status", "price units do not agree: "))
-    return g.select(
-        "rows",
-        "price_missing_before",
-        "price_missing_after",
-        "overlap_rows",
-        "overlap_max_abs_diff",
-        "overlap_status",
-        "implied_rows",
-        "implied_median_abs_err",
-        "implied_p90_abs_err",
+    wide = materialize(wide_before_fill(feed_observations(spark, data_dir)))
+    implied = quality.implied_ratio_check(wide.withColumn("price", F.coalesce("price", "price_alt")))
+    audit = quality.fill_audit(wide, "price", "price_alt")
+    overlap = quality.overlap_check(wide, "price", "price_alt", strict=strict)
+    filled, errors = (part.select(F.struct("*")).scalar() for part in (audit, implied))
+    return overlap.select(
+        *(filled[c].alias(c) for c in audit.columns), *overlap.columns, *(errors[c].alias(c) for c in implied.columns)
     )
 
 
