@@ -7,33 +7,31 @@ with the same types.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paneltide.sources.versions import write_version
+
 
-def save_table(
-    df: DataFrame,
-    name: str,
-    path: str,
-    partition_by: list[str] | None = None,
-) -> None:
-    """Store ``df`` as table ``name`` under ``path`` (Parquet), replacing any earlier one.
+def save_table(df: DataFrame, name: str, path: str, order_by: list[str] | None = None) -> None:
+    """Store ``df`` as table ``name`` in a new numbered version under ``path``, replacing any earlier one.
 
-    The rows go to a new folder first, and only then does the name point to it,
-    so a failed write leaves the earlier table as it was. Earlier folders stay.
-    Partitioning by period lets later queries prune whole years.
+    The name then moves to the new version in one change of the catalog, so it can
+    be read at every moment, and a failed write leaves it as it was. Earlier
+    versions stay for queries that still read them. Only a table whose columns
+    change is dropped and created anew. Each file is sorted by ``order_by``, so that
+    filters on these columns skip most of it.
     """
-    spark, keys = df.sparkSession, partition_by or []
-    data = f"{path}/data-{uuid.uuid4().hex[:12]}"
-    df.write.partitionBy(*keys).parquet(data)
-    columns = [c for c in df.columns if c not in keys] + keys
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    parts = f"PARTITIONED BY ({', '.join(keys)})" if keys else ""
-    spark.sql(f"CREATE TABLE {name} ({df.select(*columns).schema.toDDL()}) USING parquet {parts} LOCATION '{data}'")
-    if keys:
-        spark.catalog.recoverPartitions(name)
+    spark = df.sparkSession
+    data = write_version(df.sortWithinPartitions(*order_by) if order_by else df, path)
+    columns = df.schema.toDDL()
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema.toDDL() == columns:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{data}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{data}'")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

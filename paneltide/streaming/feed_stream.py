@@ -1,40 +1,43 @@
 """Streaming feed jobs: landed extract files are processed as they arrive.
 
-Three patterns, each restartable from its checkpoint without losing or
-doubling rows:
-
-- **Counting state** (cell first values, coverage counts) uses Structured
-  Streaming's stateful aggregation in update mode. No watermark is set, so
-  no row is ever dropped for arriving late: every key's state is kept (use
-  the RocksDB state store provider at scale). Each micro-batch's changed
-  keys are written to ``changes/batch_id=N`` with overwrite, so a replayed
-  batch replaces its own output; readers take each key's latest batch.
-- **First-value state** (the area-year wide table behind yearly totals and
-  concentration) needs no streaming state at all: each micro-batch is merged
-  into a stored wide table by smallest row_seq, an idempotent merge, and
-  only the years the batch touches are rewritten. The report for those years
-  is then recomputed from the stored table and replaced, so it is always
-  current and a replayed batch changes nothing.
+Each is restartable from its checkpoint without losing or doubling rows. No
+watermark is set, so no row is dropped for arriving late, and every key's state is
+kept.
+
+- **Counts** (cell first values, coverage) are Structured Streaming aggregates.
+- **First values** (the area-year wide table behind yearly totals and
+  concentration) are a stateful operator, which returns an area-year only when a
+  figure changes one of its first values.
+
+Each micro-batch's changed keys go to a folder of its own, which a repeated batch
+writes again. Readers take each key's latest batch. Every so many batches all
+changes are folded into one numbered version, so that reading stays cheap however
+long the stream runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.types import LongType, StructField, StructType
 
-from paneltide.config import path_exists, remove_own_path
+from paneltide.config import materialize, new_output_path, path_exists
+from paneltide.operators.clean import select_series
 from paneltide.operators.concentration import concentration_ratios
 from paneltide.operators.quality import CELL_KEYS
 from paneltide.operators.reshape import first_value, zero_fill
 from paneltide.operators.summary import period_totals
-from paneltide.plans.ingest import merge_wide, wide_delta, wide_delta_schema, wide_state_panel_form
-from paneltide.plans.panel import area_year_panel
+from paneltide.plans.ingest import STATE_SERIES, wide_delta_schema, wide_state_panel_form
+from paneltide.plans.panel import area_year_panel, table_path
 from paneltide.schemas import FEED_SCHEMA
 from paneltide.sources.feed import observations, target_rows
+from paneltide.sources.versions import current_version, version_path, write_version
 
-
+FOLD_EVERY = 50  # micro-batches
 DEFAULT_FILES_PER_TRIGGER = 1000
 
 
@@ -63,18 +66,30 @@ def _run(writer, checkpoint: str, available_now: bool):
     return query
 
 
-def _changes_writer(root: str) -> Callable[[DataFrame, int], None]:
+def _changes_writer(root: str, keys: list[str], fold_every: int = FOLD_EVERY) -> Callable[[DataFrame, int], None]:
+    """Writes each micro-batch's changed keys, and now and then folds all changes so far into one version.
+
+    A batch that is run again after a stop writes the same folders again.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark, schema = batch.sparkSession, batch.schema
         batch.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+        if batch_id % fold_every == fold_every - 1:
+            write_version(latest_changes(spark, root, keys, schema), f"{root}/folded", batch_id)
 
     return write
 
 
-def latest_changes(spark: SparkSession, root: str, keys: list[str], schema) -> DataFrame:
-    """Each key's row from its latest micro-batch."""
+def latest_changes(spark: SparkSession, root: str, keys: list[str], schema: StructType) -> DataFrame:
+    """Each key's row from its latest micro-batch: those of the last fold and of the batches after it."""
     if not path_exists(spark, f"{root}/changes"):
         return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(f"{root}/changes")
+    changes = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(f"{root}/changes")
+    folded = current_version(spark, f"{root}/folded")
+    if folded is not None:
+        last = spark.read.schema(schema).parquet(version_path(f"{root}/folded", folded))
+        changes = changes.where(F.col("batch_id") > folded).unionByName(last.withColumn("batch_id", F.lit(folded).cast("long")))
     values = [c for c in schema.names if c not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
@@ -102,24 +117,13 @@ def start_cell_first_values(
 ):
     """Run the cell first-value stream into ``root`` (checkpoint in ``root/_checkpoint``)."""
     agg = cell_first_values_stream(feed_stream(spark, landing_path, max_files_per_trigger))
-    writer = agg.writeStream.outputMode("update").foreachBatch(_changes_writer(root))
+    writer = agg.writeStream.outputMode("update").foreachBatch(_changes_writer(root, list(CELL_KEYS)))
     return _run(writer, f"{root}/_checkpoint", available_now)
 
 
 def read_cell_first_values(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
-
-    schema = StructType(
-        [
-            StructField("area_code", StringType()),
-            StructField("year", IntegerType()),
-            StructField("source_desc", StringType()),
-            StructField("short_desc", StringType()),
-            StructField("first_value", DoubleType()),
-            StructField("rows", LongType()),
-            StructField("first_row_seq", LongType()),
-        ]
-    )
+    ddl = "area_code string, year int, source_desc string, short_desc string, first_value double, rows long, first_row_seq long"
+    schema = spark.createDataFrame([], ddl).schema
     return latest_changes(spark, root, list(CELL_KEYS), schema)
 
 
@@ -137,21 +141,13 @@ def start_coverage_counts(
 ):
     """Run the coverage count stream into ``root`` (checkpoint in ``root/_checkpoint``)."""
     agg = coverage_counts_stream(feed_stream(spark, landing_path, max_files_per_trigger))
-    writer = agg.writeStream.outputMode("update").foreachBatch(_changes_writer(root))
+    writer = agg.writeStream.outputMode("update").foreachBatch(_changes_writer(root, ["source_desc", "year"]))
     return _run(writer, f"{root}/_checkpoint", available_now)
 
 
 def read_coverage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current counts, zero-filled over the methods and years seen so far."""
-    from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
-
-    schema = StructType(
-        [
-            StructField("source_desc", StringType()),
-            StructField("year", IntegerType()),
-            StructField("rows", LongType()),
-        ]
-    )
+    schema = spark.createDataFrame([], "source_desc string, year int, rows long").schema
     counts = latest_changes(spark, root, ["source_desc", "year"], schema)
     return zero_fill(counts, "source_desc", "year", "rows")
 
@@ -159,73 +155,103 @@ def read_coverage_counts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------- first-value state
 
 
-def _report_writer(root: str, report: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    state_path, report_path = f"{root}/state", f"{root}/report"
+class FirstValues(StatefulProcessor):
+    """Keeps each area-year's first value per measure, and returns the area-year when one of them changes.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        schema = wide_delta_schema(spark)
-        staging = f"{root}/_staging/batch_id={batch_id}"
-        delta = wide_delta(observations(target_rows(batch))).select(*schema.names)
-        delta.write.mode("overwrite").parquet(f"{staging}/delta")
-        delta = spark.read.schema(schema).parquet(f"{staging}/delta")
-        years = delta.select("year").distinct()
-        if path_exists(spark, state_path):
-            old = spark.read.schema(schema).parquet(state_path).join(F.broadcast(years), "year", "left_semi")
-            merged = merge_wide(old.select(*schema.names).unionByName(delta))
-        else:
-            merged = delta
-        merged.write.mode("overwrite").parquet(f"{staging}/merged")
-        (
-            spark.read.schema(schema)
-            .parquet(f"{staging}/merged")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(state_path)
-        )
-        state = spark.read.schema(schema).parquet(state_path)
-        current = wide_state_panel_form(state).join(F.broadcast(years), "year", "left_semi")
-        (
-            report(area_year_panel(current))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(report_path)
-        )
-        remove_own_path(spark, staging)
+    A figure with a smaller row_seq than the one kept replaces it, however late it
+    arrives. Republished and later figures change nothing and return nothing.
+    """
 
-    return write
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        columns = ", ".join(f"{m} double, {m}_seq long" for m in STATE_SERIES)
+        self.kept = handle.getValueState("first_values", columns)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timer_values: TimerValues) -> Iterator[Row]:
+        names = [n for m in STATE_SERIES for n in (m, f"{m}_seq")]
+        before = self.kept.get() if self.kept.exists() else (None,) * len(names)
+        first = dict(zip(names, before, strict=True))
+        for row in rows:
+            seq = f"{row.measure}_seq"
+            if first[seq] is None or row.row_seq < first[seq]:
+                first[row.measure], first[seq] = row.value, row.row_seq
+        after = tuple(first.values())
+        if after != tuple(before):
+            self.kept.update(after)
+            yield Row(area_code=key[0], year=key[1], **first)
+
+    def close(self) -> None:
+        pass
+
+
+def first_values_stream(stream: DataFrame) -> DataFrame:
+    """Area-years whose first values change, with their state columns."""
+    rows = select_series(observations(target_rows(stream)), list(STATE_SERIES.values()), source="SURVEY")
+    measure = F.create_map(*[F.lit(x) for name, label in STATE_SERIES.items() for x in (label, name)])
+    figures = rows.where("area_code IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL").select(
+        "area_code", "year", measure[F.col("short_desc")].alias("measure"), "value", "row_seq"
+    )
+    schema = wide_delta_schema(stream.sparkSession)
+    return figures.groupBy("area_code", "year").transformWithState(FirstValues(), schema, "Update", "None")
 
 
-def start_panel_report(
+def start_wide_table(
     spark: SparkSession,
     landing_path: str,
     root: str,
-    report: Callable[[DataFrame], DataFrame],
     available_now: bool = True,
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ):
-    """Keep a per-year panel report current in ``root/report`` as extracts stream in."""
-    writer = feed_stream(spark, landing_path, max_files_per_trigger).writeStream.foreachBatch(_report_writer(root, report))
-    return _run(writer, f"{root}/_checkpoint", available_now)
-
+    """Keep the area-year wide table under ``root`` current as extracts stream in."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        changed = first_values_stream(feed_stream(spark, landing_path, max_files_per_trigger))
+        writer = changed.writeStream.outputMode("update").foreachBatch(_changes_writer(root, ["area_code", "year"]))
+        return _run(writer, f"{root}/_checkpoint", available_now)
+    finally:
+        spark.conf.set(setting, before)
 
-CONCENTRATION_SCHEMA = "year INT, top5_pct DOUBLE, top10_pct DOUBLE, reporting_areas BIGINT"
-TOTALS_SCHEMA = "year INT, volume DOUBLE, capacity DOUBLE, revenue DOUBLE, unit_yield DOUBLE, price DOUBLE"
 
-
-def read_panel_report(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The current per-year report kept by :func:`start_panel_report`."""
-    empty = spark.createDataFrame([], schema)
-    if not path_exists(spark, f"{root}/report"):
-        return empty
-    return spark.read.schema(empty.schema).parquet(f"{root}/report").select(*empty.columns)
+def read_panel_report(spark: SparkSession, root: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``report`` over the panel as the streamed figures have it now."""
+    state = latest_changes(spark, root, ["area_code", "year"], wide_delta_schema(spark))
+    return report(area_year_panel(materialize(wide_state_panel_form(state))))
 
 
 def concentration_report(panel: DataFrame) -> DataFrame:
     return concentration_ratios(panel, (5, 10))
 
 
-def totals_report(panel: DataFrame) -> DataFrame:
-    return period_totals(panel)
+# ------------------------------------------------------------------- the jobs
+
+
+def _streamed(spark: SparkSession, data_dir: str, name: str, output_root: str | None, start: Callable) -> str:
+    """Run ``start`` over what has landed in the feed since the last call with this ``output_root``."""
+    root = new_output_path(spark, name, output_root)
+    start(spark, table_path(data_dir, "stat_feed*"), root)  # a pattern, since the feed may be one file or a folder
+    return root
+
+
+def streaming_feed_ingest(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """First value, row count and first row_seq of every cell, from the feed read as a stream."""
+    root = _streamed(spark, data_dir, "streaming_feed_ingest", output_root, start_cell_first_values)
+    return read_cell_first_values(spark, root)
+
+
+def streaming_coverage_counts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Feed rows by collection method and year, from the feed read as a stream."""
+    root = _streamed(spark, data_dir, "streaming_coverage_counts", output_root, start_coverage_counts)
+    return read_coverage_counts(spark, root)
+
+
+def streaming_concentration(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Yearly top-five and top-ten shares, from the feed read as a stream."""
+    root = _streamed(spark, data_dir, "streaming_wide_table", output_root, start_wide_table)
+    return read_panel_report(spark, root, concentration_report)
+
+
+def streaming_period_totals(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Yearly totals with pooled yield and price, from the feed read as a stream."""
+    root = _streamed(spark, data_dir, "streaming_wide_table", output_root, start_wide_table)
+    return read_panel_report(spark, root, period_totals)

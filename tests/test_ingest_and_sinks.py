@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from paneltide.plans import exports, ingest, reports
 from paneltide.plans.panel import load_extracts, load_feed
 from paneltide.sources.sinks import read_csv, save_table, write_csv, write_json
+from paneltide.sources.versions import current_version, version_path, write_version
 
 
 def _same_multiset(a, b):
@@ -110,6 +113,35 @@ def test_save_table_replaces_earlier_table(spark, out_root):
     assert sorted(r.a for r in spark.table("replaced_table").collect()) == [2, 3]
 
 
+def test_a_table_can_be_read_at_every_moment_of_a_rewrite(spark, out_root):
+    """Reads run in a second thread while the table is replaced; each sees one whole version."""
+    table = lambda n: spark.range(50).select(F.lit(n).alias("n"), "id")
+    save_table(table(0), "busy_table", f"{out_root}/t")
+    seen, done = [], threading.Event()
+
+    def read():
+        while not done.is_set():
+            seen.append([tuple(r) for r in spark.table("busy_table").groupBy("n").count().collect()])
+
+    with ThreadPoolExecutor(1) as pool:
+        reading = pool.submit(read)
+        for n in range(1, 6):
+            save_table(table(n), "busy_table", f"{out_root}/t", order_by=["id"])
+        done.set()
+        reading.result()
+    assert all(len(rows) == 1 and rows[0][1] == 50 for rows in seen), seen
+    save_table(spark.range(2).toDF("other"), "busy_table", f"{out_root}/t")
+    assert spark.table("busy_table").columns == ["other"] and spark.table("busy_table").count() == 2
+
+
+def test_an_unfinished_version_is_not_read(spark, out_root):
+    write_version(spark.range(3), f"{out_root}/v")
+    os.makedirs(version_path(f"{out_root}/v", 2))  # as a stopped write leaves it
+    assert current_version(spark, f"{out_root}/v") == 1
+    write_version(spark.range(4), f"{out_root}/v")
+    assert current_version(spark, f"{out_root}/v") == 3
+
+
 def test_panel_build_saves_table_and_csv(spark, sf001, out_root):
     panel = exports.panel_build(spark, sf001, output_root=out_root, table_name="test_panel")
     assert spark.table("test_panel").count() == panel.count()

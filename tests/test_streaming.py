@@ -14,7 +14,7 @@ import datetime as dt
 import pytest
 
 from paneltide.operators import quality, summary
-from paneltide.operators.concentration import concentration_ratios
+from paneltide.plans import reports
 from paneltide.plans.panel import area_year_panel, price_filled_wide
 from paneltide.schemas import COLONIES_LABEL, FEED_SCHEMA, REVENUE_LABEL, VOLUME_LABEL
 from paneltide.sources.feed import observations, target_rows
@@ -66,6 +66,15 @@ LANDINGS = [
 ]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def few_partitions(spark):
+    """Each partition of a stateful stream has a state store of its own, which takes longer than these few rows."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture(scope="module")
 def landing(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("landing")
@@ -109,17 +118,67 @@ def test_coverage_counts_stream_equals_batch(spark, landing, tmp_path):
     _same(got, want)
 
 
-@pytest.mark.parametrize("report", ["totals", "concentration"])
-def test_panel_report_stream_equals_batch(spark, landing, tmp_path, report):
-    root = str(tmp_path / report)
-    fn, schema = {
-        "totals": (feed_stream.totals_report, feed_stream.TOTALS_SCHEMA),
-        "concentration": (feed_stream.concentration_report, feed_stream.CONCENTRATION_SCHEMA),
-    }[report]
-    _run_in_steps(
-        lambda p, r: feed_stream.start_panel_report(spark, p, r, fn, max_files_per_trigger=1), landing, root
-    )
-    got = feed_stream.read_panel_report(spark, root, schema)
-    panel = area_year_panel(price_filled_wide(observations(target_rows(_all_rows(spark)))))
-    want = summary.period_totals(panel) if report == "totals" else concentration_ratios(panel, (5, 10))
-    _same(got, want)
+REPORTS = {"totals": summary.period_totals, "concentration": feed_stream.concentration_report}
+
+
+def _panel(spark):
+    return area_year_panel(price_filled_wide(observations(target_rows(_all_rows(spark)))))
+
+
+def test_panel_reports_of_the_stream_equal_batch(spark, landing, tmp_path, monkeypatch):
+    writer = feed_stream._changes_writer
+    monkeypatch.setattr(feed_stream, "_changes_writer", lambda root, keys: writer(root, keys, fold_every=2))
+    root = str(tmp_path / "wide")
+    _run_in_steps(lambda p, r: feed_stream.start_wide_table(spark, p, r, max_files_per_trigger=1), landing, root)
+    for report in REPORTS.values():
+        _same(feed_stream.read_panel_report(spark, root, report), report(_panel(spark)))
+
+
+@pytest.mark.parametrize("point", ["before the write", "after the write", "after the fold"])
+def test_a_stop_in_a_micro_batch_loses_and_doubles_nothing(spark, landing, tmp_path, monkeypatch, point):
+    """The second micro-batch stops at each point in turn and is then run again."""
+    writer = feed_stream._changes_writer
+    stops = [point]
+
+    def stopping(root, keys):
+        fold_every = 2 if point == "after the fold" else 50
+
+        def write(batch, batch_id):
+            if batch_id == 1 and stops == ["before the write"]:
+                raise RuntimeError(stops.pop())
+            writer(root, keys, fold_every)(batch, batch_id)
+            if batch_id == 1 and stops:
+                raise RuntimeError(stops.pop())
+
+        return write
+
+    monkeypatch.setattr(feed_stream, "_changes_writer", stopping)
+    for name, start in {"wide": feed_stream.start_wide_table, "cells": feed_stream.start_cell_first_values}.items():
+        stops[:] = [point]
+        root = str(tmp_path / name)
+        with pytest.raises(Exception, match=point):
+            start(spark, f"{landing}/landing_*", root, max_files_per_trigger=1)
+        start(spark, f"{landing}/landing_*", root, max_files_per_trigger=1)
+    got = feed_stream.read_panel_report(spark, str(tmp_path / "wide"), summary.period_totals)
+    _same(got, summary.period_totals(_panel(spark)))
+    cells = feed_stream.read_cell_first_values(spark, str(tmp_path / "cells"))
+    _same(cells, quality.cell_first_values(observations(target_rows(_all_rows(spark))), CELL_KEYS))
+
+
+def test_figures_that_change_nothing_are_not_written(spark, landing, tmp_path):
+    """A copy and a later figure of a known cell leave no change behind."""
+    folder, root = tmp_path / "in", str(tmp_path / "out")
+    rows = [[_row(10, "01", 2020, VOLUME_LABEL, "1,000")], [_row(10, "01", 2020, VOLUME_LABEL, "1,000"), _row(11, "01", 2020, VOLUME_LABEL, "7")]]
+    for i, some in enumerate(rows):
+        spark.createDataFrame(some, FEED_SCHEMA).coalesce(1).write.parquet(str(folder / f"landing_{i}"))
+        feed_stream.start_wide_table(spark, f"{folder}/*", root)
+    changes = spark.read.parquet(f"{root}/changes").select("batch_id", "volume").collect()
+    assert [tuple(r) for r in changes] == [(0, 1000.0)]
+
+
+def test_jobs_stream_the_feed_of_a_data_folder(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    for _ in range(2):  # the second run finds nothing new
+        got = feed_stream.streaming_period_totals(spark, sf0001, root)
+        _same(got, reports.period_totals(spark, sf0001))
+    _same(feed_stream.streaming_concentration(spark, sf0001, root), reports.concentration_ratios(spark, sf0001))
