@@ -154,6 +154,32 @@ def ols_without(
     return ols_inference(exclude_entities(df, keys, entity), y, xs, alpha)
 
 
+def nested_models(df: DataFrame, y: str, xs: Sequence[str], alpha: float = 0.05) -> DataFrame:
+    """OLS of ``y`` on the first predictor, on the first two and so on, one row per model and term.
+
+    ``predictors`` says how many a model has. All models use the complete cases of
+    every variable, so a further predictor never changes the sample. What they
+    need is part of one row of moments, so the data is aggregated once.
+    """
+    xs = list(xs)
+    moments = regression_moments(complete_cases(df, [y, *xs]), y, xs)
+
+    def part(row: dict, k: int) -> dict:
+        """The moments of the first ``k`` predictors and the response."""
+        kept = [*range(k), len(xs)]
+        means = {f"m{i}": row[f"m{old}"] for i, old in enumerate(kept)}
+        return {"n": row["n"]} | means | {f"c{i}_{j}": row[f"c{kept[i]}_{kept[j]}"] for i in range(k + 1) for j in range(i, k + 1)}
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                for k in range(1, len(xs) + 1):
+                    fit = solve_moments(part(row, k), k, ["intercept", *xs[:k]], alpha)
+                    yield pd.DataFrame(fit, columns=COEFFICIENT_SCHEMA.names).assign(predictors=k)
+
+    return moments.mapInPandas(solve, StructType([*COEFFICIENT_SCHEMA.fields, StructField("predictors", LongType())]))
+
+
 def compare_models(
     df: DataFrame,
     y: str,
@@ -166,18 +192,12 @@ def compare_models(
     Both fits use the complete cases of every variable, so adding controls
     never changes the sample.
     """
-    rows = complete_cases(df, [y, focal, *controls])
-    simple = ols_inference(rows, y, [focal], alpha).where(F.col("term") == focal)
-    full = ols_inference(rows, y, [focal, *controls], alpha).where(F.col("term") == focal)
-    joined = simple.select(
-        "term", F.col("coef").alias("coef_simple"), F.col("p").alias("p_simple")
-    ).join(
-        full.select("term", F.col("coef").alias("coef_controlled"), F.col("p").alias("p_controlled")),
-        "term",
-    )
-    return joined.withColumn(
-        "coef_ratio", F.try_divide(F.col("coef_controlled"), F.col("coef_simple"))
+    fits = nested_models(df, y, [focal, *controls], alpha).where(F.col("term") == focal)
+    models = {"simple": 1, "controlled": 1 + len(controls)}
+    one = fits.groupBy("term").agg(
+        *(F.max(F.when(F.col("predictors") == k, F.col(c))).alias(f"{c}_{name}") for name, k in models.items() for c in ("coef", "p"))
     )
+    return one.withColumn("coef_ratio", F.try_divide(F.col("coef_controlled"), F.col("coef_simple")))
 
 
 def log_effect(coefs: DataFrame, term: str, factor: float = 10.0) -> DataFrame:

@@ -74,9 +74,7 @@ def coverage_crosstab(
 ) -> DataFrame:
     """Row counts for every (row_key, col_key) pair that occurs on either axis, zero-filled.
 
-    Counting is a partial-plus-final aggregation. The zero fill pivots the
-    column axis (its distinct values are few: periods) and unpivots back to a
-    long table, so no pair table is built by a join.
+    Counting is a partial-plus-final aggregation, and the only one that reads ``rows``.
     """
     counts = rows.groupBy(row_key, col_key).agg(F.count(F.lit(1)).alias(out))
     return zero_fill(counts, row_key, col_key, out)
@@ -88,18 +86,19 @@ def zero_fill(
     col_key: str,
     value: str,
 ) -> DataFrame:
-    """Long counts completed with 0 for every pair of an occurring row and column value."""
-    wide = counts.groupBy(row_key).pivot(col_key).agg(F.first(value))
-    value_cols = [c for c in wide.columns if c != row_key]
-    if not value_cols:
-        return counts.select(F.col(row_key), F.col(col_key), F.col(value).cast("long")).limit(0)
-    long = wide.unpivot([row_key], value_cols, "_col", "_count")
-    col_type = dict(counts.dtypes)[col_key]
-    return long.select(
-        F.col(row_key),
-        F.col("_col").try_cast(col_type).alias(col_key),
-        F.coalesce(F.col("_count"), F.lit(0)).cast("long").alias(value),
-    )
+    """Long counts completed with 0 for every pair of an occurring row and column value.
+
+    Both axes are few, such as methods and periods, so all counts fit one row. The
+    pairs are laid out from there, without a join and without reading the counts again.
+    """
+    cell = F.struct(F.col(row_key).alias("r"), F.col(col_key).alias("c"), F.col(value).cast("long").alias("n"))
+    cells = counts.agg(F.collect_list(cell).alias("cells"))
+    axis = lambda name: F.array_distinct(F.transform("cells", lambda x: F.struct(x[name].alias("v"))))
+    rows = cells.select("cells", axis("c").alias("columns"), F.explode(axis("r")).alias("r"))
+    pairs = rows.select("cells", "r", F.explode("columns").alias("c"))
+    same = lambda x: x["r"].eqNullSafe(F.col("r.v")) & x["c"].eqNullSafe(F.col("c.v"))
+    count = F.coalesce(F.get(F.filter("cells", same), F.lit(0))["n"], F.lit(0))
+    return pairs.select(F.col("r.v").alias(row_key), F.col("c.v").alias(col_key), count.alias(value))
 
 
 def attach_series(wide: DataFrame, other: DataFrame, keys: tuple[str, ...] = ("area_code", "year")) -> DataFrame:

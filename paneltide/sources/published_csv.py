@@ -6,7 +6,7 @@ if their header lines are equal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneltide.schemas import FEED_SCHEMA
@@ -18,15 +18,22 @@ class MissingColumns(ValueError):
     """A file lacks columns that the panel needs."""
 
 
-def files_by_header(spark: SparkSession, folder: str | list[str]) -> dict[str, list[str]]:
-    """The CSV files of a folder by their header line; files without a line are left out."""
+def breaks_a_field(line: str) -> Column:
+    """Whether a quoted field starts in ``line`` and ends in a later one: the line has an odd number of quotes."""
+    return F.length(F.regexp_replace(line, '[^"]', "")) % 2 == 1
+
+
+def files_by_header(spark: SparkSession, folder: str | list[str]) -> dict[tuple[str, bool], list[str]]:
+    """The CSV files of a folder by their header line and whether a field of theirs holds a line break.
+
+    Files without a line are left out.
+    """
     lines = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    first = lines.where("_metadata.file_block_start = 0").select(
-        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("line")
-    )
-    headers = first.groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    grouped = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return {r["header"]: r["files"] for r in grouped.collect()}  # as long as Spark's own list of the files
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    lines = lines.select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
+    files = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"), F.bool_or(breaks_a_field("value")).alias("broken"))
+    grouped = files.groupBy("header", "broken").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return {(r["header"], r["broken"]): r["files"] for r in grouped.collect()}  # as long as Spark's own list of the files
 
 
 def read_published_csv(
@@ -36,13 +43,13 @@ def read_published_csv(
 
     Unknown columns are ignored and absent ones are NULL, but a file without a
     ``needed`` one raises ``MissingColumns``. An empty field is NULL and all other
-    text stays exact. Quoted fields may hold line breaks, so one task reads a file
-    from start to end. ``row_seq`` is a struct that sorts by extract, file and line,
-    whatever number the file gives.
+    text stays exact. Many tasks share a large file; only one whose quoted fields
+    hold line breaks is read by a single task from start to end. ``row_seq`` is a
+    struct that sorts by extract, file and line, whatever number the file gives.
     """
     parts = []
-    for header, files in files_by_header(spark, folder).items():
-        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    for (_, broken), files in files_by_header(spark, folder).items():
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", broken)
         names = reader.csv(files[0]).columns
         missing = sorted(set(needed) - set(names))
         if missing:
@@ -57,6 +64,7 @@ def read_published_csv(
         place = F.struct(
             (F.col("extract_id") if "extract_id" in names else F.lit(None)).try_cast("long").alias("extract_id"),
             F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),
         )
         parts.append(rows.select(place.alias("row_seq"), *columns))

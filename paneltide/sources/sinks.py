@@ -8,10 +8,14 @@ with the same types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paneltide.sources.published_csv import breaks_a_field
 from paneltide.sources.versions import write_version
 
+EMPTY = "\x00"  # stands for quoted empty text while CSV is read, since an empty field is NULL
+
 
 def save_table(df: DataFrame, name: str, path: str, order_by: list[str] | None = None) -> None:
     """Store ``df`` as table ``name`` in a new numbered version under ``path``, replacing any earlier one.
@@ -35,16 +39,17 @@ def save_table(df: DataFrame, name: str, path: str, order_by: list[str] | None =
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV with a header row; NULL becomes an empty field. Replaces earlier output.
+    """Write CSV with a header row; NULL becomes an empty field and empty text a quoted one. Replaces earlier output.
 
-    Doubles are written with Java's shortest round-trip text, so they read
-    back exactly, and text keeps its outer blanks. An empty string reads back as NULL, like any empty field.
+    Doubles are written with Java's shortest round-trip text, so they read back
+    exactly, and text keeps its outer blanks, quotes and line breaks.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -52,8 +57,17 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv` back with the given schema."""
-    return spark.read.schema(schema).option("header", True).option("nullValue", "").csv(path)
+    """Read CSV written by :func:`write_csv` back with the given schema.
+
+    Files are split among tasks unless some text holds a line break. Text is
+    searched for those first, so a table without text columns is read once.
+    """
+    texts = {f.name for f in schema.fields if f.dataType.simpleString() == "string"}
+    broken = bool(texts) and not spark.read.text(path).where(breaks_a_field("value")).isEmpty()
+    reader = spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", broken)
+    rows = reader.option("emptyValue", EMPTY).csv(path)
+    kept = lambda c: F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)).alias(c) if c in texts else F.col(c)
+    return rows.select(*(kept(c) for c in schema.names))
 
 
 def write_json(df: DataFrame, path: str) -> None:

@@ -91,6 +91,15 @@ def test_csv_round_trip_keeps_nulls_and_precision(spark, out_root):
     _same_multiset(df, back)
 
 
+def test_csv_keeps_line_breaks_quotes_and_empty_text(spark, out_root):
+    texts = ["two\nlines", 'a "quoted" word', "back\\slash", "", None, " ", ",", '"', "\r\n", '\\"', "plain"]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "n int, a string, b string")
+    write_csv(df, f"{out_root}/texts")
+    assert sorted(read_csv(spark, f"{out_root}/texts", df.schema).collect()) == sorted(df.collect())
+    write_csv(df.where("n IN (3, 4)"), f"{out_root}/blank")
+    assert read_csv(spark, f"{out_root}/blank", df.schema).where("a = ''").count() == 1
+
+
 def test_json_lines_keep_explicit_nulls(spark, out_root):
     # Made-up names with accents, as the feed can carry.
     df = spark.createDataFrame([("A", "SÃO PÉ", None), ("B", "O'HARE-EAST", 1.5)], "k string, name string, v double")

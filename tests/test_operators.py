@@ -262,3 +262,14 @@ def test_chart_data_scales(panel):
 def test_share_within_sums_to_one(panel):
     for r in panel.groupBy("year").agg(F.sum("share").alias("s")).collect():
         assert r.s == pytest.approx(1.0)
+
+
+def test_nested_models_equal_fits_of_their_own(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(40, 3))
+    data = [(*map(float, r), float(r @ [1, -2, 0.5] + e)) for r, e in zip(x, rng.normal(size=40), strict=True)]
+    df = spark.createDataFrame([*data, (1.0, None, 2.0, 3.0)], "a double, b double, c double, y double")
+    fits = regression.nested_models(df, "y", ["a", "b", "c"]).collect()
+    for k in (1, 2, 3):
+        own = regression.ols_inference(df.dropna(), "y", ["a", "b", "c"][:k]).collect()
+        assert [tuple(r)[1:-1] for r in fits if r["predictors"] == k] == [pytest.approx(tuple(r)[1:]) for r in own]

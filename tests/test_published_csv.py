@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from paneltide.plans import exports
 from paneltide.schemas import PANEL_SERIES
@@ -34,6 +35,24 @@ def test_columns_are_matched_by_name_and_first_values_by_extract_and_line(spark,
     assert names == {'The "A", area\nnorth'}
 
 
+def test_large_files_are_shared_by_tasks_and_keep_their_line_order(spark, tmp_path):
+    """The first of 2,000 values wins, though the file is cut into many parts; one with line breaks is not cut."""
+    plain = [_row(1, VOLUME, str(1000 + i), area_name="north") for i in range(2000)]
+    _write(tmp_path, "a.csv", list(plain[0]), *plain)
+    _write(tmp_path, "b.csv", list(plain[0]), *[r | {"area_code": "B", "area_name": "north\nwest"} for r in plain])
+    setting = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(setting, "20000")
+    try:
+        rows = read_published_csv(spark, str(tmp_path))
+        assert rows.count() == 4000
+        parts = {r[0]: r[1] for r in rows.groupBy("area_code").agg(F.count_distinct("row_seq.block")).collect()}
+        assert parts[" A "] > 3 and parts["B"] == 1
+        panel = exports.panel_from_csv(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert {r.area_code: r.volume for r in panel} == {" A ": 1000.0, "B": 1000.0}
+
+
 def test_a_file_without_a_needed_column_stops_the_read(spark, tmp_path):
     columns = [c for c in _row(1, VOLUME, "1") if c != "value_text"]
     _write(tmp_path, "a.csv", columns, _row(1, VOLUME, "1"))
