@@ -10,20 +10,25 @@ one before, so lineage stays short and a failed stage can be rerun alone.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from paneltide.config import new_output_path
 from paneltide.operators import quality, regression, scoring, summary
+from paneltide.operators.clean import fill_missing
 from paneltide.operators.report import report_document, round_doubles
 from paneltide.plans.exports import (
     PANEL_TABLE,
+    by_year,
     read_observation_table,
     save_panel,
-    write_observations,
+    write_by_year,
 )
+from paneltide.plans import reports
 from paneltide.plans.panel import (
     area_summary_table,
     area_year_panel,
@@ -31,86 +36,13 @@ from paneltide.plans.panel import (
     load_extracts,
     load_feed,
     model_frame,
-    price_filled_wide,
+    panel_from_feed,
     wide_before_fill,
 )
-from paneltide.schemas import LAST_YEAR
+from paneltide.schemas import LAST_YEAR, PRICE_CENTS_LABEL
 from paneltide.sources.feed import observations, target_rows
 from paneltide.sources.sinks import read_csv, write_csv, write_json
 
-# The five panel reports, as a user would run them against the saved table. The
-# cast before each rounding settles ties the same way as the DataFrame reports.
-CONCENTRATION_SQL = """
-WITH leader AS (
-    SELECT * FROM (
-        SELECT year, volume, row_number() OVER (PARTITION BY year ORDER BY volume DESC, area_code) AS place
-        FROM {table} WHERE volume IS NOT NULL
-    ) WHERE place <= 10
-), whole AS (
-    SELECT year, sum(volume) AS volume, count(volume) AS reporting_areas FROM {table} GROUP BY year
-), held AS (
-    SELECT year, sum(if(place <= 5, volume, 0)) AS by_five, sum(volume) AS by_ten FROM leader GROUP BY year
-)
-SELECT year,
-       CAST(round(CAST(100 * try_divide(by_five, whole.volume) AS DECIMAL(38, 9)), 1) AS DOUBLE) AS top5_pct,
-       CAST(round(CAST(100 * try_divide(by_ten, whole.volume) AS DECIMAL(38, 9)), 1) AS DOUBLE) AS top10_pct,
-       reporting_areas
-FROM held JOIN whole USING (year)
-"""
-
-TOP5_SQL = """
-SELECT area_code, count_if(place <= 5) AS years_in_top5
-FROM (
-    SELECT area_code, place FROM (
-        SELECT area_code, row_number() OVER (PARTITION BY year ORDER BY volume DESC, area_code) AS place
-        FROM {table} WHERE volume IS NOT NULL
-    ) WHERE place <= 5
-)
-GROUP BY area_code
-"""
-
-SCALE_SQL = """
-WITH area AS (
-    SELECT area_code, count(unit_yield) AS years, mean(volume) FILTER (WHERE unit_yield IS NOT NULL) AS volume,
-           mean(unit_yield) AS unit_yield, mean(price) FILTER (WHERE unit_yield IS NOT NULL) AS price,
-           var_pop(unit_yield) AS spread
-    FROM {table} GROUP BY area_code
-)
-SELECT area_code, years,
-       CAST(round(CAST(volume / 1000000 AS DECIMAL(38, 9)), 1) AS DOUBLE) AS mean_volume_m,
-       CAST(round(CAST(unit_yield AS DECIMAL(38, 9)), 1) AS DOUBLE) AS mean_yield,
-       CAST(round(CAST(price AS DECIMAL(38, 9)), 2) AS DOUBLE) AS mean_price,
-       CAST(round(CAST(spread AS DECIMAL(38, 9)), 1) AS DOUBLE) AS var_yield
-FROM area WHERE years > 6
-"""
-
-ROLLING_SQL = """
-SELECT area_code, year, unit_yield,
-       CAST(round(CAST(mean(unit_yield) OVER last_three AS DECIMAL(38, 9)), 1) AS DOUBLE) AS yield_3yr_mean
-FROM {table}
-WHERE unit_yield IS NOT NULL
-WINDOW last_three AS (PARTITION BY area_code ORDER BY year ROWS 2 PRECEDING)
-"""
-
-TOTALS_SQL = """
-WITH sums AS (
-    SELECT year, sum(volume) AS volume, sum(capacity) AS capacity, sum(revenue) AS revenue FROM {table} GROUP BY year
-)
-SELECT year,
-       CAST(round(CAST(volume / 1000000 AS DECIMAL(38, 9)), 1) AS DOUBLE) AS volume_m,
-       CAST(round(CAST(try_divide(volume, capacity) AS DECIMAL(38, 9)), 1) AS DOUBLE) AS pooled_yield,
-       CAST(round(CAST(try_divide(revenue, volume) AS DECIMAL(38, 9)), 3) AS DOUBLE) AS implied_price
-FROM sums
-"""
-
-PANEL_REPORTS = {
-    "concentration_ratios": CONCENTRATION_SQL,
-    "top5_appearances": TOP5_SQL,
-    "area_scale_report": SCALE_SQL,
-    "rolling_yield_mean": ROLLING_SQL,
-    "period_totals_report": TOTALS_SQL,
-}
-
 MANIFEST_SCHEMA = StructType(
     [
         StructField("artifact", StringType()),
@@ -121,8 +53,11 @@ MANIFEST_SCHEMA = StructType(
 
 
 def panel_sql_reports(spark: SparkSession, table: str) -> dict[str, DataFrame]:
-    """The five panel reports as Spark SQL over a saved panel table."""
-    return {name: spark.sql(sql.format(table=table)) for name, sql in PANEL_REPORTS.items()}
+    """The panel reports of a saved panel table, each registered as a view of its name for use in SQL."""
+    panel = spark.table(table)
+    for name, report in reports.PANEL_REPORTS.items():
+        report(panel).createOrReplaceTempView(name)
+    return {name: spark.sql(f"SELECT * FROM {name}") for name in reports.PANEL_REPORTS}
 
 
 def saved_panel_sql_reports(
@@ -131,21 +66,16 @@ def saved_panel_sql_reports(
     output_root: str | None = None,
     table_name: str = PANEL_TABLE,
 ) -> DataFrame:
-    """Save the panel as a table, run the five reports as SQL on it, and return them stacked.
+    """Save the panel as a table, query the five reports over it in SQL, and return them stacked.
 
     Each output row is one report row: the report name and the row as JSON.
     """
-    out = new_output_path(spark, "saved_panel", output_root)
-    obs = observations(target_rows(load_feed(spark, data_dir)))
-    save_panel(area_year_panel(price_filled_wide(obs)), out, table_name)
-    parts = [
+    save_panel(panel_from_feed(spark, data_dir), new_output_path(spark, "saved_panel", output_root), table_name)
+    rows = [
         df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"))
         for name, df in panel_sql_reports(spark, table_name).items()
     ]
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    return stacked
+    return reduce(DataFrame.unionByName, rows)
 
 
 def full_analysis_run(
@@ -157,93 +87,76 @@ def full_analysis_run(
     weights: tuple[float, float] = (0.67, 0.33),
     exclude: tuple[str, ...] = ("S0000000",),
 ) -> DataFrame:
-    """Run the whole analysis and return a manifest of what was written (artifact, path, rows)."""
+    """Run the whole analysis and return a manifest of what was written (artifact, path, rows).
+
+    Rows are counted as they are written; nothing is read again to count it.
+    """
     out = new_output_path(spark, "analysis", output_root)
-    written: list[tuple[str, str]] = []
+    manifest: list[tuple[str, str, int]] = []
 
-    def keep(name: str, path: str) -> str:
-        written.append((name, path))
+    def keep(name: str, df: DataFrame, write: Callable[[DataFrame, str], None], folder: str | None = None) -> str:
+        path, seen = f"{out}/{folder or name}", Observation()
+        write(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+        manifest.append((name, path, seen.get["rows"]))
         return path
 
+    def stored(df: DataFrame, path: str) -> None:
+        df.write.mode("overwrite").parquet(path)
+
     # 1. Landed extracts -> observation table and quarantine.
     feed = load_feed(spark, data_dir)
-    write_observations(
-        observations(target_rows(feed)), keep("observations", f"{out}/observations"),
-        keep("quarantine", f"{out}/quarantine"),
-    )
+    keep("observations", by_year(observations(target_rows(feed))), write_by_year)
     obs = read_observation_table(spark, f"{out}/observations")
-    quality.extract_reconciliation(feed, load_extracts(spark, data_dir)).write.mode("overwrite").parquet(
-        keep("extract_reconciliation", f"{out}/extract_reconciliation")
-    )
-
-    # 2. Wide table and the audit of its price repair (before the cut-off).
-    wide = wide_before_fill(obs)
-    wide.write.mode("overwrite").parquet(keep("wide", f"{out}/wide"))
-    wide = spark.read.parquet(f"{out}/wide")
-    audit = wide.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("price").isNull()).alias("price_missing_before"),
-        F.count_if(F.coalesce("price", "price_alt").isNull()).alias("price_missing_after"),
-    )
-    overlap = quality.overlap_check(wide, "price", "price_alt")
-    audit.write.mode("overwrite").parquet(keep("fill_audit", f"{out}/fill_audit"))
-    overlap.write.mode("overwrite").parquet(keep("overlap_check", f"{out}/overlap_check"))
+    keep("quarantine", obs.where("value IS NULL"), stored)
+    keep("extract_reconciliation", quality.extract_reconciliation(feed, load_extracts(spark, data_dir)), stored)
+
+    # 2. Wide table and the checks of its price repair (before the cut-off).
+    wide = spark.read.parquet(keep("wide", wide_before_fill(obs), stored))
+    filled = fill_missing(wide, "price", "price_alt")
+    cents = obs.where((F.col("source_desc") == "SURVEY") & (F.col("short_desc") == PRICE_CENTS_LABEL))
+    gaps = {f"{c}_nulls": c for c in ("revenue", "volume", "unit_yield", "capacity")}
+    checks = {
+        "fill_audit": quality.fill_audit(wide, "price", "price_alt"),
+        "overlap_check": quality.overlap_check(wide, "price", "price_alt"),
+        "cents_range": quality.value_range(cents),
+        "implied_price_check": quality.implied_ratio_check(filled),
+        "remaining_gaps": quality.gap_profile(filled, "price", gaps),
+    }
+    for name, df in checks.items():
+        keep(name, df, stored)
 
     # 3. Panel: saved table and CSV.
-    filled = wide.withColumn("price", F.coalesce("price", "price_alt"))
-    panel = save_panel(area_year_panel(filled, end_period), keep("panel", f"{out}/panel"), PANEL_TABLE)
+    panel = area_year_panel(filled, end_period)
+    keep("panel", panel, lambda df, path: save_panel(df, path, PANEL_TABLE))
+    panel = spark.table(PANEL_TABLE)
 
-    # 4. The five reports as SQL over the saved table.
+    # 4. The five reports in SQL over the saved table.
     for name, df in panel_sql_reports(spark, PANEL_TABLE).items():
-        write_csv(df, keep(f"report_{name}", f"{out}/reports/{name}"))
+        keep(f"report_{name}", df, write_csv, f"reports/{name}")
 
     # 5. Area summary, models, scores and the report document.
     summ = area_summary_table(panel)
-    write_csv(summ, keep("area_summary", f"{out}/area_summary"))
-    summ = read_csv(spark, f"{out}/area_summary", summ.schema)
-    frame = model_frame(summ)
+    summ = read_csv(spark, keep("area_summary", summ, write_csv), summ.schema)
+    frame, xs = model_frame(summ), ["mean_yield", "log_volume"]
+    keep("model_simple", regression.ols_simple(frame, "mean_price", xs[0]), write_csv, "models/simple")
+    controlled = keep("model_controlled", regression.ols_multiple(frame, "mean_price", xs), write_csv, "models/controlled")
+    controlled = read_csv(spark, controlled, regression.COEFFICIENT_SCHEMA)
     models = {
-        "simple": regression.ols_inference(frame, "mean_price", ["mean_yield"]),
-        "controlled": regression.ols_inference(frame, "mean_price", ["mean_yield", "log_volume"]),
-        "controlled_without": regression.ols_without(
-            frame, "mean_price", ["mean_yield", "log_volume"], list(exclude)
-        ),
+        "model_controlled_without": regression.ols_without(frame, "mean_price", xs, list(exclude)),
+        "log_volume_effect": regression.log_effect(controlled, "log_volume", 10.0),
+        "model_comparison": regression.compare_models(frame, "mean_price", xs[0], xs[1:]),
     }
     for name, df in models.items():
-        write_csv(df, keep(f"model_{name}", f"{out}/models/{name}"))
-    controlled = read_csv(spark, f"{out}/models/controlled", regression.COEFFICIENT_SCHEMA)
-    write_csv(
-        regression.log_effect(controlled, "log_volume", 10.0),
-        keep("log_volume_effect", f"{out}/models/log_volume_effect"),
-    )
-    write_csv(
-        regression.compare_models(frame, "mean_price", "mean_yield", ["log_volume"]),
-        keep("model_comparison", f"{out}/models/comparison"),
-    )
+        keep(name, df, write_csv, f"models/{name.removeprefix('model_')}")
     scored = scoring.exposure_table(summ, labels_from_observations(obs), weights)
-    entities_path = keep("entities", f"{out}/entities")
-    write_json(round_doubles(scored, 4), entities_path)
+    entities = keep("entities", round_doubles(scored, 4), write_json)
     doc = report_document(
         summary.period_totals(panel),
         generated or dt.date.today(),
         "statistics feed, survey rows",
         end_period,
         {"cv_yield": weights[0], "yield_decline": weights[1]},
-        entities_path=entities_path,
+        entities_path=entities,
     )
-    write_json(doc.coalesce(1), keep("report_document", f"{out}/report_document"))
-
-    counts = []
-    for name, path in written:
-        reader = spark.read.parquet if name in {"observations", "quarantine", "wide", "extract_reconciliation",
-                                                 "fill_audit", "overlap_check"} else None
-        if reader is not None:
-            n = reader(path).count()
-        elif name == "panel":
-            n = spark.table(PANEL_TABLE).count()
-        elif name in {"entities", "report_document"}:
-            n = spark.read.json(path).count()
-        else:
-            n = spark.read.option("header", True).csv(path).count()
-        counts.append((name, path, int(n)))
-    return spark.createDataFrame(counts, MANIFEST_SCHEMA)
+    keep("report_document", doc.coalesce(1), write_json)
+    return spark.createDataFrame(manifest, MANIFEST_SCHEMA)

@@ -1,12 +1,15 @@
 """Feed audits, panel reports, summaries and models, each as a job over a data folder.
 
 Every job takes the Spark session and the folder holding the feed tables
-(``stat_feed``, ``feed_extracts``, ``series_catalog``) and returns a lazy
-DataFrame; nothing is collected to the driver.
+(``stat_feed``, ``feed_extracts``, ``series_catalog``) and returns a
+DataFrame. Tables that a report reads more than once are written to the checkpoint
+folder first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from paneltide.functions.numeric import round_half_up
 from paneltide.operators import concentration, quality, regression, report, scoring, summary, windows
 from paneltide.operators.clean import convert_unit, major_entities
 from paneltide.plans.panel import (
+    area_year_panel,
     feed_observations,
     labels_from_observations,
     load_extracts,
@@ -167,9 +171,7 @@ def approx_implied_price_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct areas and years, and column count of the wide table and the panel."""
-    filled = fill_wide(feed_observations(spark, data_dir))
-    from paneltide.plans.panel import area_year_panel
-
+    filled = materialize(fill_wide(feed_observations(spark, data_dir)))
     panel = area_year_panel(filled)
     cols = {"areas": "area_code", "years": "year"}
 
@@ -184,6 +186,17 @@ def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- panel reports
 
+# The reports that also serve as views over a saved panel table.
+PANEL_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "concentration_ratios": lambda panel: concentration.concentration_ratios(panel, (5, 10)),
+    "top5_appearances": lambda panel: concentration.top_k_appearances(panel, 5),
+    "area_scale_report": lambda panel: summary.entity_scale_report(panel, 7, 1e6),
+    "rolling_yield_mean": lambda panel: windows.rolling_mean(panel, "unit_yield", rows=3, out="_mean").select(
+        "area_code", "year", "unit_yield", round_half_up("_mean", 1).alias("yield_3yr_mean")
+    ),
+    "period_totals_report": lambda panel: summary.period_totals_report(panel, 1e6),
+}
+
 
 def period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting areas per year."""
@@ -192,12 +205,12 @@ def period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concentration_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, percentage of volume held by the five and ten largest areas."""
-    return concentration.concentration_ratios(panel_from_feed(spark, data_dir), (5, 10))
+    return PANEL_REPORTS["concentration_ratios"](panel_from_feed(spark, data_dir))
 
 
 def top5_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years each area ranks among the five largest, most first."""
-    return concentration.top_k_appearances(panel_from_feed(spark, data_dir), 5)
+    return PANEL_REPORTS["top5_appearances"](panel_from_feed(spark, data_dir))
 
 
 def top_k_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,13 +232,12 @@ def rank_within_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_scale_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area with seven yield years: rounded scale, yield, price and yield variance."""
-    return summary.entity_scale_report(panel_from_feed(spark, data_dir), 7, 1e6)
+    return PANEL_REPORTS["area_scale_report"](panel_from_feed(spark, data_dir))
 
 
 def rolling_yield_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yield per colony with a three-row rolling mean per area."""
-    rolled = windows.rolling_mean(panel_from_feed(spark, data_dir), "unit_yield", rows=3, out="_mean")
-    return rolled.select("area_code", "year", "unit_yield", round_half_up("_mean", 1).alias("yield_3yr_mean"))
+    return PANEL_REPORTS["rolling_yield_mean"](panel_from_feed(spark, data_dir))
 
 
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +247,7 @@ def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded yearly totals: volume in millions, pooled yield, implied price."""
-    return summary.period_totals_report(panel_from_feed(spark, data_dir), 1e6)
+    return PANEL_REPORTS["period_totals_report"](panel_from_feed(spark, data_dir))
 
 
 def yield_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,3 +132,17 @@ def test_csv_keeps_outer_blanks(spark, out_root):
     df = spark.createDataFrame([(" A ", 1)], "name string, n int")
     write_csv(df, f"{out_root}/blanks")
     assert read_csv(spark, f"{out_root}/blanks", df.schema).collect() == df.collect()
+
+
+def test_the_analysis_counts_what_it_writes(spark, sf0001, out_root):
+    """The manifest's counts are those of the files, read back here with their own readers."""
+    from paneltide.plans import pipeline
+
+    manifest = {r.artifact: r for r in pipeline.full_analysis_run(spark, sf0001, out_root).collect()}
+    for name in ("observations", "quarantine", "wide", "cents_range", "implied_price_check", "remaining_gaps"):
+        assert spark.read.parquet(manifest[name].path).count() == manifest[name].rows, name
+    for name in ("report_concentration_ratios", "model_controlled", "area_summary"):
+        assert spark.read.option("header", True).csv(manifest[name].path).count() == manifest[name].rows > 0, name
+    assert spark.table(pipeline.PANEL_TABLE).count() == manifest["panel"].rows > 0
+    assert spark.read.json(manifest["entities"].path).count() == manifest["entities"].rows > 0
+    assert manifest["report_document"].rows == 1
