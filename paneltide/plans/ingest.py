@@ -11,7 +11,8 @@ is invisible, and a rerun replaces its files instead of doubling them.
 The observation table holds the batches' rows. The wide table holds, for each
 batch, the first value per area-year and measure with the row_seq it came from;
 reading it takes the minimum by row_seq over all batches. A run thus writes only
-what its own extracts change, however large the table has grown.
+what its own extracts change, however large the table has grown. Every so many
+batches are folded into one version, so that reading stays cheap too.
 """
 
 from __future__ import annotations
@@ -32,9 +33,13 @@ from pyspark.sql.types import (
 
 from paneltide.config import new_output_path, path_exists
 from paneltide.operators.clean import select_series
+from paneltide.operators.quality import CELL_KEYS
 from paneltide.plans.panel import WIDE_COLUMNS, load_extracts, load_feed
 from paneltide.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, PANEL_SERIES, PRICE_CENTS_LABEL
 from paneltide.sources.feed import observations, target_rows
+from paneltide.sources.versions import current_version, version_path, write_version
+
+FOLD_EVERY = 16  # batches of the wide table
 
 LEDGER_SCHEMA = StructType(
     [
@@ -126,14 +131,16 @@ def apply_pending(
         batch.unpersist()
 
 
-def read_applied(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The rows at ``root`` of every batch that the ledger holds."""
+def read_applied(spark: SparkSession, root: str, schema: StructType, batches: list[str] | None = None) -> DataFrame:
+    """The rows at ``root`` of every batch that the ledger holds, or of the named ``batches`` alone."""
     if not path_exists(spark, f"{root}/data"):
         return spark.createDataFrame([], schema)
     with_batch = StructType([*schema.fields, StructField("ingest_batch", StringType())])
     data = spark.read.schema(with_batch).parquet(f"{root}/data")
-    batches = applied_extracts(spark, f"{root}/_applied").select("ingest_batch").distinct()
-    return data.join(batches, "ingest_batch", "left_semi").select(*schema.names)
+    if batches is not None:
+        return data.where(F.col("ingest_batch").isin(batches)).select(*schema.names)
+    recorded = applied_extracts(spark, f"{root}/_applied").select("ingest_batch").distinct()
+    return data.join(recorded, "ingest_batch", "left_semi").select(*schema.names)
 
 
 # ----------------------------------------------------- observation table
@@ -209,12 +216,42 @@ def wide_upsert_run(feed: DataFrame, manifest: DataFrame, root: str, max_extract
     def delta(rows: DataFrame) -> DataFrame:
         return wide_delta(observations(target_rows(rows))).select(*_state_columns())
 
-    return apply_pending(feed, manifest, root, delta, max_extracts)
+    applied = apply_pending(feed, manifest, root, delta, max_extracts)
+    if applied and len(_recent_batches(feed.sparkSession, root)) >= FOLD_EVERY:
+        fold_batches(feed.sparkSession, root)
+    return applied
+
+
+def _recent_batches(spark: SparkSession, root: str) -> list[str]:
+    """Recorded batches that the last fold does not hold; there are at most ``FOLD_EVERY`` of them."""
+    batches = applied_extracts(spark, f"{root}/_applied").select("ingest_batch").distinct()
+    folded = current_version(spark, f"{root}/folded")
+    if folded is not None:
+        batches = batches.join(spark.read.parquet(version_path(f"{root}/folded_batches", folded)), "ingest_batch", "left_anti")
+    return [r["ingest_batch"] for r in batches.collect()]
+
+
+def fold_batches(spark: SparkSession, root: str) -> None:
+    """Write the wide state over all recorded batches as one version, which readers take in their place.
+
+    The list of its batches is written first. A stop in between leaves the earlier
+    version in use, and a batch that is both in the fold and read beside it
+    changes nothing.
+    """
+    number = (current_version(spark, f"{root}/folded") or 0) + 1
+    batches = applied_extracts(spark, f"{root}/_applied").select("ingest_batch").distinct()
+    state = stored_state(spark, root)
+    write_version(batches, f"{root}/folded_batches", number)
+    write_version(state, f"{root}/folded", number)
 
 
 def stored_state(spark: SparkSession, root: str) -> DataFrame:
     """The wide state over all recorded batches: per measure, the value with the smallest row_seq."""
-    return merge_wide(read_applied(spark, root, wide_delta_schema(spark)))
+    schema = wide_delta_schema(spark)
+    rows, folded = read_applied(spark, root, schema, _recent_batches(spark, root)), current_version(spark, f"{root}/folded")
+    if folded is not None:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(version_path(f"{root}/folded", folded)))
+    return merge_wide(rows)
 
 
 def wide_state_panel_form(state: DataFrame, *more: str) -> DataFrame:
@@ -247,3 +284,37 @@ def wide_table_upsert(
     while wide_upsert_run(feed, manifest, root, max_extracts):
         pass
     return read_wide_state(spark, root)
+
+
+# ----------------------------------------------------------- stored profile
+
+PROFILE_PRECISION = 14  # sketches of 2^14 registers: a relative standard error of 0.8 %
+
+
+def extract_profile(rows: DataFrame) -> DataFrame:
+    """Row count per extract with sketches of its distinct series, areas and cells."""
+    cell = F.when(F.col("area_code").isNotNull(), F.xxhash64(*CELL_KEYS))
+    distinct = {"series": F.col("short_desc"), "areas": F.col("area_code"), "cells": cell}
+    sketches = [F.hll_sketch_agg(c, PROFILE_PRECISION).alias(name) for name, c in distinct.items()]
+    return target_rows(rows).groupBy("extract_id").agg(F.count(F.lit(1)).alias("rows"), *sketches)
+
+
+def stored_feed_profile(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    max_extracts: int | None = None,
+) -> DataFrame:
+    """Row count and distinct series, areas and cells of the target slice, from profiles stored per extract.
+
+    A call reads only the extracts that landed since the last one and merges their
+    sketches with the stored ones. Distinct counts have a relative standard error
+    of 0.8 %; the row count is exact.
+    """
+    root = new_output_path(spark, "extract_profiles", output_root)
+    feed, manifest = load_feed(spark, data_dir), load_extracts(spark, data_dir)
+    while apply_pending(feed, manifest, root, extract_profile, max_extracts):
+        pass
+    schema = spark.createDataFrame([], "extract_id long, rows long, series binary, areas binary, cells binary").schema
+    counts = [F.hll_sketch_estimate(F.hll_union_agg(c)).alias(f"distinct_{c}") for c in ("series", "areas", "cells")]
+    return read_applied(spark, root, schema).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), *counts)

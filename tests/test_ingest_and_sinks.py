@@ -219,3 +219,38 @@ def test_an_empty_slice_gives_an_empty_table(spark, out_root):
 
     spark.createDataFrame([], FEED_SCHEMA).write.parquet(f"{out_root}/in/stat_feed.parquet")
     assert exports.landed_feed_ingest(spark, f"{out_root}/in", output_root=out_root).count() == 0
+
+
+def test_folded_batches_give_the_same_wide_table(spark, sf0001, out_root, monkeypatch):
+    """Folds happen between runs, and one of them stops halfway."""
+    monkeypatch.setattr(ingest, "FOLD_EVERY", 2)
+    feed, manifest = load_feed(spark, sf0001), load_extracts(spark, sf0001)
+    root, step = f"{out_root}/wide", -(-manifest.count() // 5)
+    for _ in range(3):
+        assert ingest.wide_upsert_run(feed, manifest, root, step)
+    assert current_version(spark, f"{root}/folded") == 1
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        write = ingest.write_version
+
+        def stop_at_the_state(df, place, number):
+            if place.endswith("folded"):
+                raise RuntimeError("stopped in a fold")
+            return write(df, place, number)
+
+        m.setattr(ingest, "write_version", stop_at_the_state)
+        ingest.wide_upsert_run(feed, manifest, root, step)
+    while ingest.wide_upsert_run(feed, manifest, root, step):
+        pass
+    assert current_version(spark, f"{root}/folded") == 2
+    _same_multiset(ingest.read_wide_state(spark, root), reports.price_filled_wide(spark, sf0001))
+
+
+def test_stored_profile_takes_in_new_extracts(spark, sf0001, out_root):
+    exact = reports.feed_profile(spark, sf0001).first()
+    cells = reports.cell_first_values(spark, sf0001).count()
+    half = load_extracts(spark, sf0001).count() // 2 + 1
+    for _ in range(2):  # the second call finds nothing new
+        got = ingest.stored_feed_profile(spark, sf0001, out_root, max_extracts=half).first()
+        assert got["rows"] == exact["rows"]
+        for name, count in {"series": exact["distinct_series"], "areas": exact["distinct_areas"], "cells": cells}.items():
+            assert got[f"distinct_{name}"] == pytest.approx(count, rel=0.03), name
