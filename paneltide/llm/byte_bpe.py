@@ -27,7 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 NO_PAIR = np.int32(2**31 - 1)
 LONG_PIECE = 512
-REMEMBERED_WORDS = 600_000
+REMEMBERED_BYTES = 80_000_000  # what a worker's table of words may take, by estimate
+WORD_BYTES = 200  # a table entry beside the letters and ids of its word
 
 # A space between two visible characters always starts a piece, so the words
 # around it can be encoded apart.
@@ -98,6 +99,7 @@ class ByteBpe:
         self.token_lengths = np.array([len(t) for t in self.tokens], np.int64)
         self.first_words: dict[str, bytes] = {}
         self.later_words: dict[str, bytes] = {}
+        self.remembered = 0
 
     def merge_pieces(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
         """The ids of each distinct piece, as little-endian int32 bytes."""
@@ -183,9 +185,7 @@ class ByteBpe:
     def _learn(self, memory: dict[str, bytes], words: set[str], before: str) -> None:
         """Add the ids of new words to ``memory``; words with white space at an end stay out."""
         new = [w for w in words if w not in memory and w and not w[0].isspace() and not w[-1].isspace()]
-        if len(memory) + len(new) > REMEMBERED_WORDS:
-            memory.clear()
-            new = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
+        self.remembered += WORD_BYTES * len(new) + 5 * sum(map(len, new))
         memory.update(zip(new, self.encode_apart([before + w for w in new]), strict=True))
 
     def _pieces(self, text: str) -> list[str]:
@@ -207,18 +207,20 @@ class ByteBpe:
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as int32 bytes; a missing text has none.
 
-        New words are merged together for a few million characters of text at a time.
+        New words are merged together for two million characters of text at a time.
         """
         block, size = [], 0
         for text in texts:
             block.append((text or "").split(" "))
             size += len(text or "")
-            if size > 4_000_000:
+            if size > 2_000_000:
                 yield from self._encode_block(block)
                 block, size = [], 0
         yield from self._encode_block(block)
 
     def _encode_block(self, block: list[list[str]]) -> Iterator[bytes]:
+        if self.remembered > REMEMBERED_BYTES:
+            self.first_words, self.later_words, self.remembered = {}, {}, 0
         self._learn(self.first_words, {words[0] for words in block}, "")
         self._learn(self.later_words, set().union(*(words[1:] for words in block)), " ")
         first, later = self.first_words, self.later_words

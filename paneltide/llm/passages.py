@@ -1,14 +1,12 @@
 """Removing passages that repeat across documents, by bytes or by words.
 
-By bytes: every copy of a long string goes. The keys of each batch are its
-suffix array, cut to the length that matters; batch after batch is scanned
-against a family of sorted levels and then becomes a level itself, and levels of
-equal size merge, so that a batch meets few levels however many came before.
-
-By words: a passage stays in the document with the smallest id. Suffixes are
-grouped by a short prefix first. Prefixes that occur once end there; the others
-are followed down to the full length, where the suffixes below one inner node of
-the suffix tree are the copies of one passage.
+By bytes: every copy of a long string goes. The keys of each batch are hashes of its
+windows; batch after batch is scanned against a family of sorted levels and then
+becomes a level itself, and levels of equal size merge, so that a batch meets few
+levels however many came before.
+
+By words: a passage stays in the document with the smallest id. Windows of equal
+hash are the copies of one passage, and the smallest id among them is its owner.
 """
 
 from __future__ import annotations
@@ -117,7 +115,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 64) ->
     kept (binary). Null and empty texts keep nothing and lose nothing.
     """
     docs = _keyed(docs)
-    runs = repeated_windows(docs.select("row", F.lit(0).cast("long").alias("owner"), "text"), byte_symbols, length, gram, (scan_levels, scan_levels), by_owner=False)
+    runs = repeated_windows(docs.select("row", F.lit(0).cast("long").alias("owner"), "text"), byte_symbols, length, gram, scan_levels, by_owner=False)
 
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         rows = []
@@ -140,7 +138,7 @@ def remove_repeated_words(docs: DataFrame, length: int = 13, gram: int = 5, sepa
     """
     docs = _keyed(docs)
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    runs = repeated_windows(docs.select("row", owner.alias("owner"), "text"), word_symbols, length, gram, (scan_levels, earlier_below_node), by_owner=True)
+    runs = repeated_windows(docs.select("row", owner.alias("owner"), "text"), word_symbols, length, gram, earlier_below_node, by_owner=True)
 
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         rows = []

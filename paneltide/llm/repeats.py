@@ -8,9 +8,9 @@ bounded size. The second pass sends a full key for each window whose anchor the
 map holds, and is exact (64-bit hashes). When the map fills up, more windows are
 sent than need be, but none is missed.
 
-In both passes a task sends each distinct key once, to the task for its range of
-keys; that task answers with one bit for each key. A key that a third of all
-texts share is therefore sent once by each task.
+In both passes a block of texts sends each distinct key once, so a key that a third
+of all texts share is sent once by each block. In the second pass the task for a
+range of keys answers with one bit for each.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paneltide.llm.common import checkpointed
+
 Judge = Callable[[list[np.ndarray], list[np.ndarray]], list[np.ndarray]]
 """From the distinct keys of each batch, and the smallest owner of each, to which of them occur elsewhere."""
 
@@ -147,46 +149,26 @@ def row_map(rows: DataFrame, count: int) -> BitMap:
         rows = group["row"].to_numpy()
         return pa.table({"number": [int(rows[0]) >> (64 - SLICE_BITS) & (2**SLICE_BITS - 1)], "part": [slice_of(rows.view(np.uint64), bits)]})
 
-    slices = rows.groupBy(F.shiftrightunsigned("row", 64 - SLICE_BITS)).applyInArrow(fill, "number long, part binary")
+    # Only the bits that the map looks at are gathered, so a slice has no more rows than places.
+    places = rows.select(F.shiftleft(F.shiftrightunsigned("row", 64 - bits), 64 - bits).alias("row")).distinct()
+    slices = places.groupBy(F.shiftrightunsigned("row", 64 - SLICE_BITS)).applyInArrow(fill, "number long, part binary")
     return BitMap([tuple(r) for r in slices.collect()], bits)
 
 
-def repeated_anchors(docs: DataFrame, keys_of: Callable[[str], np.ndarray], judge: Judge, units: int) -> BitMap:
+def repeated_anchors(docs: DataFrame, keys_of: Callable[[str], np.ndarray]) -> BitMap:
     """The map of all keys that occur twice or more in the texts.
 
-    Tasks send 32 bits of each key beyond those that name its range.
+    A task sends each distinct key of a block once, with how often it occurs.
     """
-    bits, ranges = bits_for(units // 8), max(0, int(units // (8 * KEYS_PER_RANGE)).bit_length())
-    split = np.uint64(SLICE_BITS + ranges)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in blocks(batches, keys_of):
+        for _, texts in blocks(batches, keys_of):
             keys, counts = np.unique(np.concatenate(texts), return_counts=True)
-            target = (keys >> (np.uint64(64) - split)).astype(np.int64)
-            rest = ((keys << split) >> np.uint64(32)).astype(np.uint32)
-            cuts = np.r_[0, np.flatnonzero(np.diff(target)) + 1, len(keys)] if len(keys) else np.zeros(1, np.int64)
-            parts = list(zip(cuts, cuts[1:], strict=False))
-            columns = [pa.array([int(target[a]) for a, _ in parts], pa.int64()), pa.array([rest[a:b].tobytes() for a, b in parts], pa.binary())]
-            twice = pa.array([rest[a:b][counts[a:b] > 1].tobytes() for a, b in parts], pa.binary())
-            yield pa.RecordBatch.from_arrays([*columns, twice], ["target", "keys", "twice"])
-
-    def answer(group: pa.Table) -> pa.Table:
-        read = lambda name: [np.frombuffer(k, np.uint32) for k in group[name].to_pylist()]
-        keys, target = read("keys"), group["target"][0].as_py()
-        found = np.concatenate([k[f] for k, f in zip(keys, judge(keys, []), strict=True)] + read("twice")).astype(np.uint64)
-        full = (np.uint64(target) << (np.uint64(64) - split)) | ((found << np.uint64(32)) >> split)
-        return pa.table({"number": [target >> ranges], "part": [zstandard.compress(slice_of(full, bits))]})
-
-    def unite(number: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        united = np.zeros(2 ** (bits - SLICE_BITS) // 8, np.uint8)
-        for batch in parts:
-            for part in batch["part"]:
-                united |= unpacked(part.as_py(), np.uint8)
-        yield pa.RecordBatch.from_arrays([pa.array([number[0].as_py()], pa.int64()), pa.array([packed(united)], pa.binary())], ["number", "part"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], ["row", "times"])
 
-    answered = docs.select("text").mapInArrow(send, "target long, keys binary, twice binary").groupBy("target").applyInArrow(answer, "number long, part binary")
-    slices = answered.groupBy("number").applyInArrow(unite, "number long, part binary").collect()  # at most 32 MB in all
-    return BitMap([(r["number"], unpacked(r["part"], np.uint8).tobytes()) for r in slices], bits)
+    keys = docs.select("text").mapInArrow(send, "row long, times long")
+    repeated = checkpointed(keys.groupBy("row").agg(F.sum("times").alias("times")).where("times > 1").select("row"))
+    return row_map(repeated, repeated.count())
 
 
 def occurring_elsewhere(docs: DataFrame, keyed: Keyed, judge: Judge, groups: int, by_owner: bool) -> DataFrame:
@@ -275,15 +257,14 @@ def blocks(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[tupl
             yield batch.slice(start), some
 
 
-def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, gram: int, judges: tuple[Judge, Judge], by_owner: bool) -> DataFrame:
+def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, gram: int, judge: Judge, by_owner: bool) -> DataFrame:
     """(row, runs): for each text the starts of its windows that occur elsewhere, as runs of (start, count) in int32 pairs.
 
-    ``docs`` has row (a hash of the text), owner and text. The judges are for
-    anchors and for windows; with ``by_owner`` only windows that a smaller owner
+    ``docs`` has row (a hash of the text), owner and text. With ``by_owner`` only windows that a smaller owner
     has too are returned.
     """
     units = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    anchors = repeated_anchors(docs, lambda text: anchor_runs(symbols(text), window, gram)[1], judges[0], units)
+    anchors = repeated_anchors(docs, lambda text: anchor_runs(symbols(text), window, gram)[1])
     anchors = docs.sparkSession.sparkContext.broadcast(anchors)
     names = ["row", "owner", "runs", "keys"]
 
@@ -297,4 +278,4 @@ def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, gram: int,
                 keys.append(Roller(text).hashes(window)[ranges_of(own)].tobytes() if len(own) else b"")
             yield pa.RecordBatch.from_arrays([batch["row"], batch["owner"], pa.array(runs, pa.binary()), pa.array(keys, pa.binary())], names)
 
-    return occurring_elsewhere(docs, send_windows, judges[1], int(max(16, units // (8 * KEYS_PER_RANGE))), by_owner)
+    return occurring_elsewhere(docs, send_windows, judge, int(max(16, units // (8 * KEYS_PER_RANGE))), by_owner)

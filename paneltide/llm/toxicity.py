@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from paneltide.llm.common import read_table
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 not_letters = re.compile(r"[\W\d_]+").sub
 
 
