@@ -86,7 +86,8 @@ def anchor_runs(symbols: np.ndarray, window: int, gram: int) -> tuple[np.ndarray
     anchors = sliding_minimum(ranked, window - gram + 1) & low
     starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
     counts = np.diff(np.r_[starts, len(anchors)])
-    return np.column_stack([starts, counts]).astype(np.int32), grams[anchors[starts].astype(np.int64)]
+    # Anchors are the lowest hashes around; scrambled again, they spread over the whole map.
+    return np.column_stack([starts, counts]).astype(np.int32), mixed(grams[anchors[starts].astype(np.int64)])
 
 
 def ranges_of(runs: np.ndarray) -> np.ndarray:
