@@ -50,6 +50,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def evenly_drawn(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` of the rows, those of lowest hash of ``key``.
+
+    A bound on the hash leaves hardly more than ``size`` rows before any are
+    sorted, however many tasks hold them.
+    """
+    place, total = F.xxhash64(key), rows.count()
+    share = (size + 6 * size**0.5 + 36) / max(1, total)
+    if share < 1:
+        rows = rows.where(place < int(share * 2**64) - 2**63)
+    return rows.orderBy(place, key).limit(size)
+
+
 def set_aside(docs: DataFrame, *used: str) -> DataFrame:
     """``docs`` with its columns outside ``used`` kept in one column, ``others``, where no new name can clash with theirs."""
     return docs.select(*used, F.struct(*(c for c in docs.columns if c not in used), F.lit(0).alias("")).alias("others"))

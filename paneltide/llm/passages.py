@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneltide.llm.common import checkpointed, read_table
+from paneltide.llm.common import checkpointed, read_table, restored, set_aside
 from paneltide.llm.repeats import mixed, repeated_windows, row_map
 
 BYTE_SYMBOLS = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -90,8 +90,14 @@ def covered(runs: bytes | None, window: int, size: int) -> np.ndarray:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of id and text; equal rows share it and fare alike."""
-    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    """Id, text and the other columns set aside, with a key of id and text; equal rows share it and fare alike."""
+    return set_aside(docs, "doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
+
+
+def _with_cut(found: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns set aside, and ``cut``."""
+    others = [c for c in columns if c != "cut"]
+    return restored(found.withColumn("others", F.col("others").withField("cut", F.col("cut"))), [*others, "cut"], "doc_id", "text")
 
 
 def _with_runs(docs: DataFrame, runs: DataFrame, cut: Callable, schema: str) -> DataFrame:
@@ -112,9 +118,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 64) ->
 
     Texts count as UTF-8; matches stay inside a document but count within one
     too. ``cut`` holds n_bytes, n_removed, n_spans (runs of removed bytes) and
-    kept (binary). Null and empty texts keep nothing and lose nothing.
+    kept (binary). Null and empty texts keep nothing and lose nothing. Rows that
+    repeat remove each other's strings. An empty table gives no rows; a column
+    named ``cut`` is replaced.
     """
-    docs = _keyed(docs)
+    columns, docs = docs.columns, _keyed(docs)
     runs = repeated_windows(docs.select("row", F.lit(0).cast("long").alias("owner"), "text"), byte_symbols, length, gram, scan_levels, by_owner=False)
 
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
@@ -125,7 +133,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 64) ->
             rows.append({"n_bytes": len(raw), "n_removed": int(gone.sum()), "n_spans": int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), "kept": raw[~gone].tobytes()})
         return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    return _with_runs(docs, runs, cut, "n_bytes long, n_removed long, n_spans long, kept binary").drop("row", "runs")
+    return _with_cut(_with_runs(docs, runs, cut, "n_bytes long, n_removed long, n_spans long, kept binary"), columns)
 
 
 def remove_repeated_words(docs: DataFrame, length: int = 13, gram: int = 5, separate: bool = True) -> DataFrame:
@@ -134,9 +142,11 @@ def remove_repeated_words(docs: DataFrame, length: int = 13, gram: int = 5, sepa
     Words are runs of anything but ASCII white space. ``cut`` holds n_words,
     n_removed and kept, the words left joined by a blank; without ``separate``
     the kept words keep the white space before them. A document without an id
-    comes before all others. Null and empty texts have no words.
+    comes before all others. Null and empty texts have no words. Rows that share an
+    id keep what only they share. An empty table gives no rows; a column named
+    ``cut`` is replaced.
     """
-    docs = _keyed(docs)
+    columns, docs = docs.columns, _keyed(docs)
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     runs = repeated_windows(docs.select("row", owner.alias("owner"), "text"), word_symbols, length, gram, earlier_below_node, by_owner=True)
 
@@ -153,7 +163,7 @@ def remove_repeated_words(docs: DataFrame, length: int = 13, gram: int = 5, sepa
             rows.append({"n_words": len(words), "n_removed": int(gone.sum()), "kept": kept.decode()})
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
 
-    return _with_runs(docs, runs, cut, "n_words long, n_removed long, kept string").drop("row", "runs")
+    return _with_cut(_with_runs(docs, runs, cut, "n_words long, n_removed long, kept string"), columns)
 
 
 def _without(raw: bytes, words: list[bytes], gone: np.ndarray) -> bytes:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneltide.llm.common import checkpointed, read_table, rewritten
+from paneltide.llm.common import checkpointed, read_table, restored, rewritten, set_aside
 
 # An address starts where its run of letters starts, or where the last match ended (\G).
 # Possessive quantifiers (++) keep the time linear in very long runs.
@@ -188,7 +188,7 @@ def redact(docs: DataFrame) -> DataFrame:
     Overlapping spans become one, named by the first. All rows and columns stay;
     null texts stay null.
     """
-    found = find_personal_data(docs, keep_text=True)
+    found = find_personal_data(set_aside(docs, "text"), keep_text=True)
     named = [F.transform(k, partial(lambda k, s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(k).alias("kind")), k)) for k in KINDS]
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
@@ -203,7 +203,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
     spans = F.sort_array(F.concat(*named))
     clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, replace, finish)).otherwise(F.col("text"))
-    return found.withColumn("text", clean).select(*docs.columns)
+    return restored(found.withColumn("text", clean), docs.columns, "text")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """Near-duplicate documents by SimHash fingerprints and vantage-point trees.
 
 A tree parts the 64-bit fingerprints by their Hamming distance from chosen
-points. By the triangle inequality, two fingerprints within ``max_bits`` of each
-other have distances from any point that differ by ``max_bits`` at most; so a
+points. By the triangle inequality, two fingerprints within some reach of each
+other have distances from any point that differ by that reach at most; so a
 fingerprint near a boundary also visits the shard on its other side, and each
 shard finds its own pairs exactly.
+
+Over all 64 bits most fingerprints lie near some boundary. So each of a few bands
+of bits has a tree of its own: fingerprints that differ in two bits are equal in
+one of three bands, and there their reach is zero and nobody has to visit. Each
+fingerprint then goes to one shard for each band, however many there are.
 """
 
 from __future__ import annotations
@@ -17,10 +22,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneltide.llm.common import checkpointed, read_table
+from paneltide.llm.common import checkpointed, evenly_drawn, read_table
 from paneltide.llm.components import connected_components
+from paneltide.llm.repeats import mixed
 
 SHARD = 4096
+MOST_LEVELS = 10
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -104,30 +111,40 @@ def link_shard(values: np.ndarray, homes: int, reach: int) -> tuple[np.ndarray,
     return values[tied], values[root[tied]]
 
 
-def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
+def bands_of(count: int) -> np.ndarray:
+    """Masks that part 64 bits into ``count`` bands."""
+    edges = [64 * i // count for i in range(count + 1)]
+    return np.array([2**high - 2**low for low, high in zip(edges, edges[1:], strict=False)], np.uint64)
+
+
+def near_links(distinct: DataFrame, max_bits: int, shard_rows: int = SHARD) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``max_bits`` of each other.
 
-    The tree is built on a sample of 64 values for each shard of about 4,096, so
-    its size is a small, fixed part of the number of fingerprints.
+    The trees are built on a sample of at most 65,536 fingerprints and have at most
+    1,024 shards. Where these would grow beyond about ``shard_rows``, a hash of the
+    band parts them further.
     """
     spark, count = distinct.sparkSession, distinct.count()
-    levels = max(0, int(np.ceil(np.log2(max(1, count / SHARD)))))
-    sample = distinct.orderBy(F.xxhash64("fingerprint")).limit(64 * 2**levels).collect()
-    tree = spark.sparkContext.broadcast(VantageTree(np.array([r[0] for r in sample], np.int64).view(np.uint64), levels))
+    levels = min(MOST_LEVELS, max(0, int(np.ceil(np.log2(max(1, count / shard_rows))))))
+    parts = max(1, -(-count // (shard_rows * 2**levels)))
+    sample = np.array([r[0] for r in evenly_drawn(distinct, "fingerprint", 64 * 2**levels).collect()], np.int64).view(np.uint64)
+    trees = spark.sparkContext.broadcast([(band, VantageTree(sample & band, levels)) for band in bands_of(max_bits + 1)])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch["fingerprint"].to_numpy().view(np.uint64)
-            at, shard, home = tree.value.route(values, max_bits)
-            yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(home), pa.array(values[at].view(np.int64))], ["shard", "home", "fingerprint"])
+            for number, (band, tree) in enumerate(trees.value):
+                at, leaf, _ = tree.route(values & band, 0)
+                part = (mixed(values[at] & band) % np.uint64(parts)).astype(np.int64)
+                shard = ((number << levels) + leaf) * parts + part
+                yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(values[at].view(np.int64))], ["shard", "fingerprint"])
 
     def link(shard: pa.Table) -> pa.Table:
-        home, values = shard["home"].to_numpy(), shard["fingerprint"].to_numpy().view(np.uint64)
-        order = np.argsort(~home, kind="stable")
-        a, b = link_shard(values[order], int(home.sum()), max_bits)
+        values = shard["fingerprint"].to_numpy().view(np.uint64)
+        a, b = link_shard(values, len(values), max_bits)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    routed = distinct.mapInArrow(route, "shard long, home boolean, fingerprint long")
+    routed = distinct.mapInArrow(route, "shard long, fingerprint long")
     return routed.groupBy("shard").applyInArrow(link, "a long, b long")
 
 

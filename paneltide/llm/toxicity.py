@@ -18,12 +18,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paneltide.llm.common import read_table
+from paneltide.llm.common import evenly_drawn, read_table
 
 REMEMBERED_WORDS = 200_000
+BLOCK_CHARS = 4_000_000
 not_letters = re.compile(r"[\W\d_]+").sub
 
 
@@ -125,6 +126,20 @@ class ToxicityField:
             out[i] = chance[at]
         return out
 
+    def chances(self, texts: list[str]) -> list[np.ndarray]:
+        """``marginals`` of whole texts, for a bounded number of characters at a time (or one long text)."""
+        order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+        out: list[np.ndarray] = [np.zeros(0)] * len(texts)
+        start = size = 0
+        for end, i in enumerate(order, 1):
+            size += len(texts[i])
+            if size >= BLOCK_CHARS or end == len(order):
+                some = order[start:end]
+                for j, chance in zip(some, self.marginals(self.evidence(texts[j] for j in some)), strict=True):
+                    out[j] = chance
+                start, size = end, 0
+        return out
+
     @staticmethod
     def summary(chances: list[np.ndarray]) -> np.ndarray:
         """What the document score looks at: a constant, the surest word, and how many toxic words are expected."""
@@ -169,7 +184,7 @@ class ToxicityField:
 
     def _fit_score(self, texts: list[str], toxic: np.ndarray) -> None:
         """Newton steps for the logistic document score."""
-        x = self.summary(self.marginals(self.evidence(texts)))
+        x = self.summary(self.chances(texts))
         w = np.zeros(x.shape[1])
         for _ in range(25):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -178,15 +193,18 @@ class ToxicityField:
         self.score_weights = w
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1_500) -> ToxicityField:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, class_chars: int = 30_000_000) -> ToxicityField:
     """Fit on at most ``per_class`` toxic and as many clean documents, drawn evenly by a hash of the id.
 
     ``labels`` gives ``toxic`` (0 or 1) by ``doc_id``; rows without it are left out.
+    Rows that share an id count as one document. Should the texts drawn for a
+    class hold more than ``class_chars`` characters, its longest ones are left out.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    drawn = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
-    drawn = F.broadcast(drawn[0].union(drawn[1]))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(drawn, "doc_id").orderBy("doc_id").collect()
+    drawn = [evenly_drawn(known.where(F.col("toxic") == k), "doc_id", per_class) for k in (0, 1)]
+    texts = docs.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").groupBy("doc_id", "toxic").agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(F.length("text"), "doc_id"))
+    rows = texts.withColumn("so_far", so_far).where(F.col("so_far") <= class_chars).orderBy("doc_id").collect()
     return ToxicityField.fit([r["text"] for r in rows], np.array([r["toxic"] for r in rows], np.int64))
 
 
@@ -194,8 +212,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityField) -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) and ``toxic_spans``, the character offsets of offending words.
 
     Whole texts are read; null and empty ones get the score of a text without
-    toxic words. Other columns pass unchanged; any named like these two are
-    replaced.
+    toxic words. Repeated rows get equal scores, and an empty table gives no rows.
+    Other columns pass unchanged; any named like these two are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -203,7 +221,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityField) -> DataFrame:
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             texts = [t.as_py() or "" for t in texts]
-            chances = shared.value.marginals(shared.value.evidence(texts))
+            chances = shared.value.chances(texts)
             spans = []
             for text, chance in zip(texts, chances, strict=True):
                 hits = set(np.flatnonzero(chance >= 0.5).tolist())

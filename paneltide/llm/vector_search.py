@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paneltide.llm.common import read_table
+from paneltide.llm.common import read_table, rewritten
 
 BLOCK = 64
 
@@ -24,14 +24,14 @@ def block_order(vectors: np.ndarray) -> np.ndarray:
     return np.lexsort((vectors[:, widest] > np.median(vectors[:, widest], 0)).T[::-1])
 
 
-def search_shard(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def search_shard(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k best scores of each query in a shard and their ids, ties to the smaller id.
 
-    A vector never answers a query of its own id. Places without an answer hold
+    ``query_rows`` and ``rows`` number the rows of the table, and none answers itself. Places without an answer hold
     a score of minus infinity.
     """
     order = block_order(vectors)
-    vectors, ids = vectors[order], ids[order]
+    vectors, rows, ids = vectors[order], rows[order], ids[order]
     starts = np.arange(0, len(vectors), BLOCK)
     most, least = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
     bounds = np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ least.T
@@ -47,13 +47,12 @@ def search_shard(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
         by_block = np.argsort(block, kind="stable")
         cuts = np.flatnonzero(np.diff(block[by_block])) + 1
         for some in np.split(by_block, cuts):
-            rows, start = live[some], starts[block[some[0]]]
-            own = ids[start : start + BLOCK]
-            new = queries[rows] @ vectors[start : start + BLOCK].T
-            new[query_ids[rows][:, None] == own] = -np.inf
-            both, names = np.hstack([scores[rows], new]), np.hstack([found[rows], np.broadcast_to(own, new.shape)])
+            asking, here = live[some], slice(starts[block[some[0]]], starts[block[some[0]]] + BLOCK)
+            new = queries[asking] @ vectors[here].T
+            new[query_rows[asking][:, None] == rows[here]] = -np.inf
+            both, names = np.hstack([scores[asking], new]), np.hstack([found[asking], np.broadcast_to(ids[here], new.shape)])
             best = np.lexsort((names, -both), axis=-1)[:, :k]
-            scores[rows], found[rows] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
+            scores[asking], found[asking] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
     return scores, found
 
 
@@ -73,28 +72,30 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, shard_rows: int = 819
     ``queries`` says which of its rows are queries. Rows without values take no
     part, and missing dimensions count as zero. Every query meets every vector
     once, in pairs of bounded shards, unless its bound rules the block out.
-    Scores are exact below 2^53.
+    Scores are exact below 2^53. Of rows that share an id, each counts: every one of
+    them asks and answers, but never itself. An empty table gives no rows.
     """
     vectors = vectors.where("values is not null").select("vec_id", "values", queries.alias("asks"))
+    vectors = rewritten(vectors.withColumn("row", F.monotonically_increasing_id()), "vectors")
     total, asked = vectors.agg(F.count("*"), F.count_if("asks")).first()
     shards, groups = max(1, -(-total // shard_rows)), max(1, -(-asked // query_rows))
-    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    part = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    stored = vectors.select("vec_id", "values", part(shards).alias("shard"), every(groups).alias("query_group"))
-    asking = vectors.where("asks").select("vec_id", "values", every(shards).alias("shard"), part(groups).alias("query_group"))
+    stored = vectors.select("row", "vec_id", "values", part(shards).alias("shard"), every(groups).alias("query_group"))
+    asking = vectors.where("asks").select("row", "vec_id", "values", every(shards).alias("shard"), part(groups).alias("query_group"))
 
     def search(asking: pa.Table, stored: pa.Table) -> pa.Table:
-        query_ids = asking["vec_id"].to_numpy()
-        if not len(query_ids) or not stored.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
-        width = max(max(v.value_lengths().to_numpy().max() for v in t["values"].chunks) for t in (asking, stored))
-        scores, found = search_shard(_matrix(asking["values"], width), query_ids, _matrix(stored["values"], width), stored["vec_id"].to_numpy(), k)
-        row, place = np.nonzero(np.isfinite(scores))
-        return pa.table({"query_id": query_ids[row], "vec_id": found[row, place], "score": scores[row, place].astype(np.int64)})
+        if not asking.num_rows or not stored.num_rows:
+            return pa.table({name: pa.array([], pa.int64()) for name in ("row", "query_id", "vec_id", "score")})
+        width = max(int(v.value_lengths().to_numpy().max(initial=1)) for t in (asking, stored) for v in t["values"].chunks)
+        query_rows, query_ids = asking["row"].to_numpy(), asking["vec_id"].to_numpy()
+        scores, found = search_shard(_matrix(asking["values"], width), query_rows, _matrix(stored["values"], width), stored["row"].to_numpy(), stored["vec_id"].to_numpy(), k)
+        at, place = np.nonzero(np.isfinite(scores))
+        return pa.table({"row": query_rows[at], "query_id": query_ids[at], "vec_id": found[at, place], "score": scores[at, place].astype(np.int64)})
 
     keys = ["shard", "query_group"]
-    best = asking.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = asking.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(search, "row long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from paneltide.llm import byte_bpe, chat, packing, passages, personal_data, quality, simhash, toxicity, vector_search
+from paneltide.llm.common import evenly_drawn
 from paneltide.llm.components import connected_components
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -154,6 +155,19 @@ def test_vantage_tree_finds_all_pairs():
         assert any(s in places[b] and (h or places[b][s]) for s, h in places[a].items())
 
 
+def test_bands_lose_no_pair_of_fingerprints(spark):
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 2**63, 500, dtype=np.uint64)
+    bits = np.uint64(1) << rng.integers(0, 64, (2, 500), dtype=np.uint64)
+    values = np.unique(np.r_[base, base ^ bits[0] ^ bits[1], base[:90] ^ bits[1, :90], np.uint64(0)])
+    distinct = spark.createDataFrame([(v,) for v in values.view(np.int64).tolist()], "fingerprint long")
+    found = connected_components(simhash.near_links(distinct, 2, shard_rows=20)).collect()
+    group = {r["node"] & (2**64 - 1): r["component"] for r in found}
+    for a, b in np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 2, 1)):
+        assert group[int(values[a])] == group[int(values[b])]
+    assert all((np.bitwise_count(values ^ np.uint64(v)) <= 2).sum() > 1 for v in group)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
@@ -172,6 +186,38 @@ def test_vector_search_equals_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_vectors_that_share_an_id_answer_each_other_but_not_themselves(spark):
+    rows = [(0, [3.0]), (0, [3.0]), (7, [2.0]), (8, [])]
+    found = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, values array<double>"), F.col("vec_id") == 0, k=2)
+    assert Counter(map(tuple, found.collect())) == {(0, 1, 0, 9): 2, (0, 2, 7, 6): 2}
+    empty = vector_search.top_k(spark.createDataFrame([(0, []), (1, [])], "vec_id long, values array<double>"), F.col("vec_id") == 0)
+    assert [tuple(r) for r in empty.collect()] == [(0, 1, 1, 0)]
+
+
+def test_columns_with_names_of_inner_ones_pass_unchanged(spark):
+    # Made-up address.
+    text = "write to someone@mail.example.com " * 30
+    names = ["row", "runs", "listed", "others", "identifiers", "at"]
+    docs = spark.createDataFrame([(i, text, *names) for i in range(3)], ["doc_id", "text", *names])
+    for found in (passages.remove_repeated_bytes(docs), passages.remove_repeated_words(docs), personal_data.redact(docs)):
+        assert found.drop("cut").columns == docs.columns
+        assert [tuple(r) for r in found.select(*names).collect()] == [tuple(names)] * 3
+
+
+def test_drawn_rows_are_those_of_lowest_hash(spark):
+    ids = spark.range(20_000).repartition(5)
+    drawn = {r["id"] for r in evenly_drawn(ids, "id", 50).collect()}
+    assert drawn == {r["id"] for r in ids.orderBy(F.xxhash64("id")).limit(50).collect()}
+    assert evenly_drawn(ids.limit(7), "id", 50).count() == 7
+
+
+def test_toxicity_fit_leaves_out_the_longest_texts_beyond_its_bound(spark):
+    docs = spark.createDataFrame([(i, "calm words " + ("vile talk" if i % 2 else "here")) for i in range(40)] + [(40, "odd " * 9000), (1, None)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    model = toxicity.fit_toxicity(docs, labels, class_chars=5000)
+    assert "vile" in model.weights and "odd" not in model.weights
+
+
 def test_personal_data_by_rule_and_by_context(spark):
     # Made-up addresses and numbers.
     texts = [f"é write to user{i}@mail.example.com or call +1 (555) 555-01{i}{i}" for i in range(5)]
