@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneltide.llm.common import checkpointed, read_table, restored, set_aside
+from paneltide.llm.common import read_table, restored, set_aside
 from paneltide.llm.repeats import mixed, repeated_windows, row_map
 
 BYTE_SYMBOLS = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -102,7 +102,6 @@ def _with_cut(found: DataFrame, columns: list[str]) -> DataFrame:
 
 def _with_runs(docs: DataFrame, runs: DataFrame, cut: Callable, schema: str) -> DataFrame:
     """``docs`` with ``cut``. Only texts that seem to have a run travel to meet it; the map that tells them is of bounded size."""
-    runs = checkpointed(runs)
     known = docs.sparkSession.sparkContext.broadcast(row_map(runs.select("row"), runs.count()))
 
     def has_runs(rows: pa.Array) -> pa.Array:
@@ -113,7 +112,7 @@ def _with_runs(docs: DataFrame, runs: DataFrame, cut: Callable, schema: str) ->
     return docs.where("not listed").unionByName(met).withColumn("cut", F.arrow_udf(cut, schema)("text", "runs")).drop("listed")
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 64) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 64, spread: int = 50) -> DataFrame:
     """``docs`` with ``cut``: what is left of each text after removing every string of ``length`` bytes that occurs twice or more.
 
     Texts count as UTF-8; matches stay inside a document but count within one
@@ -123,7 +122,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 64) ->
     named ``cut`` is replaced.
     """
     columns, docs = docs.columns, _keyed(docs)
-    runs = repeated_windows(docs.select("row", F.lit(0).cast("long").alias("owner"), "text"), byte_symbols, length, gram, scan_levels, by_owner=False)
+    runs = repeated_windows(docs.select("row", F.lit(0).cast("long").alias("owner"), "text"), byte_symbols, length, gram, spread, scan_levels, by_owner=False)
 
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         rows = []
@@ -136,7 +135,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 64) ->
     return _with_cut(_with_runs(docs, runs, cut, "n_bytes long, n_removed long, n_spans long, kept binary"), columns)
 
 
-def remove_repeated_words(docs: DataFrame, length: int = 13, gram: int = 5, separate: bool = True) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, length: int = 13, gram: int = 5, spread: int = 4, separate: bool = True) -> DataFrame:
     """``docs`` with ``cut``: what is left of each text after removing passages of ``length`` words that a document of smaller id has.
 
     Words are runs of anything but ASCII white space. ``cut`` holds n_words,
@@ -148,7 +147,7 @@ def remove_repeated_words(docs: DataFrame, length: int = 13, gram: int = 5, sepa
     """
     columns, docs = docs.columns, _keyed(docs)
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    runs = repeated_windows(docs.select("row", owner.alias("owner"), "text"), word_symbols, length, gram, earlier_below_node, by_owner=True)
+    runs = repeated_windows(docs.select("row", owner.alias("owner"), "text"), word_symbols, length, gram, spread, earlier_below_node, by_owner=True)
 
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         rows = []

@@ -4,12 +4,15 @@ A text is a row of symbols, and a window is a fixed number of them. Of all short
 grams inside a window, the one with the lowest hash is its anchor. Equal windows
 have equal anchors, and neighbouring windows mostly share one. So the first pass
 sends a short key for each anchor and learns which occur twice, as a bit map of
-bounded size. The second pass sends a full key for each window whose anchor the
-map holds, and is exact (64-bit hashes). When the map fills up, more windows are
-sent than need be, but none is missed.
-
-In both passes a block of texts sends each distinct key once, so a key that a third
-of all texts share is sent once by each block. In the second pass the task for a
+bounded size. Short grams are often common where the text around them is not. So the
+second pass takes, for every few neighbouring windows of such an anchor, the long
+core that all of them contain, and learns in the same way which cores occur twice.
+The third pass sends a full key for each window whose core the map holds, and is
+exact (64-bit hashes). When a map fills up, more windows are sent than need be, but
+none is missed.
+
+In all passes a block of texts sends each distinct key once, so a key that a third
+of all texts share is sent once by each block. In the last pass the task for a
 range of keys answers with one bit for each.
 """
 
@@ -36,7 +39,7 @@ Symbols = Callable[[str], np.ndarray]
 
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
-BLOCK_CHARS = 3_000_000
+BLOCK_CHARS = 2_000_000
 KEYS_PER_RANGE = 1_000_000
 
 
@@ -66,6 +69,10 @@ class Roller:
         stretch = self.sums[length:] - self.sums[:-length]
         return mixed(stretch * self.inverses[: len(stretch)])
 
+    def hashes_at(self, places: np.ndarray, length: int) -> np.ndarray:
+        """Those of ``hashes`` at the given places."""
+        return mixed((self.sums[places + length] - self.sums[places]) * self.inverses[places])
+
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every ``width`` values in a row."""
@@ -76,18 +83,19 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (width - have)], x[width - have :]) if width > have else x
 
 
-def anchor_runs(symbols: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """Runs (start, count) of neighbouring windows with one anchor, and the hash of each anchor."""
-    if len(symbols) < window:
-        return np.zeros((0, 2), np.int32), np.zeros(0, np.uint64)
-    grams = Roller(symbols).hashes(gram)
+def anchor_runs(text: Roller, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs (start, count) of neighbouring windows with one anchor, and the place and hash of each anchor."""
+    if len(text.sums) <= window:
+        return np.zeros((0, 2), np.int32), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    grams = text.hashes(gram)
     low = np.uint64(0xFFFFFFFF)
     ranked = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)  # ties go to the first
     anchors = sliding_minimum(ranked, window - gram + 1) & low
     starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
     counts = np.diff(np.r_[starts, len(anchors)])
+    places = anchors[starts].astype(np.int64)
     # Anchors are the lowest hashes around; scrambled again, they spread over the whole map.
-    return np.column_stack([starts, counts]).astype(np.int32), mixed(grams[anchors[starts].astype(np.int64)])
+    return np.column_stack([starts, counts]).astype(np.int32), places, mixed(grams[places])
 
 
 def ranges_of(runs: np.ndarray) -> np.ndarray:
@@ -258,25 +266,43 @@ def blocks(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[tupl
             yield batch.slice(start), some
 
 
-def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, gram: int, judge: Judge, by_owner: bool) -> DataFrame:
+def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, gram: int, spread: int, judge: Judge, by_owner: bool) -> DataFrame:
     """(row, runs): for each text the starts of its windows that occur elsewhere, as runs of (start, count) in int32 pairs.
 
-    ``docs`` has row (a hash of the text), owner and text. With ``by_owner`` only windows that a smaller owner
-    has too are returned.
+    ``docs`` has row (a hash of the text), owner and text. Up to ``spread`` neighbouring
+    windows share a core. With ``by_owner`` only windows that a smaller owner has too
+    are returned.
     """
+    share = docs.sparkSession.sparkContext.broadcast
     units = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    anchors = repeated_anchors(docs, lambda text: anchor_runs(symbols(text), window, gram)[1])
-    anchors = docs.sparkSession.sparkContext.broadcast(anchors)
+    anchors = share(repeated_anchors(docs, lambda text: anchor_runs(Roller(symbols(text)), window, gram)[2]))
+    core = window - spread + 1
+
+    def candidates(text: Roller) -> tuple[np.ndarray, np.ndarray]:
+        """Windows whose anchor repeats, and where the core of each starts: at a multiple of ``spread`` before the anchor."""
+        runs, places, anchor = anchor_runs(text, window, gram)
+        held = anchors.value.holds(anchor)
+        windows = ranges_of(runs[held])
+        return windows, windows + (np.repeat(places[held], runs[held, 1]) - windows) % spread
+
+    def core_keys(text: str) -> np.ndarray:
+        rolled = Roller(symbols(text))
+        return rolled.hashes_at(np.unique(candidates(rolled)[1]), core)
+
+    cores = share(repeated_anchors(docs, core_keys))
     names = ["row", "owner", "runs", "keys"]
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, symbols):
             runs, keys = [], []
-            for text in texts:
-                own, anchor = anchor_runs(text, window, gram)
-                own = np.ascontiguousarray(own[anchors.value.holds(anchor)])
-                runs.append(own.tobytes())
-                keys.append(Roller(text).hashes(window)[ranges_of(own)].tobytes() if len(own) else b"")
+            for text in map(Roller, texts):
+                windows, starts = candidates(text)
+                windows = windows[cores.value.holds(text.hashes_at(starts, core))]
+                runs.append(runs_of(windows).tobytes())
+                keys.append(text.hashes_at(windows, window).tobytes())
             yield pa.RecordBatch.from_arrays([batch["row"], batch["owner"], pa.array(runs, pa.binary()), pa.array(keys, pa.binary())], names)
 
-    return occurring_elsewhere(docs, send_windows, judge, int(max(16, units // (8 * KEYS_PER_RANGE))), by_owner)
+    found = checkpointed(occurring_elsewhere(docs, send_windows, judge, int(max(16, units // (8 * KEYS_PER_RANGE))), by_owner))
+    anchors.destroy()
+    cores.destroy()
+    return found
