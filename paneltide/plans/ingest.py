@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -33,7 +33,7 @@ from pyspark.sql.types import (
 
 from paneltide.config import new_output_path, path_exists
 from paneltide.operators.clean import select_series
-from paneltide.operators.quality import CELL_KEYS
+from paneltide.operators.quality import CELL_KEYS, extract_reconciliation
 from paneltide.plans.panel import WIDE_COLUMNS, load_extracts, load_feed
 from paneltide.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, PANEL_SERIES, PRICE_CENTS_LABEL
 from paneltide.sources.feed import observations, target_rows
@@ -216,6 +216,7 @@ def wide_upsert_run(feed: DataFrame, manifest: DataFrame, root: str, max_extract
     def delta(rows: DataFrame) -> DataFrame:
         return wide_delta(observations(target_rows(rows))).select(*_state_columns())
 
+    manifest = manifest.join(withdrawn_extracts(feed.sparkSession, root), "extract_id", "left_anti")
     applied = apply_pending(feed, manifest, root, delta, max_extracts)
     if applied and len(_recent_batches(feed.sparkSession, root)) >= FOLD_EVERY:
         fold_batches(feed.sparkSession, root)
@@ -231,16 +232,16 @@ def _recent_batches(spark: SparkSession, root: str) -> list[str]:
     return [r["ingest_batch"] for r in batches.collect()]
 
 
-def fold_batches(spark: SparkSession, root: str) -> None:
-    """Write the wide state over all recorded batches as one version, which readers take in their place.
+def fold_batches(spark: SparkSession, root: str, state: DataFrame | None = None, number: int | None = None) -> None:
+    """Write the wide state over all recorded batches, or the given one, as one version, which readers take in their place.
 
     The list of its batches is written first. A stop in between leaves the earlier
     version in use, and a batch that is both in the fold and read beside it
     changes nothing.
     """
-    number = (current_version(spark, f"{root}/folded") or 0) + 1
+    number = number or (current_version(spark, f"{root}/folded") or 0) + 1
     batches = applied_extracts(spark, f"{root}/_applied").select("ingest_batch").distinct()
-    state = stored_state(spark, root)
+    state = stored_state(spark, root) if state is None else state
     write_version(batches, f"{root}/folded_batches", number)
     write_version(state, f"{root}/folded", number)
 
@@ -286,6 +287,59 @@ def wide_table_upsert(
     return read_wide_state(spark, root)
 
 
+# ------------------------------------------------------- withdrawn extracts
+
+
+def withdrawn_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Extracts withdrawn from the wide table at ``root``."""
+    if not path_exists(spark, f"{root}/_withdrawn"):
+        return spark.createDataFrame([], "extract_id long")
+    return spark.read.schema("extract_id long").parquet(f"{root}/_withdrawn").distinct()
+
+
+def withdraw_extracts(feed: DataFrame, extract_ids: DataFrame, root: str) -> None:
+    """Take the figures of some extracts out of the wide table at ``root``, and keep them out of later runs.
+
+    The extracts are recorded first. Then the area-years that any withdrawn extract
+    has rows for are built anew from the applied extracts that are left, and the
+    others stay as stored. A call that was stopped can be made again: it does the
+    same for all recorded extracts, and readers see the earlier table until it ends.
+    """
+    spark, keys = feed.sparkSession, ["area_code", "year"]
+    extract_ids.select(F.col("extract_id").cast("long")).write.mode("append").parquet(f"{root}/_withdrawn")
+    withdrawn = withdrawn_extracts(spark, root)
+    applied = applied_extracts(spark, f"{root}/_applied").select("extract_id").join(withdrawn, "extract_id", "left_anti")
+    rows = observations(target_rows(feed)).where("area_code IS NOT NULL")
+    touched = rows.join(withdrawn, "extract_id", "left_semi").select(*keys).distinct()
+    left = rows.join(applied, "extract_id", "left_semi").join(touched, keys, "left_semi")
+    state = stored_state(spark, root).join(touched, keys, "left_anti").unionByName(wide_delta(left))
+    # The list of folded batches must be a new one: a batch missing from it would bring its figures back.
+    last = max(current_version(spark, f"{root}/{part}") or 0 for part in ("folded", "folded_batches"))
+    fold_batches(spark, root, state, last + 1)
+
+
+def irregular_deliveries(feed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Extracts that landed with fewer rows than declared, or more than once."""
+    short = extract_reconciliation(feed, manifest).where("check = 'short'").select("extract_id")
+    return short.union(manifest.where("landings > 1").select("extract_id")).distinct()
+
+
+def extract_withdrawal(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, extract_ids: list[int] | None = None
+) -> DataFrame:
+    """The stored wide table after withdrawing some extracts, the irregular deliveries by default."""
+    root = new_output_path(spark, "wide_upsert", output_root)
+    feed, manifest = load_feed(spark, data_dir), load_extracts(spark, data_dir)
+    while wide_upsert_run(feed, manifest, root):
+        pass
+    if extract_ids is None:
+        faulty = irregular_deliveries(feed, manifest)
+    else:
+        faulty = spark.createDataFrame([(i,) for i in extract_ids], "extract_id long")
+    withdraw_extracts(feed, faulty, root)
+    return read_wide_state(spark, root)
+
+
 # ----------------------------------------------------------- stored profile
 
 PROFILE_PRECISION = 14  # sketches of 2^14 registers: a relative standard error of 0.8 %
@@ -299,6 +353,20 @@ def extract_profile(rows: DataFrame) -> DataFrame:
     return target_rows(rows).groupBy("extract_id").agg(F.count(F.lit(1)).alias("rows"), *sketches)
 
 
+def stored_profiles(spark: SparkSession, data_dir: str, output_root: str | None, max_extracts: int | None) -> DataFrame:
+    """The profiles of all landed extracts; only those that landed since the last call are read from the feed."""
+    root = new_output_path(spark, "extract_profiles", output_root)
+    feed, manifest = load_feed(spark, data_dir), load_extracts(spark, data_dir)
+    while apply_pending(feed, manifest, root, extract_profile, max_extracts):
+        pass
+    schema = spark.createDataFrame([], "extract_id long, rows long, series binary, areas binary, cells binary").schema
+    return read_applied(spark, root, schema)
+
+
+def _distinct(sketch: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(f"distinct_{sketch}")
+
+
 def stored_feed_profile(
     spark: SparkSession,
     data_dir: str,
@@ -311,10 +379,23 @@ def stored_feed_profile(
     sketches with the stored ones. Distinct counts have a relative standard error
     of 0.8 %; the row count is exact.
     """
-    root = new_output_path(spark, "extract_profiles", output_root)
-    feed, manifest = load_feed(spark, data_dir), load_extracts(spark, data_dir)
-    while apply_pending(feed, manifest, root, extract_profile, max_extracts):
-        pass
-    schema = spark.createDataFrame([], "extract_id long, rows long, series binary, areas binary, cells binary").schema
-    counts = [F.hll_sketch_estimate(F.hll_union_agg(c)).alias(f"distinct_{c}") for c in ("series", "areas", "cells")]
-    return read_applied(spark, root, schema).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), *counts)
+    profiles = stored_profiles(spark, data_dir, output_root, max_extracts)
+    return profiles.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), *map(_distinct, ("series", "areas", "cells")))
+
+
+def release_profile(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    max_extracts: int | None = None,
+) -> DataFrame:
+    """Extracts, rows and distinct areas and cells per release, and of all releases in a row without a label.
+
+    It answers from the profiles stored per extract, with the same errors as
+    ``stored_feed_profile``. An area in several releases counts once overall.
+    """
+    profiles = stored_profiles(spark, data_dir, output_root, max_extracts)
+    releases = load_extracts(spark, data_dir).select("extract_id", "release_label").join(profiles, "extract_id", "left")
+    return releases.rollup("release_label").agg(
+        F.count(F.lit(1)).alias("extracts"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), *map(_distinct, ("areas", "cells"))
+    )

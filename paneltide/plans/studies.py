@@ -9,9 +9,10 @@ from paneltide.config import materialize
 from paneltide.functions.numeric import parse_numeric, safe_ratio
 from paneltide.operators import quality, regression
 from paneltide.operators.clean import fill_missing, finalize_panel, select_series
+from paneltide.operators.ordering import numbered
 from paneltide.operators.reshape import first_per_key, pivot_first
 from paneltide.plans.ingest import merge_wide, wide_delta, wide_state_panel_form
-from paneltide.plans.panel import feed_observations, load_extracts, load_feed, panel_from_feed, wide_before_fill
+from paneltide.plans.panel import feed_observations, load_extracts, load_feed, panel_from_feed, price_filled_wide, wide_before_fill
 from paneltide.plans.reports import model_frame
 from paneltide.schemas import FIRST_YEAR, LAST_YEAR, PANEL_SERIES, PRICE_CENTS_LABEL
 from paneltide.sources.feed import observations, target_rows
@@ -99,8 +100,8 @@ def price_change_between_years(
     )
 
 
-def period_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly totals as they stood at the end of each calendar year in which extracts landed.
+def area_years_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area-years with a volume as they stood at the end of each calendar year in which extracts landed.
 
     Every area-year is first reduced to its first values per landing year. Only
     these few rows are repeated for the later year-ends that know them.
@@ -112,7 +113,12 @@ def period_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     known = wide_delta(obs, ("landed_year", "area_code", "year"))
     known = known.withColumn("as_of_year", F.explode(F.filter(year_ends.cast("array<int>"), lambda y: y >= F.col("landed_year"))))
     state = merge_wide(known, ("as_of_year", "area_code", "year"))
-    panel = wide_state_panel_form(state, "as_of_year").where("volume IS NOT NULL")
+    return wide_state_panel_form(state, "as_of_year").where("volume IS NOT NULL")
+
+
+def period_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly totals as they stood at the end of each calendar year in which extracts landed."""
+    panel = area_years_as_of(spark, data_dir)
     keys = ["as_of_year", "year"]
     totals = panel.groupBy(*keys).agg(F.count(F.lit(1)).alias("areas"), *[F.sum(c).alias(c) for c in ("volume", "capacity", "revenue")])
     return totals.select(
@@ -121,6 +127,48 @@ def period_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def yield_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in pooled yield, split into yields within areas, colonies shifting between areas, and turnover.
+
+    An area-year counts for its own year and as the starting point of the next one.
+    The weighted sums over continuing areas then need one aggregation per year.
+    """
+    panel = panel_from_feed(spark, data_dir).where("capacity > 0")
+    sides = panel.select("area_code", "volume", "capacity", F.posexplode(F.array(F.col("year"), F.col("year") + 1)).alias("earlier", "year"))
+    pick = lambda c, earlier: F.max(F.when(F.col("earlier") == earlier, F.col(c)))
+    areas = sides.groupBy("area_code", "year").agg(
+        pick("volume", 0).alias("v1"), pick("capacity", 0).alias("c1"), pick("volume", 1).alias("v0"), pick("capacity", 1).alias("c0")
+    )
+    rise, height = F.col("v1") / F.col("c1") - F.col("v0") / F.col("c0"), F.col("v1") / F.col("c1") + F.col("v0") / F.col("c0")
+    continuing = F.col("c0").isNotNull() & F.col("c1").isNotNull()
+    # An average over continuing areas, weighted by the colonies of one of the two years.
+    mean = lambda x, weight: F.coalesce(safe_ratio(F.sum(x * F.col(weight)), F.sum(F.when(continuing, F.col(weight)))), F.lit(0.0))
+    years = areas.groupBy("year").agg(
+        (F.sum("v0") / F.sum("c0")).alias("previous_yield"),
+        (F.sum("v1") / F.sum("c1")).alias("pooled_yield"),
+        ((mean(rise, "c1") + mean(rise, "c0")) / 2).alias("within"),
+        ((mean(height, "c1") - mean(height, "c0")) / 2).alias("shift"),
+    )
+    change = F.col("pooled_yield") - F.col("previous_yield")
+    return years.where("previous_yield IS NOT NULL AND pooled_yield IS NOT NULL").select(
+        "year", "previous_yield", "pooled_yield", change.alias("change"), "within", "shift",
+        (change - F.col("within") - F.col("shift")).alias("turnover"),
+    )
+
+
+def withheld_capacity_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the share of colonies in area-years that the panel leaves out because their volume is missing."""
+    wide = price_filled_wide(feed_observations(spark, data_dir)).where(F.col("year") <= LAST_YEAR)
+    dropped = F.col("volume").isNull()
+    years = wide.groupBy("year").agg(
+        F.count(F.lit(1)).alias("areas"),
+        F.count_if(dropped).alias("dropped_areas"),
+        F.coalesce(F.sum("capacity"), F.lit(0.0)).alias("capacity"),
+        F.coalesce(F.sum(F.when(dropped, F.col("capacity"))), F.lit(0.0)).alias("dropped_capacity"),
+    )
+    return years.withColumn("dropped_share", safe_ratio("dropped_capacity", "capacity"))
+
+
 # ---------------------------------------------------------------- unit checks
 
 
@@ -148,3 +196,19 @@ def price_fixed_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = panel_from_feed(spark, data_dir).where("price IS NOT NULL AND unit_yield IS NOT NULL AND volume > 0")
     rows = panel.withColumn("log_volume", F.log("volume"))
     return regression.two_way_effects(rows, "price", ["unit_yield", "log_volume"], "area_code", "year", range(FIRST_YEAR, LAST_YEAR + 1))
+
+
+def price_by_scale_class(spark: SparkSession, data_dir: str, classes: int = 10) -> DataFrame:
+    """Price, yield and their correlation within classes of areas of similar volume, the smallest areas first."""
+    placed = numbered(model_frame(spark, data_dir), [], [F.col("mean_volume").asc(), F.col("area_code").asc()])
+    number = F.floor((F.col("position") - 1) * classes / F.col("group_rows")) + 1
+    varies = lambda c: F.min(c) < F.max(c)
+    spread = F.sqrt(F.var_pop("mean_yield")) * F.sqrt(F.var_pop("mean_price"))
+    return placed.groupBy(number.cast("int").alias("scale_class")).agg(
+        F.count(F.lit(1)).alias("areas"),
+        F.min("mean_volume").alias("min_volume"),
+        F.max("mean_volume").alias("max_volume"),
+        F.avg("mean_price").alias("mean_price"),
+        F.avg("mean_yield").alias("mean_yield"),
+        F.when(varies("mean_yield") & varies("mean_price"), safe_ratio(F.covar_pop("mean_yield", "mean_price"), spread)).alias("yield_price_corr"),
+    )

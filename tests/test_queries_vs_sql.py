@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import duckdb_rows, mismatches, reference_sql
-from paneltide.plans import exports, ingest, reports, studies
+from paneltide.plans import exports, ingest, reports, revisions, studies
 
 # Query name -> job; the streaming jobs are tested with their landing step elsewhere.
 JOBS = {
@@ -51,6 +51,10 @@ JOBS = {
     "price_change_between_years": studies.price_change_between_years,
     "period_totals_as_of": studies.period_totals_as_of,
     "strict_unit_overlap_check": studies.strict_unit_overlap_check,
+    "yield_change_decomposition": studies.yield_change_decomposition,
+    "withheld_capacity_share": studies.withheld_capacity_share,
+    "price_by_scale_class": studies.price_by_scale_class,
+    "revision_impact": revisions.revision_impact,
 }
 
 WRITING_JOBS = {
@@ -61,6 +65,10 @@ WRITING_JOBS = {
     "area_json_export": exports.area_json_export,
     "incremental_feed_ingest": ingest.incremental_feed_ingest,
     "wide_table_upsert": ingest.wide_table_upsert,
+    "extract_withdrawal": ingest.extract_withdrawal,
+    "catalog_measure_table": exports.catalog_measure_table,
+    "cell_value_history": revisions.cell_value_history,
+    "panel_release_changes": revisions.panel_release_changes,
 }
 
 
@@ -86,6 +94,11 @@ def test_writing_job_matches_sql(spark, sf001, out_root, name):
     _check(spark, sf001, name, WRITING_JOBS[name](spark, sf001, output_root=out_root))
 
 
+@pytest.mark.parametrize("name", sorted(WRITING_JOBS))
+def test_writing_job_matches_sql_on_odd_rows(spark, odd, out_root, name):
+    _check(spark, odd, name, WRITING_JOBS[name](spark, odd, output_root=out_root))
+
+
 def test_schemas_do_not_depend_on_data(spark, sf0001, sf001):
     for name, job in JOBS.items():
         assert job(spark, sf0001).schema == job(spark, sf001).schema, name
