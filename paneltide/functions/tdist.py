@@ -13,30 +13,42 @@ import math
 import numpy as np
 
 
-def _cosine_tail(angle: float, power: float) -> float:
-    """Integral of (cos x / cos angle)^power for x from ``angle`` to a right angle, by Gauss-Legendre panels.
+NODES, WEIGHTS = np.polynomial.legendre.leggauss(20)
+MOST_TAILS = 500  # computed at once, which bounds the memory for the panels
 
-    The range ends where the integrand has fallen to e^-60.
+
+def _cosine_tails(angles: np.ndarray, power: float) -> np.ndarray:
+    """Integrals of (cos x / cos angle)^power for x from each angle to a right angle, by Gauss-Legendre panels.
+
+    Each range ends where the integrand has fallen to e^-60.
     """
-    end = math.acos(math.cos(angle) * math.exp(-60.0 / power)) if power > 0 else math.pi / 2
-    nodes, weights = np.polynomial.legendre.leggauss(20)
-    edges = np.linspace(angle, end, 33)
-    half = np.diff(edges)[:, None] / 2
-    x = edges[:-1, None] + half * (1 + nodes)
-    values = np.exp(power * np.log(np.maximum(np.cos(x), 1e-300) / math.cos(angle)))
-    return float((half * weights * values).sum())
+    lowest = np.cos(angles)
+    ends = np.arccos(lowest * math.exp(-60.0 / power)) if power > 0 else np.full(len(angles), math.pi / 2)
+    edges = np.linspace(angles, ends, 33, axis=1)
+    half = np.diff(edges, axis=1)[:, :, None] / 2
+    x = edges[:, :-1, None] + half * (1 + NODES)
+    values = np.exp(power * np.log(np.maximum(np.cos(x), 1e-300) / lowest[:, None, None]))
+    return (half * WEIGHTS * values).sum(axis=(1, 2))
+
+
+def t_two_sided_ps(t: np.ndarray, df: float) -> np.ndarray:
+    """P(|T| >= |t|) for each t, with T of Student's t distribution with ``df`` degrees of freedom (1 or more)."""
+    out = np.where(np.isinf(t), 0.0, np.nan)
+    if df <= 0:
+        return np.full(len(t), np.nan)
+    whole = math.lgamma(0.5) + math.lgamma(df / 2) - math.lgamma((df + 1) / 2)
+    finite = np.flatnonzero(np.isfinite(t))
+    for at in range(0, len(finite), MOST_TAILS):
+        some = finite[at : at + MOST_TAILS]
+        angles = np.arctan(np.abs(t[some]) / math.sqrt(df))
+        scale = np.exp((df - 1) * np.log(np.cos(angles)) - whole)
+        out[some] = np.minimum(1.0, 2 * scale * _cosine_tails(angles, df - 1))
+    return out
 
 
 def t_two_sided_p(t: float, df: float) -> float:
     """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom (1 or more)."""
-    if math.isnan(t) or df <= 0:
-        return float("nan")
-    if math.isinf(t):
-        return 0.0
-    angle = math.atan(abs(t) / math.sqrt(df))
-    whole = math.lgamma(0.5) + math.lgamma(df / 2) - math.lgamma((df + 1) / 2)
-    scale = math.exp((df - 1) * math.log(math.cos(angle)) - whole)
-    return min(1.0, 2 * scale * _cosine_tail(angle, df - 1))
+    return float(t_two_sided_ps(np.array([t], float), df)[0])
 
 
 def t_cdf(t: float, df: float) -> float:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from paneltide.functions import tdist
-from paneltide.functions.tdist import t_quantile, t_two_sided_p
+from paneltide.functions.tdist import t_quantile, t_two_sided_p, t_two_sided_ps
 from paneltide.operators.clean import complete_cases, exclude_entities
 
 # The solve runs in a Python task; shipping this module and the t helpers by
@@ -214,33 +214,57 @@ def leave_one_out(df: DataFrame, y: str, xs: Sequence[str], entity: str = "area_
     """The first predictor's coefficient and p-value with each row left out in turn, and with all rows.
 
     Dropping a row changes the moments by a known amount, so every refit starts
-    from the same one row of moments and the data is never read again.
+    from the same one row of moments and the data is never read again. A batch of
+    rows is refitted at once.
     """
     rows, k, terms = complete_cases(df, [y, *xs]), len(xs), ["intercept", *xs]
     moments = regression_moments(rows, y, xs).first().asDict()
     full = solve_moments(moments, k, terms, alpha)[1]["coef"]
-    n = moments["n"]
+    n = int(moments["n"])
     means = np.array([moments[f"m{i}"] for i in range(k + 1)], dtype=float)
-
-    def without(row: np.ndarray) -> dict:
-        away = row - means
-        left = {"n": n - 1} | {f"m{i}": means[i] - away[i] / (n - 1) for i in range(k + 1)}
-        for i in range(k + 1):
-            for j in range(i, k + 1):
-                c = (moments[f"c{i}_{j}"] * n - away[i] * away[j] * n / (n - 1)) / (n - 1)
-                # What is left of a variance after all of it went is rounding noise.
-                left[f"c{i}_{j}"] = 0.0 if i == j and c <= 1e-12 * moments[f"c{i}_{j}"] else c
-        return solve_moments(left, k, terms, alpha)[1]
+    every = np.array([[moments[f"c{min(i, j)}_{max(i, j)}"] for j in range(k + 1)] for i in range(k + 1)], dtype=float)
 
     def refit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            fits = [without(row) if n > 1 else {"coef": None, "p": None} for row in batch[[*xs, y]].to_numpy(float)]
-            columns = {name: pd.array([f[name] for f in fits], "Float64") for name in ("coef", "p")}
+            coef, p = refits_without(batch[[*xs, y]].to_numpy(float), n, means, every)
+            columns = {"coef": pd.array(coef, "Float64"), "p": pd.array(p, "Float64")}
             yield pd.DataFrame({entity: batch[entity], **columns, "full_coef": pd.array([full] * len(batch), "Float64")})
 
     return rows.select(entity, *xs, y).mapInPandas(refit, f"{entity} string, coef double, p double, full_coef double")
 
 
+def refits_without(rows: np.ndarray, n: int, means: np.ndarray, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first predictor's coefficient and p-value without each of ``rows``, by the rules of :func:`solve_moments`.
+
+    ``n``, ``means`` and the co-moments are those of all rows, the response last. NaN stands for no estimate.
+    """
+    k, left = len(means) - 1, n - 1
+    coef, p = np.full(len(rows), np.nan), np.full(len(rows), np.nan)
+    if left < k + 1:
+        return coef, p
+    away = rows - means
+    sums = moments * n - away[:, :, None] * away[:, None, :] * n / left
+    # What is left of a variance after all of it went is rounding noise.
+    own = np.arange(k + 1)
+    sums[:, own, own] = np.where(sums[:, own, own] / left <= 1e-12 * moments[own, own], 0.0, sums[:, own, own])
+    sizes = sums[:, own[:k], own[:k]]
+    solved = np.flatnonzero(np.isfinite(sums[:, :k, :k]).all(axis=(1, 2)) & (sizes > 0).all(axis=1))
+    scale = 1.0 / np.sqrt(sizes[solved])
+    correlations = sums[solved, :k, :k] * scale[:, :, None] * scale[:, None, :]
+    solved = solved[np.linalg.eigvalsh(correlations).min(axis=1) >= _COLLINEAR_TOL]
+    sxx, sxy, syy = sums[solved, :k, :k], sums[solved, :k, k], sums[solved, k, k]
+    inverse = np.linalg.inv(sxx)
+    beta = np.einsum("rij,rj->ri", inverse, sxy)
+    coef[solved] = beta[:, 0]
+    free = left - k - 1
+    if free > 0:
+        rest = np.maximum(syy - 2.0 * (beta * sxy).sum(axis=1) + np.einsum("ri,rij,rj->r", beta, sxx, beta), 0.0)
+        errors = np.sqrt(np.maximum(rest / free * inverse[:, 0, 0], 0.0))
+        t = np.divide(beta[:, 0], errors, out=np.full(len(errors), np.nan), where=errors > 0)
+        p[solved] = t_two_sided_ps(t, free)
+    return coef, p
+
+
 def two_way_effects(
     df: DataFrame, y: str, xs: Sequence[str], entity: str, period: str, periods: Sequence[int], alpha: float = 0.05
 ) -> DataFrame:

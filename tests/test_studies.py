@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -29,6 +31,21 @@ def test_a_predictor_that_only_the_left_out_row_moves_has_no_coefficient(spark):
     assert {r.area_code: r.coef is None for r in found.collect()} == {f"A{i}": i == 0 for i in range(6)}
 
 
+def test_many_rows_are_refitted_at_once():
+    """100,000 refits end within seconds and equal those that start from the moments of the rows that remain."""
+    random = np.random.default_rng(3)
+    rows = random.normal(size=(100_000, 3)) @ np.array([[1.0, 0.4, 0.2], [0.0, 1.0, -0.3], [0.0, 0.0, 2.0]]) + [5.0, 40.0, 2.0]
+    start = time.process_time()
+    coef, p = regression.refits_without(rows, len(rows), rows.mean(0), np.cov(rows.T, bias=True))
+    assert time.process_time() - start < 60
+    for i in (0, 777, 99_999):
+        left = np.delete(rows, i, axis=0)
+        means, moments = left.mean(0), np.cov(left.T, bias=True)
+        row = {"n": len(left)} | {f"m{a}": means[a] for a in range(3)} | {f"c{a}_{b}": moments[a, b] for a in range(3) for b in range(a, 3)}
+        fit = regression.solve_moments(row, 2, ["intercept", "a", "b"], 0.05)[1]
+        assert (coef[i], p[i]) == pytest.approx((fit["coef"], fit["p"]), rel=1e-7)
+
+
 def test_area_and_year_effects_equal_a_fit_with_indicators(spark, sf0001):
     panel = reports.panel_from_feed(spark, sf0001).where("price IS NOT NULL AND unit_yield IS NOT NULL AND volume > 0").toPandas()
     effects = [panel.area_code == a for a in panel.area_code.unique()] + [panel.year == y for y in panel.year.unique()]
