@@ -4,10 +4,9 @@ Each is restartable from its checkpoint without losing or doubling rows. No
 watermark is set, so no row is dropped for arriving late, and every key's state is
 kept.
 
-- **Counts** (cell first values, coverage) are Structured Streaming aggregates.
-- **First values** (the area-year wide table behind yearly totals and
-  concentration) are a stateful operator, which returns an area-year only when a
-  figure changes one of its first values.
+All are Structured Streaming aggregates. That of first values (the area-year wide
+table behind yearly totals and concentration) returns an area-year only when a
+figure changes one of its first values.
 
 Each micro-batch's changed keys go to a folder of its own, which a repeated batch
 writes again. Readers take each key's latest batch. Every so many batches all
@@ -17,12 +16,12 @@ long the stream runs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import TimerValues
 from pyspark.sql.types import LongType, StructField, StructType
 
 from paneltide.config import materialize, new_output_path, path_exists
@@ -155,43 +154,23 @@ def read_coverage_counts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------- first-value state
 
 
-class FirstValues(StatefulProcessor):
-    """Keeps each area-year's first value per measure, and returns the area-year when one of them changes.
+def first_values_stream(stream: DataFrame) -> DataFrame:
+    """Area-years whose first values change, with their state columns.
 
     A figure with a smaller row_seq than the one kept replaces it, however late it
-    arrives. Republished and later figures change nothing and return nothing.
+    arrives. Each first value carries the time of the micro-batch that brought it, so
+    an area-year to which a batch brings only copies and later figures is left out.
     """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        columns = ", ".join(f"{m} double, {m}_seq long" for m in STATE_SERIES)
-        self.kept = handle.getValueState("first_values", columns)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timer_values: TimerValues) -> Iterator[Row]:
-        names = [n for m in STATE_SERIES for n in (m, f"{m}_seq")]
-        before = self.kept.get() if self.kept.exists() else (None,) * len(names)
-        first = dict(zip(names, before, strict=True))
-        for row in rows:
-            seq = f"{row.measure}_seq"
-            if first[seq] is None or row.row_seq < first[seq]:
-                first[row.measure], first[seq] = row.value, row.row_seq
-        after = tuple(first.values())
-        if after != tuple(before):
-            self.kept.update(after)
-            yield Row(area_code=key[0], year=key[1], **first)
-
-    def close(self) -> None:
-        pass
-
-
-def first_values_stream(stream: DataFrame) -> DataFrame:
-    """Area-years whose first values change, with their state columns."""
     rows = select_series(observations(target_rows(stream)), list(STATE_SERIES.values()), source="SURVEY")
-    measure = F.create_map(*[F.lit(x) for name, label in STATE_SERIES.items() for x in (label, name)])
-    figures = rows.where("area_code IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL").select(
-        "area_code", "year", measure[F.col("short_desc")].alias("measure"), "value", "row_seq"
+    now = F.current_timestamp()  # the same throughout a micro-batch, also when it is run again
+    figures = rows.where("area_code IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL").withColumn("arrived", now)
+    figure = F.struct("row_seq", "arrived", "value")
+    firsts = figures.groupBy("area_code", "year").agg(
+        *[F.min(F.when(F.col("short_desc") == label, figure)).alias(name) for name, label in STATE_SERIES.items()]
     )
-    schema = wide_delta_schema(stream.sparkSession)
-    return figures.groupBy("area_code", "year").transformWithState(FirstValues(), schema, "Update", "None")
+    changed = reduce(or_, [F.col(name)["arrived"].eqNullSafe(now) for name in STATE_SERIES])
+    columns = [c for m in STATE_SERIES for c in (F.col(m)["value"].alias(m), F.col(m)["row_seq"].alias(f"{m}_seq"))]
+    return firsts.where(changed).select("area_code", "year", *columns)
 
 
 def start_wide_table(

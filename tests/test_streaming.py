@@ -176,6 +176,13 @@ def test_figures_that_change_nothing_are_not_written(spark, landing, tmp_path):
     assert [tuple(r) for r in changes] == [(0, 1000.0)]
 
 
+def test_first_values_of_a_stream_need_no_python_worker(spark, landing):
+    """A call to Python for each area-year would make a large first batch last for hours."""
+    changed = feed_stream.first_values_stream(feed_stream.feed_stream(spark, f"{landing}/*"))
+    plan = changed._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Python" not in plan and "TransformWithState" not in plan
+
+
 def test_jobs_stream_the_feed_of_a_data_folder(spark, sf0001, tmp_path):
     root = str(tmp_path)
     for _ in range(2):  # the second run finds nothing new
