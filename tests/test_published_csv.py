@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paneltide.plans import exports
 from paneltide.schemas import PANEL_SERIES
-from paneltide.sources.published_csv import MissingColumns, read_published_csv
+from paneltide.sources.published_csv import MissingColumns, files_by_header, read_published_csv
 
 VOLUME, YIELD = PANEL_SERIES["volume"], PANEL_SERIES["unit_yield"]
 
@@ -53,6 +53,18 @@ def test_large_files_are_shared_by_tasks_and_keep_their_line_order(spark, tmp_pa
     assert {r.area_code: r.volume for r in panel} == {" A ": 1000.0, "B": 1000.0}
 
 
+def test_small_files_are_not_searched_line_by_line(spark, tmp_path):
+    """Their headers alone group them, whatever ends their lines; an empty file is left out."""
+    columns = list(_row(1, VOLUME, "1"))
+    _write(tmp_path, "a.csv", columns, _row(1, VOLUME, "1", area_name="north"))
+    _write(tmp_path, "b.csv", columns, _row(2, VOLUME, "2"))
+    (tmp_path / "c.csv").write_bytes((tmp_path / "a.csv").read_bytes().replace(b"\n", b"\r\n"))
+    (tmp_path / "d.csv").touch()
+    groups = files_by_header(spark, str(tmp_path))
+    assert [[f[-5:] for f in files] for files in groups.values()] == [["a.csv", "b.csv", "c.csv"]]
+    assert sorted(r.value_text for r in read_published_csv(spark, str(tmp_path)).collect()) == ["1", "1", "2"]
+
+
 def test_a_file_without_a_needed_column_stops_the_read(spark, tmp_path):
     columns = [c for c in _row(1, VOLUME, "1") if c != "value_text"]
     _write(tmp_path, "a.csv", columns, _row(1, VOLUME, "1"))
