@@ -3,9 +3,9 @@
 A text's statistics are simple counts. Two fixed rules reject texts that are
 very short or mostly repetition. The isolation forest judges the rest: random
 splits part unusual statistics from the others early, so a short path through
-the trees marks an anomaly. The trees grow on
-texts labelled good, and the path length below which a text is rejected is set on
-all labelled rows.
+the trees marks an anomaly. As the method has it, each tree grows on a few texts of
+its own, drawn from all that are labelled good. The score from which a text is
+rejected is set on every labelled text.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ SYMBOLS = b"#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MARKS = b"!?"
 DIGITS = b"0123456789"
+TREES, TREE_ROWS = 50, 256
+STEPS = 10_000  # scores from 0 to 1 are told apart in this many steps to set a threshold
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_digits"]
 
 
@@ -86,7 +88,7 @@ class IsolationForest:
     threshold: float = 1.0
 
     @classmethod
-    def fit(cls, rows: np.ndarray, trees: int = 200, sample: int = 256, seed: int = 7) -> IsolationForest:
+    def fit(cls, rows: np.ndarray, trees: int = 200, sample: int = TREE_ROWS, seed: int = 7) -> IsolationForest:
         random = np.random.default_rng(seed)
         levels = max(1, int(np.ceil(np.log2(max(2, min(sample, len(rows)))))))
         shape = (trees, 2 ** (levels + 1) - 1)
@@ -122,64 +124,90 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.feature) / self.scale)
 
 
-def calibrated_threshold(scores: np.ndarray, good: np.ndarray, lost: float) -> float:
+def calibrated_threshold(good: np.ndarray, bad: np.ndarray, lowest: np.ndarray, highest: np.ndarray, lost: float) -> float:
     """The lowest score to reject at which no more than ``lost`` of the good rows go.
 
-    Among the thresholds that keep this bound, it is the one that gains the
-    most bad rows for each good one lost.
+    ``good`` and ``bad`` count the rows at each of some ascending steps, and ``lowest`` and
+    ``highest`` are the scores at its ends. Among the thresholds that keep this bound, it
+    is the one that gains the most bad rows for each good one lost.
     """
-    if not good.any() or good.all():
+    if not good.sum() or not bad.sum():
         return float("inf")
-    steps = np.unique(scores)
-    kept_good, kept_bad = np.sort(scores[good]), np.sort(scores[~good])
-    false = 1 - np.searchsorted(kept_good, steps) / len(kept_good)
-    true = 1 - np.searchsorted(kept_bad, steps) / len(kept_bad)
+    false, true = (np.cumsum(n[::-1])[::-1] / n.sum() for n in (good, bad))
     gain = np.where(false <= lost, true - 5 * false, -1.0)
     best = int(gain.argmax())
     if gain[best] <= 0:
         return float("inf")
-    below = steps[best - 1] if best else steps[best]
-    return float((steps[best] + below) / 2)
+    below = highest[best - 1] if best else lowest[best]
+    return float((lowest[best] + below) / 2)
 
 
 class QualityForests:
     """One forest for each statistic and one for all together; any of them can reject a text.
 
     A text that is odd in one respect only would look usual to most trees of the
-    joint forest.
+    joint forest. Thresholds come from the rows given, until ``calibrate`` sets them by more.
     """
 
     def __init__(self, features: np.ndarray, good: np.ndarray, lost: float):
         each = [[j] for j in range(features.shape[1])]
-        self.parts = []
-        for columns in [*each, sum(each, [])]:
-            forest = IsolationForest.fit(features[good][:, columns], trees=50)
-            forest.threshold = calibrated_threshold(forest.score(features[:, columns]), good, lost)
-            self.parts.append((columns, forest))
+        self.parts = [(columns, IsolationForest.fit(features[good][:, columns], trees=TREES)) for columns in [*each, sum(each, [])]]
+        self.calibrate(self.tally(features, good), lost)
+
+    def tally(self, features: np.ndarray, good: np.ndarray) -> np.ndarray:
+        """Rows of forest, step of the score, how many good and bad texts are at it, and their lowest and highest score."""
+        rows = []
+        for number, (columns, forest) in enumerate(self.parts):
+            scores = forest.score(features[:, columns])
+            order = np.argsort(scores)
+            scores = scores[order]
+            steps, starts = np.unique(np.floor(scores * STEPS), return_index=True)
+            counts = [np.add.reduceat(some[order].astype(np.float64), starts) for some in (good, ~good)]
+            ends = np.r_[starts[1:], len(scores)] - 1
+            rows.append(np.column_stack([np.full(len(steps), number), steps, *counts, scores[starts], scores[ends]]))
+        return np.concatenate(rows)
+
+    def calibrate(self, tally: np.ndarray, lost: float) -> None:
+        """Set each forest's threshold by the summed ``tally`` of all labelled texts; ``lost`` bounds the share of good ones it rejects."""
+        for number, (_, forest) in enumerate(self.parts):
+            own = tally[tally[:, 0] == number]
+            forest.threshold = calibrated_threshold(*own[np.argsort(own[:, 1])].T[2:], lost)
 
     def excess(self, features: np.ndarray) -> np.ndarray:
         """How far the most alarmed forest's score lies above its threshold; 0 or more rejects."""
         return np.max([np.maximum(f.score(features[:, c]) - f.threshold, -1.0) for c, f in self.parts], axis=0)
 
 
-def fit_forests(sample: DataFrame, lost: float = 0.01) -> QualityForests | None:
-    """Forests and their thresholds from a bounded sample with the counts and ``quality`` (1 good, 0 bad).
+def fit_forests(labelled: DataFrame, lost: float = 0.01) -> QualityForests | None:
+    """Forests and their thresholds from all rows with ``doc_id``, the counts and ``quality`` (1 good, 0 bad).
 
-    ``lost`` bounds the share of good texts that any one of them rejects.
+    The driver gets the few rows that the trees grow on, and how many texts have each score.
     """
-    rows = np.array([tuple(r) for r in sample.select(*COUNTS, "quality").collect()], np.int64).reshape(-1, len(COUNTS) + 1)
-    good = rows[:, -1] == 1
-    return QualityForests(rule_features(rows[:, :-1]), good, lost) if good.sum() >= 20 else None
-
-
-def judge_quality(
-    docs: DataFrame, labels: DataFrame, min_words: int = 50, max_repeat_pct: int = 50, sample_rows: int = 20_000
-) -> DataFrame:
+    good = evenly_drawn(labelled.where("quality = 1"), "doc_id", TREES * TREE_ROWS).select(*COUNTS).collect()
+    if len(good) < 20:
+        return None
+    forests = QualityForests(rule_features(np.array(good, np.int64)), np.ones(len(good), bool), lost)
+    shared = labelled.sparkSession.sparkContext.broadcast(forests)
+    names = ["forest", "step", "good", "bad", "lowest", "highest"]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                *counts, quality = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+                rows = shared.value.tally(rule_features(np.column_stack(counts)), quality == 1)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], names)
+
+    tallied = labelled.select(*COUNTS, "quality").mapInArrow(tally, ", ".join(f"{n} double" for n in names))
+    summed = tallied.groupBy("forest", "step").agg(F.sum("good"), F.sum("bad"), F.min("lowest"), F.max("highest")).collect()
+    forests.calibrate(np.array(summed), lost)
+    return forests
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, min_words: int = 50, max_repeat_pct: int = 50) -> DataFrame:
     """Each document's counts, whether a fixed rule rejects it, how far its anomaly score exceeds the bound, and whether it is kept.
 
-    ``labels`` gives ``quality`` for some ``doc_id``. The forest is grown and its
-    threshold set on at most ``sample_rows`` labelled documents, drawn evenly by
-    a hash of the id; every document is judged, by its whole text. Null and empty
+    ``labels`` gives ``quality`` for some ``doc_id``. All labelled documents set the
+    thresholds; every document is judged, by its whole text. Null and empty
     texts have no words and fail the length rule. With fewer than 20 good labelled
     rows, or no bad ones, only the fixed rules reject. Repeated rows give repeated
     results, and an empty table gives no rows.
@@ -187,8 +215,7 @@ def judge_quality(
     text_counts = F.arrow_udf(count_texts, ", ".join(f"{name} long" for name in COUNTS))
     counted = checkpointed(docs.select("doc_id", text_counts("text").alias("c")).select("doc_id", "c.*"))
     known = labels.where("quality is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
-    sample = evenly_drawn(counted.join(known, "doc_id"), "doc_id", sample_rows)
-    forest = docs.sparkSession.sparkContext.broadcast(fit_forests(sample))
+    forest = docs.sparkSession.sparkContext.broadcast(fit_forests(checkpointed(counted.join(known, "doc_id"))))
 
     @F.arrow_udf("double")
     def anomaly(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:

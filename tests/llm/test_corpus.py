@@ -67,6 +67,22 @@ def test_forests_reject_odd_rows_and_keep_usual_ones():
     assert rejected[good].mean() < 0.06 and rejected[~good].mean() > 0.8
 
 
+def test_every_labelled_text_counts_for_the_thresholds(spark, monkeypatch):
+    """30,000 made-up rows of counts, every tenth of them bad by its many symbols."""
+    bad, tallies = F.col("id") % 10 == 0, []
+    of = {"n_words": F.lit(100), "word_chars": 400 + F.col("id") % 90, "n_symbols": F.when(bad, 60).otherwise(sum(F.col("id") % n for n in (7, 11, 13)))}
+    counts = [of.get(c, F.lit(0)).cast("long").alias(c) for c in quality.COUNTS]
+    labelled = spark.range(30_000).select(F.col("id").alias("doc_id"), *counts, F.when(bad, 0).otherwise(1).alias("quality"))
+    calibrate = quality.QualityForests.calibrate
+    monkeypatch.setattr(quality.QualityForests, "calibrate", lambda self, tally, lost: (tallies.append(tally), calibrate(self, tally, lost))[1])
+    forests = quality.fit_forests(labelled)
+    for number in range(len(forests.parts)):
+        assert tallies[-1][tallies[-1][:, 0] == number][:, 2:4].sum(0).tolist() == [27_000, 3_000]
+    rows = np.zeros((2, len(quality.COUNTS)), np.int64)
+    rows[:, :3] = [[100, 440, 60], [100, 440, 14]]
+    assert (forests.excess(quality.rule_features(rows)) >= 0).tolist() == [True, False]
+
+
 def test_quality_without_labels_uses_the_fixed_rules(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     judged = quality.judge_quality(docs, labels).collect()
