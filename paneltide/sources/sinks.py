@@ -30,7 +30,7 @@ def save_table(df: DataFrame, name: str, path: str, order_by: list[str] | None =
     data = write_version(df.sortWithinPartitions(*order_by) if order_by else df, path)
     columns = df.schema.toDDL()
     if spark.catalog.tableExists(name):
-        if spark.table(name).schema.toDDL() == columns:
+        if spark.table(name).schema.simpleString() == df.schema.simpleString():  # a stored table's columns all allow NULL
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{data}'")
             spark.catalog.refreshTable(name)
             return

@@ -143,6 +143,14 @@ def test_a_table_can_be_read_at_every_moment_of_a_rewrite(spark, out_root):
     assert spark.table("busy_table").columns == ["other"] and spark.table("busy_table").count() == 2
 
 
+def test_a_rewrite_with_equal_columns_does_not_drop_the_table(spark, out_root):
+    rows = spark.range(3)  # its column is never NULL, which a stored table does not keep
+    save_table(rows, "kept_table", f"{out_root}/t")
+    spark.sql("ALTER TABLE kept_table SET TBLPROPERTIES ('mark' = 'first')")
+    save_table(rows, "kept_table", f"{out_root}/t")
+    assert "first" in {r.value for r in spark.sql("SHOW TBLPROPERTIES kept_table").collect()}
+
+
 def test_an_unfinished_version_is_not_read(spark, out_root):
     write_version(spark.range(3), f"{out_root}/v")
     os.makedirs(version_path(f"{out_root}/v", 2))  # as a stopped write leaves it
