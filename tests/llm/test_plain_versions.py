@@ -113,3 +113,17 @@ def test_a_text_of_many_megabytes_loses_just_what_it_repeats(spark, by):
         # The blank behind the passage is the same in both texts, so it goes too.
         kept = {r[0]: bytes(r[1]).decode() for r in passages.remove_repeated_bytes(table).select("doc_id", "cut.kept").collect()}
         assert kept == {1: long[len(half) + 1 :], 2: "before after", 3: ""}
+
+
+@pytest.mark.parametrize("by", ["words", "bytes"])
+def test_texts_without_repeats_are_kept_without_python(spark, by):
+    texts = [None, "", " \t", "one", " two\x0bthree\x1cfour \n\r five\x00\xa0é ", *random_texts("ab é\t\n\x0b\x0c\r\x1c\x85", 40, 60, 9)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = (passages.remove_repeated_words if by == "words" else passages.remove_repeated_bytes)(table).select("doc_id", "cut.*")
+    plain = [(text or "").encode() for text in texts]
+    if by == "words":
+        expected = [(i, len(raw.split()), 0, b" ".join(raw.split()).decode()) for i, raw in enumerate(plain)]
+    else:
+        expected = [(i, len(raw), 0, 0, raw) for i, raw in enumerate(plain)]
+    assert sorted(map(tuple, found.collect())) == expected
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("[cut(") == 1  # for texts with repeats alone
