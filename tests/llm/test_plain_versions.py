@@ -10,10 +10,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
-from paneltide.llm import byte_bpe, chat, passages, personal_data, quality, simhash, vector_search
+from paneltide.llm import byte_bpe, chat, packing, passages, personal_data, quality, simhash, vector_search
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -127,3 +129,31 @@ def test_texts_without_repeats_are_kept_without_python(spark, by):
         expected = [(i, len(raw), 0, 0, raw) for i, raw in enumerate(plain)]
     assert sorted(map(tuple, found.collect())) == expected
     assert found._jdf.queryExecution().optimizedPlan().toString().count("[cut(") == 1  # for texts with repeats alone
+
+
+def word_ids(encoder: packing.WordEncoder, texts: list[str | None]) -> list[list[int]]:
+    ids, ends = encoder.encode(pa.array(texts, pa.string()))
+    return [some.tolist() for some in np.split(ids, ends[:-1])]
+
+
+@pytest.fixture(scope="module")
+def whole_tokenizer():
+    tokenizer = Tokenizer.from_str(packing.tokenizer_file())
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def test_word_ids_equal_those_of_the_tokenizer(whole_tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_PARTS", 2000)  # so that the encoder forgets now and then
+    encoder = packing.WordEncoder(packing.tokenizer_file(), end_id=1)
+    letters = "abSTsé ÉÀ×÷ßÿª'\\!.,-12\n\t\x0b\x0c\r\x1c\x85\xa0\u0301\u0331HhIİΣσЖж中</w>|_\x00\x7f"
+    texts = [None, "", " ", "It's <|endoftext|>, DON'T 2019!", *random_texts(letters, 3000, 30, 11)]
+    for some in (texts[:1], texts[:1500], texts[1500:]):
+        assert word_ids(encoder, some) == [[*whole_tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in some]
+
+
+def test_numbers_and_joined_words_are_encoded_by_their_parts(whole_tokenizer):
+    texts = ["In 2019, 3.14 (or 22/7)", "state-of-the-art E.G. a+b=c", "Élan... vital!"]
+    encoder = packing.WordEncoder(packing.tokenizer_file(), end_id=1)
+    encoder.whole = None  # the slow way, word by word, is not needed for these
+    assert word_ids(encoder, texts) == [[*whole_tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
