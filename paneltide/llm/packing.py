@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paneltide.llm.common import read_table, rewritten
+from paneltide.llm.common import read_table, rewritten, tidy
 from paneltide.llm.repeats import ranges_of
 
 REMEMBERED_PARTS = 600_000
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 2_000_000
 WORD_END = "</w>"
 
 WHITE, LETTERS, MARKS, WHOLE, DIGIT, END = range(6)
@@ -173,7 +173,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
         if not keep_words:
             words.forget()
 
-    encoded = rewritten(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, schema), "encoded")
+    encoded = rewritten(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tidy(encode), schema), "encoded")
     ends = F.max(F.col("start_in_part") + F.octet_length("token_bytes") / 4).cast("long")
     totals = encoded.groupBy("part").agg(ends.alias("n")).orderBy("part").collect()  # a number for each partition
     bases = dict(zip([r["part"] for r in totals], np.cumsum([0, *(r["n"] for r in totals)]).tolist(), strict=False))

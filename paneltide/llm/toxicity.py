@@ -18,13 +18,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paneltide.llm.common import evenly_drawn, read_table
+from paneltide.llm.common import evenly_drawn, read_table, tidy
 
 REMEMBERED_WORDS = 200_000
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 not_letters = re.compile(r"[\W\d_]+").sub
 
 
@@ -36,6 +37,13 @@ def word_parts(word: str) -> set[str]:
     return {word[:4], word[:5], word[:6]}
 
 
+def blocks_by_length(sizes: np.ndarray) -> list[np.ndarray]:
+    """The places of all texts, longest first, in blocks of a bounded total size (or one long text)."""
+    order = np.argsort(-sizes, kind="stable")
+    block = (np.cumsum(sizes[order]) - sizes[order]) // BLOCK_CHARS
+    return np.split(order, np.flatnonzero(np.diff(block)) + 1) if len(order) else []
+
+
 class WordTable:
     """The distinct words of the training texts, each with the numbers of its parts."""
 
@@ -127,17 +135,11 @@ class ToxicityField:
         return out
 
     def chances(self, texts: list[str]) -> list[np.ndarray]:
-        """``marginals`` of whole texts, for a bounded number of characters at a time (or one long text)."""
-        order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+        """``marginals`` of whole texts, block by block."""
         out: list[np.ndarray] = [np.zeros(0)] * len(texts)
-        start = size = 0
-        for end, i in enumerate(order, 1):
-            size += len(texts[i])
-            if size >= BLOCK_CHARS or end == len(order):
-                some = order[start:end]
-                for j, chance in zip(some, self.marginals(self.evidence(texts[j] for j in some)), strict=True):
-                    out[j] = chance
-                start, size = end, 0
+        for some in blocks_by_length(np.array([len(t) for t in texts], np.int64)):
+            for j, chance in zip(some, self.marginals(self.evidence(texts[j] for j in some)), strict=True):
+                out[j] = chance
         return out
 
     @staticmethod
@@ -218,17 +220,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityField) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("score double, spans array<struct<start:int,end:int>>")
+    @tidy
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            texts = [t.as_py() or "" for t in texts]
-            chances = shared.value.chances(texts)
-            spans = []
-            for text, chance in zip(texts, chances, strict=True):
-                hits = set(np.flatnonzero(chance >= 0.5).tolist())
-                words = enumerate(re.finditer(r"\S+", text)) if hits else ()
-                spans.append([{"start": m.start(), "end": m.end()} for i, m in words if i in hits])
+        for batch in batches:  # it may hold thousands of texts, so only a block of them is unpacked at a time
+            scores, spans = np.zeros(len(batch)), [[] for _ in range(len(batch))]
+            for some in blocks_by_length(pc.fill_null(pc.binary_length(batch), 0).to_numpy().astype(np.int64)):
+                texts = [batch[i].as_py() or "" for i in some.tolist()]
+                chances = shared.value.marginals(shared.value.evidence(texts))
+                scores[some] = shared.value.score(chances)
+                for place, text, chance in zip(some.tolist(), texts, chances, strict=True):
+                    if hits := set(np.flatnonzero(chance >= 0.5).tolist()):
+                        spans[place] = [{"start": m.start(), "end": m.end()} for i, m in enumerate(re.finditer(r"\S+", text)) if i in hits]
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.StructArray.from_arrays([pa.array(shared.value.score(chances)), pa.array(spans, kind)], ["score", "spans"])
+            yield pa.StructArray.from_arrays([pa.array(scores), pa.array(spans, kind)], ["score", "spans"])
+        shared.value.known.clear()
 
     judged = docs.withColumn("toxicity", judge("text"))
     return judged.withColumn("toxic_spans", F.col("toxicity.spans")).withColumn("toxicity", F.col("toxicity.score"))

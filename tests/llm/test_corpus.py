@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import platform
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,8 +18,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from paneltide.llm import byte_bpe, chat, packing, passages, personal_data, quality, simhash, toxicity, vector_search
-from paneltide.llm.common import evenly_drawn
+from paneltide.llm.common import evenly_drawn, tidy
 from paneltide.llm.components import connected_components
+from paneltide.llm.toxicity import BLOCK_CHARS, blocks_by_length
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -297,3 +300,29 @@ def test_every_stage_takes_odd_and_empty_tables(spark, odd, empty):
         out = stage(spark, table, odd)
         assert name == "packing" or out.columns == table.columns
         assert (out.count() == 0) == empty
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="only this C library gives memory back on request")
+def test_a_tidy_task_gives_back_the_memory_it_freed():
+    def resident() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    kept = []
+
+    def task(batches):
+        for _ in batches:
+            pieces = [bytes(2_000 + i % 7) for i in range(50_000)]
+            kept.append(pieces[-1])  # holds the end of the heap, so that nothing below it is given back unasked
+            yield len(pieces)
+
+    before = resident()
+    assert list(tidy(task)(iter([1]))) == [50_000]
+    assert resident() - before < 40_000_000
+
+
+def test_blocks_by_length_hold_every_text_once_and_stay_small():
+    sizes = np.array([0, 300_000, 5_000_000, 10, 700_000, 0, 900_000, 400_000])
+    blocks = blocks_by_length(sizes)
+    assert sorted(np.concatenate(blocks).tolist()) == list(range(len(sizes)))
+    assert all(sizes[b[:-1]].sum() <= BLOCK_CHARS for b in blocks)
+    assert blocks_by_length(sizes[:0]) == []
