op7_personal_data_spans: search texts once for each rule, from its rare sign

Symptom: Finding personal data took 819 CPU seconds per GB of documents, most of it in one stage that searches texts by rule.
Evidence: That stage used 278 s of JVM CPU on 0.51 GB. Patterns looked behind every character for the start of a word or address, and each search ran up to four times, as its matches were used in several places.
Fix: Patterns begin at a digit, @ or + and add the text before it afterwards. Matches are a column of their own, so each search runs once and only texts with matches are split.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1005 -> 338 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 57 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8633 -> 1778 s, shuffle 0.21 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 12.07 GB, longest task 152 -> 20 s, peak JVM execution memory of a task 105 -> 70 MB; with hot keys, at 0.6 GB of input CPU 413 -> 222 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.35 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 
 from paneltide.llm.common import checkpointed, read_table, restored, rewritten, set_aside
 
-# An address starts where its run of letters starts, or where the last match ended (\G).
-# Possessive quantifiers (++) keep the time linear in very long runs.
+# Each pattern starts with a digit or sign that most text lacks, so it is given up at once nearly everywhere.
+# What belongs to a match before that is added from HEADS: everything after the last character of that class.
+# An address needs some of it, and since the last match (\G). Possessive quantifiers (++) keep the time linear in very long runs.
 RULES = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "email": r"@(?<=[A-Za-z0-9._%+-]@)(?<!\G@)[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+IDENTIFIER = r"[0-9@]\S*+"
+HEADS = {"email": r"[^A-Za-z0-9._%+-]", "identifiers": r"\s"}
 # Groups of digits that belong to one number, as in "555 123 4567" or "030 / 12 34": how one ends, what is between (less than all that is kept of a gap), the next.
 GROUP_END, GROUP_GAP, NEXT_GROUP = r"[0-9)-]$", r"^[\x20()./-]{1,79}$", r"^\(?[0-9][^\p{L}@]*$"
 KINDS = [*RULES, "other"]
@@ -45,33 +47,43 @@ def is_valid(kind: str, found: Column) -> Column:
     return F.length(digits).between(8, 15) if kind == "phone" else F.lit(True)
 
 
-def matches(text: Column, pattern: str, context: bool = False) -> Column:
-    """All matches with their character offsets, and with the end of the text between them if ``context`` is set."""
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    extra = lambda gap: [F.lower(F.right(gap, F.lit(80))).alias("before")] if context else []
-    pairs = F.zip_with(
-        found, F.slice(gaps, F.lit(1), F.size(found)), lambda m, gap: F.struct(F.length(gap).alias("skip"), m.alias("found"), *extra(gap))
-    )
+def placed(text: Column, found: Column, pattern: str, head: str | None = None, context: bool = False) -> Column:
+    """``found``, all matches of ``pattern``, with their character offsets, and with the end of the text between them if ``context`` is set.
+
+    With ``head``, a match also takes the text before it, back to the last character of that class or to the match before.
+    """
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    before = lambda gap: F.regexp_replace(gap, f"(?s)^.*{head}", "") if head else F.lit("")
+    parts = F.zip_with(found, gaps, lambda m, gap: F.struct(gap.alias("gap"), before(gap).alias("head"), m.alias("found")))
     kind = "struct<start:int,end:int,found:string" + (",before:string>" if context else ">")
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
 
     def place(state: Column, m: Column) -> Column:
-        start = state["at"] + m["skip"]
-        end = start + F.length(m["found"])
-        fields = [start.alias("start"), end.alias("end"), m["found"].alias("found")] + ([m["before"].alias("before")] if context else [])
+        end = state["at"] + F.length(m["gap"]) + F.length(m["found"])
+        start = state["at"] + F.length(m["gap"]) - F.length(m["head"])
+        fields = [start.alias("start"), end.alias("end"), F.concat(m["head"], m["found"]).alias("found")]
+        if context:
+            fields.append(F.lower(F.right(F.left(m["gap"], F.length(m["gap"]) - F.length(m["head"])), F.lit(80))).alias("before"))
         return F.struct(end.alias("at"), F.array_append(state["out"], F.struct(*fields)).alias("out"))
 
-    return F.when(F.size(found) > 0, F.aggregate(pairs, empty, place)["out"]).otherwise(F.array().cast(f"array<{kind}>"))
+    return F.when(F.size(found) > 0, F.aggregate(parts, empty, place)["out"]).otherwise(F.array().cast(f"array<{kind}>"))
 
 
 def mark_rules(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row``, the spans of each rule, and ``identifiers``: words with a digit or an @, and the text before them."""
-    text = F.coalesce("text", F.lit(""))
+    """``docs`` with ``row``, the spans of each rule, and ``identifiers``: words with a digit or an @, and the text before them.
+
+    The matches are a step of their own, so that texts are searched once for them and only those with any are split.
+    """
+    text, patterns = F.coalesce("text", F.lit("")), RULES | {"identifiers": IDENTIFIER}
     marked = docs.withColumn("row", F.monotonically_increasing_id())
-    for kind, pattern in RULES.items():
-        good = F.filter(matches(text, pattern), partial(lambda kind, m: is_valid(kind, m["found"]), kind))
-        marked = marked.withColumn(kind, F.transform(good, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))))
-    return marked.withColumn("identifiers", matches(text, IDENTIFIER, context=True))
+    marked = marked.withColumns({kind: F.regexp_extract_all(text, F.lit(pattern), F.lit(0)) for kind, pattern in patterns.items()})
+    spans = {}
+    for kind, pattern in patterns.items():
+        spans[kind] = placed(text, F.col(kind), pattern, HEADS.get(kind), context=kind == "identifiers")
+        if kind in RULES:
+            good = F.filter(spans[kind], partial(lambda kind, m: is_valid(kind, m["found"]), kind))
+            spans[kind] = F.transform(good, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
+    return marked.withColumns(spans)
 
 
 def whole_identifiers(marked: DataFrame) -> DataFrame:

@@ -251,6 +251,36 @@ def test_personal_data_by_rule_and_by_context(spark):
     assert masked[0] == "é write to <email> or call <phone>" and masked[7] is None and masked[5].endswith("<other>")
 
 
+def test_rules_find_what_plain_searches_find_with_one_search_per_text(spark):
+    # Made-up pieces of addresses and numbers.
+    rng = random.Random(5)
+    pieces = ["a", "é.", "@", "a@b.c", "_d@e.f", "@@", "k9", " ", "\n", " - ", "1.2.3.4", ".5", "999.", "4111 1111 1111 1111", "-0", "+49 (30) 1234567", "漢1"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 14))) for _ in range(400)] + [None, "", "@", " 7"]
+    marked = personal_data.mark_rules(spark.createDataFrame([(0, t) for t in texts], "doc_id long, text string"))
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+        "ip": r"[0-9]++(?:\.[0-9]++){3}",
+        "card": r"[0-9](?:[ -]?[0-9])++",
+        "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    }
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    good = {
+        "email": lambda m: True,
+        "ip": lambda m: all(int(n) < 256 for n in m.split(".")),
+        "card": lambda m: 16 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d),
+        "phone": lambda m: 8 <= len(re.sub("[^0-9]", "", m)) <= 15,
+    }
+    for row in marked.collect():
+        text = row["text"] or ""
+        for kind, pattern in plain.items():
+            assert [tuple(s) for s in row[kind]] == [m.span() for m in re.finditer(pattern, text) if good[kind](m[0])], (kind, text)
+        words = [m for m in re.finditer(r"[^ \n]+", text) if re.search("[0-9@]", m[0])]
+        before = [text[a:b][-80:].lower() for a, b in zip([0, *(m.end() for m in words)], [m.start() for m in words], strict=False)]
+        assert [tuple(w) for w in row["identifiers"]] == [(*m.span(), m[0], b) for m, b in zip(words, before, strict=True)]
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract_all(") == len(plain) + 1
+
+
 def test_numbers_written_with_blanks_are_whole_identifiers(spark):
     # Made-up numbers.
     texts = [f"so call me at +1 (555) 555-01{i:02}, thanks" for i in range(12)]
