panel_release_changes: shuffle area-years before they are repeated

Symptom: Saving the panel of each landing year and listing its changes wrote 263 MB and read 308 MB of shuffle data for 0.10 GB of input.
Evidence: 83 MB were area-years repeated for each later year-end and shuffled afterwards. 45 MB were panel rows shuffled to meet the yearly totals and read twice. The search for changes shuffled each measure twice, once in a struct.
Fix: Area-years are brought together first and repeated there. The totals, at most one row per pair of calendar years, are broadcast. Measures are compared one by one with those before.
Effect: at 1 GB of input CPU 481 -> 472 s, shuffle 2.94 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 411 -> 201 MB; at 6 GB of input CPU 1916 -> 1252 s, shuffle 17.69 -> 8.19 GB, spill 5.31 -> 0.00 GB, read 2.58 -> 2.63 GB, longest task 41 -> 11 s, peak JVM execution memory of a task 1443 -> 268 MB; with hot keys, at 1 GB of input CPU 443 -> 391 s, shuffle 2.66 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 411 -> 168 MB.

@@ -85,10 +85,11 @@ def save_release_panels(spark: SparkSession, data_dir: str, root: str) -> None:
     Readers keep the earlier version until the new one is whole.
     """
     rows = materialize(area_years_as_of(spark, data_dir).where(F.col("year") <= LAST_YEAR))
-    totals = rows.groupBy("as_of_year", "year").agg(F.sum("volume").alias("total"))
-    panels = rows.join(totals, ["as_of_year", "year"]).withColumn("share", safe_ratio("volume", "total"))
-    panels = panels.select("as_of_year", "area_code", "year", *PANEL_SERIES, "share")
-    write_version(panels.repartitionByRange("as_of_year", "area_code").sortWithinPartitions("as_of_year"), root)
+    # At most one row for each pair of calendar years, however many areas there are.
+    totals = F.broadcast(rows.groupBy("as_of_year", "year").agg(F.sum("volume").alias("total")))
+    panels = rows.repartitionByRange("as_of_year", "area_code").join(totals, ["as_of_year", "year"])
+    panels = panels.select("as_of_year", "area_code", "year", *PANEL_SERIES, safe_ratio("volume", "total").alias("share"))
+    write_version(panels.sortWithinPartitions("as_of_year"), root)
 
 
 def release_panels(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
@@ -105,8 +106,9 @@ def panel_release_changes(spark: SparkSession, data_dir: str, output_root: str |
     """
     root = new_output_path(spark, "release_panels", output_root)
     save_release_panels(spark, data_dir, root)
-    measures = F.struct(*PANEL_SERIES)
-    before = F.lag(measures).over(Window.partitionBy("area_code", "year").orderBy("as_of_year"))
-    change = F.when(F.col("before").isNull(), "added").when(~measures.eqNullSafe(F.col("before")), "changed")
-    changes = release_panels(spark, root).withColumn("before", before).withColumn("change", change)
+    versions = Window.partitionBy("area_code", "year").orderBy("as_of_year")
+    before = {f"{m}_before": F.lag(m).over(versions) for m in ("as_of_year", *PANEL_SERIES)}
+    changed = _differs([(m, f"{m}_before") for m in PANEL_SERIES])
+    change = F.when(F.col("as_of_year_before").isNull(), "added").when(changed, "changed")
+    changes = release_panels(spark, root).withColumns(before).withColumn("change", change)
     return changes.where("change IS NOT NULL").select("as_of_year", "area_code", "year", "change", *PANEL_SERIES)

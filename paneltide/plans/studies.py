@@ -104,13 +104,16 @@ def area_years_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area-years with a volume as they stood at the end of each calendar year in which extracts landed.
 
     Every area-year is first reduced to its first values per landing year. Only
-    these few rows are repeated for the later year-ends that know them.
+    these few rows are repeated for the later year-ends that know them, once all
+    rows of an area-year are in one place, so that the repeats are not shuffled.
     """
     landed = F.year(F.to_utc_timestamp("landed_at", F.current_timezone()))
     extracts = load_extracts(spark, data_dir).select("extract_id", landed.alias("landed_year"))
     year_ends = F.array(*[F.lit(r[0]) for r in extracts.distinct().select("landed_year").distinct().orderBy("landed_year").collect()])
     obs = observations(target_rows(load_feed(spark, data_dir))).where("area_code IS NOT NULL").join(extracts, "extract_id")
-    known = wide_delta(obs, ("landed_year", "area_code", "year"))
+    # With a fixed number of parts, Spark does not merge small ones, which grow when their rows are repeated.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    known = wide_delta(obs, ("landed_year", "area_code", "year")).repartition(parts, "area_code", "year")
     known = known.withColumn("as_of_year", F.explode(F.filter(year_ends.cast("array<int>"), lambda y: y >= F.col("landed_year"))))
     state = merge_wide(known, ("as_of_year", "area_code", "year"))
     return wide_state_panel_form(state, "as_of_year").where("volume IS NOT NULL")

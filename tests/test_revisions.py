@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from paneltide.plans import exports, ingest, reports, revisions
+from paneltide.plans import exports, ingest, reports, revisions, studies
 from paneltide.plans.panel import load_catalog, load_extracts, load_feed, price_filled_wide
+from paneltide.schemas import EXTRACTS_SCHEMA, FEED_SCHEMA, PANEL_SERIES
 from paneltide.sources.feed import observations, target_rows
 
 
@@ -55,6 +58,30 @@ def test_each_landing_year_can_be_read_and_the_last_one_is_the_panel(spark, sf00
     assert _rows(newest.select("area_code", "year", "m.*")) == _rows(panel.select(measures))
 
 
+def test_repeats_for_later_years_are_not_shuffled(spark, sf0001):
+    plan = studies.area_years_as_of(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan and "Exchange" not in plan.split("Generate explode")[0]
+
+
+def test_missing_measures_and_repeated_rows_are_no_changes(spark, out_root):
+    # Made-up figures: (row_seq, extract_id, area_code, label, figure).
+    figures = [
+        (1, 1, "A", "volume", "10"), (1, 1, "A", "volume", "10"), (2, 1, None, "volume", "7"), (3, 1, "B", "price", "2"),
+        (4, 2, "A", "price", "(D)"), (5, 3, "A", "price", "3"), (6, 3, "B", "volume", "5"), (7, 9, "C", "volume", "5"),
+    ]
+    slice_of = {"source_desc": "SURVEY", "commodity_desc": "HONEY", "agg_level_desc": "STATE", "year": 2020}
+    names = [f.name for f in FEED_SCHEMA]
+    rows = [slice_of | {"row_seq": n, "extract_id": e, "area_code": a, "short_desc": PANEL_SERIES[m], "value_text": v} for n, e, a, m, v in figures]
+    spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], FEED_SCHEMA).write.parquet(f"{out_root}/stat_feed.parquet")
+    landed = [{"extract_id": e, "landed_at": datetime(2020 + e, 6, 1)} for e in (1, 2, 3, 4)]
+    landed = [tuple(r.get(f.name) for f in EXTRACTS_SCHEMA) for r in landed]
+    spark.createDataFrame(landed, EXTRACTS_SCHEMA).write.parquet(f"{out_root}/feed_extracts.parquet")
+    changes = revisions.panel_release_changes(spark, out_root, f"{out_root}/saved").select("as_of_year", "area_code", "change", "volume", "price")
+    assert _rows(changes) == [(2021, "A", "added", 10.0, None), (2023, "A", "changed", 10.0, 3.0), (2023, "B", "added", 5.0, 2.0)]
+    saved = revisions.release_panels(spark, f"{out_root}/saved/release_panels", 2024).select("area_code", "share")
+    assert _rows(saved) == [("A", 10 / 15), ("B", 5 / 15)]
+
+
 def test_labels_that_do_not_match_are_reported(spark, sf0001):
     feed, catalog = load_feed(spark, sf0001), load_catalog(spark, sf0001)
     label = "HONEY - OUTPUT, MEASURED IN LB"
