op7_personal_data_spans: count words and word pairs in one pass

Symptom: After rules were searched once, most CPU time of finding personal data went into counting how often telling word pairs occur in all texts.
Evidence: On 0.51 GB that stage used 141 s of JVM CPU, and counting all words for comparison another 25 s in a scan of its own. Pairs were built for each word by an interpreted function, and texts were split once for each count.
Fix: Texts are split once and each word meets its neighbours in compiled code. Words outside the wanted pairs are counted in the same aggregation, so the second scan is gone.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1005 -> 338 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 57 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8633 -> 1778 s, shuffle 0.21 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 12.07 GB, longest task 152 -> 20 s, peak JVM execution memory of a task 105 -> 70 MB; with hot keys, at 0.6 GB of input CPU 413 -> 222 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.35 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -121,8 +121,9 @@ def whole_identifiers(marked: DataFrame) -> DataFrame:
 def occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """(pattern, times): how often each of ``patterns`` stands before another word in ``texts``, if it does.
 
-    A bitmap of fixed size drops most other pairs of words before any are
-    shuffled; the few that pass it are returned too.
+    A bitmap of fixed size tells most other pairs of words from them before any are
+    shuffled; the few that pass it are returned too. All other words are counted
+    under NULL, so that the times add up to the number of words.
     """
     code = F.xxhash64("pattern")
     slot, bit = F.pmod(code, F.lit(SLOTS)).cast("int"), F.shiftrightunsigned(code, 58).cast("int")
@@ -131,9 +132,12 @@ def occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     bitmap = pa.table({"bits": pa.array([[filled.get(i, 0) for i in range(SLOTS)]], pa.list_(pa.int64()))})
     bitmap = texts.sparkSession.createDataFrame(bitmap).scalar()
     words = texts.select(F.split(F.lower("text"), r"\s+").alias("words"))
-    pairs = F.transform("words", lambda w, i: F.when(F.get("words", i + 2) != "", F.concat(w, F.lit(" "), F.get("words", i + 1))))
-    pairs = words.select(F.explode(pairs).alias("pattern")).where(F.getbit(F.get(bitmap, slot), bit) == 1)
-    return pairs.groupBy("pattern").agg(F.count("*").alias("times"))
+    # The outer form, since Spark filters for the other one by splitting every text again.
+    words = words.select("words", F.posexplode_outer("words").alias("i", "word"))
+    pair = F.concat("word", F.lit(" "), F.get("words", F.col("i") + 1))
+    pairs = words.select("word", F.when(F.get("words", F.col("i") + 2) != "", pair).alias("pattern"))
+    asked = F.when(F.getbit(F.get(bitmap, slot), bit) == 1, F.col("pattern"))
+    return pairs.groupBy(asked.alias("pattern")).agg(F.count("word").alias("times"))
 
 
 def telling_patterns(seen: DataFrame, texts: DataFrame, least_seeds: int, contrast: float) -> DataFrame:
@@ -143,12 +147,13 @@ def telling_patterns(seen: DataFrame, texts: DataFrame, least_seeds: int, contra
     often = checkpointed(seeds.where(F.col("values") >= least_seeds).select("pattern", "seeds"))
     if often.isEmpty():
         return often.select("pattern")
-    every = texts.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0]
+    times = checkpointed(occurrences(texts, often.select("pattern")))
+    every = times.agg(F.sum("times")).first()[0]
     after_any = seeds.agg(F.sum("seeds")).first()[0]
     odds = after_any / max(1, every - after_any)
     # A pattern with a word too long to be kept whole is not found in the texts; its seeds are all that is known of it.
     plain = F.greatest(F.coalesce("times", F.lit(0)) - F.col("seeds"), F.lit(0))
-    counted = often.join(occurrences(texts, often.select("pattern")), "pattern", "left")
+    counted = often.join(times, "pattern", "left")
     return checkpointed(counted.where(F.col("seeds") >= contrast * odds * plain).select("pattern"))
 
 

@@ -300,6 +300,16 @@ def test_ordinary_words_before_some_addresses_are_no_context(spark):
     assert found[5] == 0 and found[10] == 1
 
 
+def test_word_pairs_and_all_words_are_counted_in_one_pass(spark):
+    texts = ["Call  me at one", "call\nme", " call me now ", "call me ", None, "", "a b c d"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    times = personal_data.occurrences(rows, spark.createDataFrame([("call me",), ("not there",)], "pattern string"))
+    found = {r["pattern"]: r["times"] for r in times.collect()}
+    assert found["call me"] == 2 and "not there" not in found
+    assert sum(found.values()) == sum(len(re.split(r"\s+", t)) for t in texts if t is not None)
+    assert times._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_repeated_words_equal_brute_force(docs):
     first, texts = {}, plain(docs)
     for doc_id, text in sorted(texts.items()):
